@@ -39,7 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset: fall back to a folder below the session's warehouse, which is
+        # the shared location tables are written to.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_flowsentry_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -118,3 +121,38 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in {"1", "true", "yes"}
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``addPyFile`` of a zip).
+
+    Operators that run Python on executors (pandas UDFs, ``mapInArrow``,
+    ``applyInPandas``) call this first; it runs once per SparkContext.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import io
+    import zipfile
+    import tempfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target_dir = tempfile.mkdtemp(prefix="flowsentry-pyfiles-")
+    path = os.path.join(target_dir, "flowsentry.zip")
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
