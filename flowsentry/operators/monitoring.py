@@ -198,3 +198,66 @@ def inhibit(alerts: DataFrame) -> DataFrame:
     targets = F.col("alertname").isin("APIHighErrorRate", "HighPredictionLatency")
     masked = firing.where(targets).join(down, ["eval_ts", "instance"], "left_anti")
     return firing.where(~targets).unionByName(masked)
+
+
+# --------------------------------------------------------------------------- notifications
+
+GROUP_WAIT_S = 30
+GROUP_INTERVAL_S = 300
+REPEAT_INTERVAL_S = 12 * 3600
+NOTICE_SCHEMA = ("alertname string, severity string, notify_ts timestamp, kind string, "
+                 "instances array<string>, n_alerts int")
+
+
+def _notify_timeline(key, pdf):
+    """Notification timers for one (alertname, severity) group over its firing sets."""
+    import pandas as pd
+    name, severity = key
+    step = STEP_SECONDS * MICROS
+    sets = {int(e): tuple(sorted(s)) for e, s in zip(pdf["e"], pdf["instances"])}
+    out = []
+    if not sets:
+        return pd.DataFrame(out, columns=["alertname", "severity", "notify_ts", "kind", "instances", "n_alerts"])
+    start, end = min(sets), max(sets) + GROUP_INTERVAL_S * MICROS + step
+    sent, last_ts, since = (), None, None
+    t = start
+    while t <= end:
+        cur = sets.get(t, ())
+        if cur and since is None and not sent:
+            since = t
+        if since is not None and not sent:
+            if not cur:
+                since = None
+            elif t - since >= GROUP_WAIT_S * MICROS:
+                out.append((name, severity, t, "firing", list(cur), len(cur)))
+                sent, last_ts = cur, t
+        elif sent:
+            due = t - last_ts >= GROUP_INTERVAL_S * MICROS
+            if cur != sent and due:
+                if cur:
+                    out.append((name, severity, t, "firing", list(cur), len(cur)))
+                    sent, last_ts = cur, t
+                else:
+                    out.append((name, severity, t, "resolved", list(sent), len(sent)))
+                    sent, last_ts, since = (), None, None
+            elif cur == sent and cur and t - last_ts >= REPEAT_INTERVAL_S * MICROS:
+                out.append((name, severity, t, "firing", list(cur), len(cur)))
+                last_ts = t
+        t += step
+    res = pd.DataFrame(out, columns=["alertname", "severity", "notify_ts", "kind", "instances", "n_alerts"])
+    res["notify_ts"] = pd.to_datetime(res["notify_ts"], unit="us", utc=True)
+    return res
+
+
+def group_notifications(firing: DataFrame) -> DataFrame:
+    """Grouped notifications from firing alerts: first notice after the group wait, changes
+    at most every group interval, repeats after the repeat interval, and resolution notices.
+
+    Firing instances are collected per (group, instant) first, so a group's
+    timeline holds one small row per evaluation instant, never one row per alert.
+    """
+    from ..session import ship_package
+    ship_package(firing.sparkSession)
+    per_instant = (firing.groupBy("alertname", "severity", F.unix_micros("eval_ts").alias("e"))
+                   .agg(F.sort_array(F.collect_set("instance")).alias("instances")))
+    return per_instant.groupBy("alertname", "severity").applyInPandas(_notify_timeline, NOTICE_SCHEMA)

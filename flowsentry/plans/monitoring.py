@@ -141,3 +141,8 @@ INHIBIT_ALERTS_SQL = f"""WITH {SQL_ALERTS},
 f AS (SELECT eval_ts, alertname, instance, severity FROM alerts WHERE state = 'firing')
 SELECT * FROM f WHERE alertname NOT IN ('APIHighErrorRate', 'HighPredictionLatency')
    OR NOT EXISTS (SELECT 1 FROM f d WHERE d.alertname = 'APIDown' AND d.eval_ts = f.eval_ts AND d.instance = f.instance)"""
+
+
+def group_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications per (alertname, severity) group from the firing, non-inhibited alerts."""
+    return M.group_notifications(M.inhibit(alert_rules(spark, tables_dir)))
