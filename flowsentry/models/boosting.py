@@ -197,32 +197,38 @@ def _hist_fn(trees: RoundTrees, level: int, rnd: int, p: BoostParams, n_feat: in
         node_n = np.zeros((n_classes, width))
         loss = 0.0
         rows_seen = 0
+        wide_w = width + 1                      # one extra slot collects rows outside open nodes
+        span = wide_w * n_bins
         for batch in batches:
             for row in batch.to_pylist():
                 n, bins, y, m = _decode(row, n_feat, n_classes, wide)
-                binsT = np.ascontiguousarray(bins.T)
                 prob = softmax(m)
                 if level == 0:
                     loss += float(-np.log(np.maximum(prob[np.arange(n), y], 1e-300)).sum())
                     rows_seen += n
                 mask = sample_mask(p.seed, rnd, int(row["block_id"]), n, p.subsample)
+                sel = np.nonzero(mask)[0]
+                if len(sel) == 0:
+                    continue
+                bs = bins[sel]
+                bsT = np.ascontiguousarray(bs.T)          # (features, sampled rows), shared by all classes
+                ys = y[sel]
                 for c in range(n_classes):
-                    slot = trees.route(bins, c, level) if level else np.zeros(n, dtype=np.int64)
-                    ok = mask & (slot >= first)
-                    if not ok.any():
+                    slot = trees.route(bs, c, level) if level else np.zeros(len(sel), dtype=np.int64)
+                    local = np.where(slot >= first, slot - first, width)
+                    if not (local < width).any():
                         continue
-                    sel = np.nonzero(ok)[0]
                     pc = prob[sel, c]
-                    g = pc - (y[sel] == c)
+                    g = pc - (ys == c)
                     h = np.maximum(pc * (1.0 - pc), 1e-16)
-                    local = (slot[sel] - first) * n_bins
-                    node_n[c] += np.bincount(slot[sel] - first, minlength=width)
+                    offset = local * n_bins
                     for f in range(n_feat):
-                        keys = local + binsT[f, sel]
-                        acc_g[c, f] += np.bincount(keys, weights=g, minlength=size)
-                        acc_h[c, f] += np.bincount(keys, weights=h, minlength=size)
+                        keys = bsT[f] + offset
+                        acc_g[c, f] += np.bincount(keys, weights=g, minlength=span)[:size]
+                        acc_h[c, f] += np.bincount(keys, weights=h, minlength=span)[:size]
                         if need_counts:
-                            acc_n[c, f] += np.bincount(keys, minlength=size)
+                            acc_n[c, f] += np.bincount(keys, minlength=span)[:size]
+                    node_n[c] += np.bincount(local, minlength=wide_w)[:width]
         cls, node, gb, hb, nb = [], [], [], [], []
         for c in range(n_classes):
             g3 = acc_g[c].reshape(n_feat, width, n_bins)
