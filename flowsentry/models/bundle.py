@@ -73,6 +73,19 @@ def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
                        [r["mean"] for r in st], [r["scale"] for r in st], labels)
 
 
+_BROADCASTS: dict = {}
+
+
+def _broadcast(spark: SparkSession, bundle: ModelBundle):
+    """One broadcast variable per bundle and application, reused by every scoring call."""
+    key = (spark.sparkContext.applicationId, id(bundle))
+    hit = _BROADCASTS.get(key)
+    if hit is None or hit[0] is not bundle:
+        hit = (bundle, spark.sparkContext.broadcast(pickle.dumps(bundle, protocol=pickle.HIGHEST_PROTOCOL)))
+        _BROADCASTS[key] = hit
+    return hit[1]
+
+
 def _out_schema(df: DataFrame, keep: list[str], extra: list[T.StructField]) -> T.StructType:
     return T.StructType([df.schema[c] for c in keep] + extra)
 
@@ -88,7 +101,7 @@ def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str
     """
     spark = df.sparkSession
     ship_package(spark)
-    payload = spark.sparkContext.broadcast(pickle.dumps(bundle, protocol=pickle.HIGHEST_PROTOCOL))
+    payload = _broadcast(spark, bundle)
     extra = [T.StructField("probabilities", T.ArrayType(T.DoubleType())),
              T.StructField("prediction_id", T.IntegerType())]
     if explain:
