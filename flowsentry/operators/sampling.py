@@ -109,7 +109,7 @@ def undersample(df: DataFrame, cap: int = 100_000, label: str = "label", seed: i
 
 # --------------------------------------------------------------------------- nearest neighbours
 
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 8192
 
 
 def _knn_block(k_of: dict, n_feat: int):
@@ -133,26 +133,50 @@ def _knn_block(k_of: dict, n_feat: int):
         if kk <= 0:
             return empty
         pos = {(a, b): j for j, (a, b) in enumerate(zip(cid.tolist(), cocc.tolist()))}
-        out = []
-        for s0 in range(0, Q.shape[0], 128):
-            Qs = Q[s0:s0 + 128]
+        parts = []
+        margin = min(kk + 8, C.shape[0] - 1)
+        for s0 in range(0, Q.shape[0], 256):
+            Qs = Q[s0:s0 + 256]
+            rows_here = np.arange(s0, s0 + Qs.shape[0])
             qn = (Qs * Qs).sum(1)
-            approx = qn[:, None] + cn[None, :] - 2.0 * (Qs @ C.T)
-            for r, i in enumerate(range(s0, s0 + Qs.shape[0])):
-                own = pos.get((int(qid[i]), int(qocc[i])))
-                if own is not None:
-                    approx[r, own] = np.inf
-            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-            # float error of the expanded form is far below this slack, so every
-            # true neighbour survives the filter and is then ranked exactly
-            slack = 1e-9 * (qn + cn.max()) + 1e-300
-            for r, i in enumerate(range(s0, s0 + Qs.shape[0])):
-                cand = np.nonzero(approx[r] <= kth[r] + 2.0 * slack[r])[0]
-                d = np.sqrt(((C[cand] - Q[i]) ** 2).sum(1))
-                order = np.lexsort((cocc[cand], cid[cand], d))[:kk]
-                for rank, j in enumerate(order):
-                    out.append((qid[i], qocc[i], rank + 1, label, cid[cand[j]], cocc[cand[j]], float(d[j])))
-        res = pd.DataFrame(out, columns=["qid", "qocc", "rank", "label", "nid", "nocc", "distance"])
+            approx = Qs @ C.T
+            approx *= -2.0
+            approx += cn[None, :]
+            approx += qn[:, None]
+            own = np.array([pos.get((int(qid[i]), int(qocc[i])), -1) for i in rows_here])
+            has = own >= 0
+            approx[np.nonzero(has)[0], own[has]] = np.inf
+            # The expanded form errs by at most about (2d + 4)·eps·(|q|² + |c|²). A true
+            # neighbour can look worse than the k-th value by its own error plus the k-th
+            # value's error; the slack covers both (cn.max() bounds every candidate's norm).
+            slack = 2e-13 * (2.0 * qn + 2.0 * cn.max())
+            near = np.argpartition(approx, margin - 1, axis=1)[:, :margin]
+            near_vals = np.take_along_axis(approx, near, axis=1)
+            kth = np.partition(near_vals, kk - 1, axis=1)[:, kk - 1]
+            edge = near_vals.max(1)
+            wide = np.nonzero(edge <= kth + slack)[0]          # rows where ties may reach past the margin
+            r_idx = np.repeat(np.arange(Qs.shape[0]), margin)
+            c_idx = near.ravel()
+            ok = np.isfinite(approx[r_idx, c_idx])
+            r_idx, c_idx = r_idx[ok], c_idx[ok]
+            if len(wide):
+                r_idx = r_idx[~np.isin(r_idx, wide)]
+                c_idx = near.ravel()[ok][~np.isin(np.repeat(np.arange(Qs.shape[0]), margin)[ok], wide)]
+                wr, wc = np.nonzero(approx[wide] <= (kth[wide] + slack[wide])[:, None])
+                r_idx = np.concatenate([r_idx, wide[wr]])
+                c_idx = np.concatenate([c_idx, wc])
+            d = np.sqrt(((C[c_idx] - Qs[r_idx]) ** 2).sum(1))
+            order = np.lexsort((cocc[c_idx], cid[c_idx], d, r_idx))
+            r_sorted = r_idx[order]
+            first = np.searchsorted(r_sorted, np.arange(Qs.shape[0]), side="left")
+            rank = np.arange(len(order)) - first[r_sorted]
+            take = rank < kk
+            sel = order[take]
+            parts.append(pd.DataFrame({
+                "qid": qid[rows_here[r_idx[sel]]], "qocc": qocc[rows_here[r_idx[sel]]].astype("int32"),
+                "rank": (rank[take] + 1).astype("int32"), "label": label,
+                "nid": cid[c_idx[sel]], "nocc": cocc[c_idx[sel]].astype("int32"), "distance": d[sel]}))
+        res = pd.concat(parts, ignore_index=True) if parts else empty
         return res.astype({"qid": "int64", "qocc": "int32", "rank": "int32", "nid": "int64", "nocc": "int32"})
     return run
 

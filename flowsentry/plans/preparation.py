@@ -59,7 +59,8 @@ def _population(spark: SparkSession, tables_dir: str, target: int):
     counts = S.group_counts(distinct, "label")
     eligible = [c for c, n in counts.items() if 2 <= n <= target]
     pop = distinct.where(F.col("label").isin(eligible)) if eligible else distinct.limit(0)
-    return _with_array(pop, st.features), st
+    # bounded by target rows per class; reused by the count, ranking and neighbour jobs
+    return _with_array(pop, st.features).persist(), st
 
 
 def class_neighbors(spark: SparkSession, tables_dir: str, target: int = TARGET) -> DataFrame:
