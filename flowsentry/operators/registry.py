@@ -62,3 +62,16 @@ def promotion_decision(registry: DataFrame, candidate: str | None = None, floor:
               .when(~passed, "gate_failed").otherwise("promoted"))
     return j.select("model_version", "accuracy", "champion_version", "champion_accuracy",
                     (reason == "promoted").alias("promote"), reason.alias("reason"))
+
+
+def apply_decision(registry: DataFrame, decision: DataFrame) -> DataFrame:
+    """The registry after a decision: a promoted candidate takes the 'production' alias."""
+    d = decision.where("promote").select(F.col("model_version").alias("__promoted"))
+    j = registry.join(F.broadcast(d.limit(1)), how="left")
+    promoted = F.col("__promoted").isNotNull()
+    alias = (F.when(promoted & (F.col("model_version") == F.col("__promoted")), F.lit("production"))
+             .when(promoted & (F.col("alias") == "production"), F.lit(None))
+             .when(promoted & (F.col("alias") == "challenger") & (F.col("model_version") == F.col("__promoted")),
+                   F.lit("production"))
+             .otherwise(F.col("alias")))
+    return j.withColumn("alias", alias).drop("__promoted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import drift as D
 from ..sources import payloads as P
+from ..session import work_path
 from ..sources.tables import read_table
 from .common import load_clean, sql_clean_cte
 
@@ -64,26 +65,33 @@ def drift_proportion_z(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drift_by_feature(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
-    """Per-feature verdict with the test chosen by distinct values; optionally written as a report table."""
+    """Per-feature verdict with the test chosen by distinct values, written as a report table."""
     long, *_ = _long(spark, tables_dir)
-    out = D.drift_by_feature(long).orderBy("fi").drop("fi")
-    if report_path:
-        out.write.mode("overwrite").parquet(report_path)
-        out = spark.read.parquet(report_path)
-    return out
+    out = D.drift_by_feature(long).drop("fi")
+    report_path = report_path or work_path(spark, "drift", "reports", unique=True)
+    out.write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
+
 
+def drift_check(spark: SparkSession, tables_dir: str, report_path: str | None = None,
+                checks_path: str | None = None) -> DataFrame:
+    """Whole drift job: baseline vs recent window, one summary row with a status.
 
-def drift_check(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
-    """Whole drift job: baseline vs recent window, one summary row with a status."""
+    Writes the per-feature report, and appends the flag and drifted count with
+    the check time to a table of drift checks (the gauges a dashboard reads).
+    """
     long, base, cur, feats = _long(spark, tables_dir)
     nb, nc = base.count(), cur.count()
     per = None
     if nb > 0 and nc >= D.MIN_CURRENT:
         per = D.drift_by_feature(long)
-        if report_path:
-            per.write.mode("overwrite").parquet(report_path)
-            per = spark.read.parquet(report_path)
-    return D.drift_summary(per, nb, nc, len(feats))
+        report_path = report_path or work_path(spark, "drift", "reports", unique=True)
+        per.write.mode("overwrite").parquet(report_path)
+        per = spark.read.parquet(report_path)
+    summary = D.drift_summary(per, nb, nc, len(feats))
+    checks_path = checks_path or work_path(spark, "drift", "checks")
+    summary.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(checks_path)
+    return summary
 
 
 def drift_ks_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +114,8 @@ def json_flow_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_flows(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Per request: flow count, validity and the first reason for rejection."""
+    """Per request: flow count, validity and the first reason; rejected requests go to a side table."""
     out = P.validate_requests(unique_requests(spark, tables_dir))
-    if rejects_path:
-        out.where("NOT valid").write.mode("overwrite").parquet(rejects_path)
+    rejects_path = rejects_path or work_path(spark, "validation", "rejected", unique=True)
+    out.where("NOT valid").write.mode("overwrite").parquet(rejects_path)
     return out

@@ -2,8 +2,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import registry as R
+from ..session import work_path
 from ..sources.tables import read_table
 
 
@@ -31,9 +33,19 @@ SELECT m.model_version, coalesce(m.accuracy, 0.0) AS candidate_accuracy, ch.a AS
 FROM model_registry m LEFT JOIN ch ON true WHERE m.alias IS NULL OR m.alias <> 'production'"""
 
 
-def promotion_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether the challenger replaces production: accuracy floor, then the quality gate."""
-    return R.promotion_decision(read_table(spark, tables_dir, "model_registry"))
+def promotion_decision(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the challenger replaces production: accuracy floor, then the quality gate.
+
+    Records the decision and writes the registry with the production alias moved
+    to the candidate when (and only when) it is promoted.
+    """
+    registry = read_table(spark, tables_dir, "model_registry")
+    decision = R.promotion_decision(registry)
+    out = out_dir or work_path(spark, "registry", unique=True)
+    decision.withColumn("decided_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{out}/decision")
+    R.apply_decision(registry, spark.read.parquet(f"{out}/decision")).write.mode("overwrite") \
+        .parquet(f"{out}/model_registry")
+    return spark.read.parquet(f"{out}/decision").drop("decided_at")
 
 
 PROMOTION_DECISION_SQL = """WITH ch AS (SELECT model_version AS champion_version, coalesce(accuracy, 0.0) AS champion_accuracy
