@@ -17,15 +17,25 @@ from .common import class_order, sql_strip
 GROUP = "model_version"
 
 
-def unique_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prediction log with each log_id once (repeats are identical copies)."""
-    return read_table(spark, tables_dir, "prediction_log").dropDuplicates(["log_id"])
+def unique_log(spark: SparkSession, tables_dir: str, where=None, columns: list[str] | None = None) -> DataFrame:
+    """The prediction log with each log_id once (repeats are identical copies).
+
+    Copies are identical, so a row filter and a projection commute with the
+    de-duplication; they are applied first, reach the Parquet scan and shrink
+    the shuffle on log_id.
+    """
+    log = read_table(spark, tables_dir, "prediction_log")
+    if where is not None:
+        log = log.where(where)
+    if columns is not None:
+        log = log.select(*columns)
+    return log.dropDuplicates(["log_id"])
 
 
 def scored_pairs(spark: SparkSession, tables_dir: str, with_probabilities: bool = False) -> DataFrame:
     """(log_id, model_version, truth, prediction[, probabilities]) for replayed, labelled predictions."""
-    log = unique_log(spark, tables_dir).where(F.col("flow_id").isNotNull() & F.col("prediction").isNotNull())
     cols = ["log_id", GROUP, "flow_id", "prediction"] + (["probabilities"] if with_probabilities else [])
+    log = unique_log(spark, tables_dir, F.col("flow_id").isNotNull() & F.col("prediction").isNotNull(), cols)
     truth = (read_table(spark, tables_dir, "flow_records").select("flow_id", ustrip("label").alias("truth"))
              .dropDuplicates(["flow_id"]))
     return log.select(*cols).join(truth, "flow_id")

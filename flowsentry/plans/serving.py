@@ -14,7 +14,7 @@ UNIQUE_LOG_SQL = "(SELECT DISTINCT ON (log_id) * FROM prediction_log)"
 
 
 def _served(spark, tables_dir):
-    return unique_log(spark, tables_dir).where(F.col("served") & F.col("prediction").isNotNull())
+    return unique_log(spark, tables_dir, F.col("served") & F.col("prediction").isNotNull())
 
 
 def prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ WHERE p.served AND p.prediction IS NOT NULL GROUP BY ALL"""
 
 def confidence_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative histogram of served confidence at fixed bounds, with sum and count."""
-    served = unique_log(spark, tables_dir).where(F.col("served") & F.col("confidence").isNotNull())
+    served = unique_log(spark, tables_dir, F.col("served") & F.col("confidence").isNotNull())
     return S.confidence_histogram(served)
 
 
@@ -54,7 +54,7 @@ AB_COUNTS_SQL = f"""SELECT role, model_version, count(*)::BIGINT AS flows, count
 
 def confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top class probability rounded to 4 places and its first index, per logged prediction."""
-    log = unique_log(spark, tables_dir).where(F.col("probabilities").isNotNull())
+    log = unique_log(spark, tables_dir, F.col("probabilities").isNotNull(), ["log_id", "probabilities"])
     return log.select("log_id", S.top_index(F.col("probabilities")).alias("predicted_index"),
                       F.round(F.array_max("probabilities"), 4).alias("confidence"))
 
@@ -66,7 +66,7 @@ CONFIDENCE_SQL = f"""SELECT log_id, (list_position(probabilities, list_max(proba
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of the first largest probability and its class name in class order."""
     classes = class_order(spark, tables_dir)
-    log = unique_log(spark, tables_dir).where(F.col("probabilities").isNotNull())
+    log = unique_log(spark, tables_dir, F.col("probabilities").isNotNull(), ["log_id", "probabilities"])
     idx = S.top_index(F.col("probabilities"))
     return log.select("log_id", idx.alias("predicted_index"), C.decode_column(idx, classes).alias("class_name"))
 
@@ -79,7 +79,7 @@ SELECT l.log_id, l.predicted_index, n.class_name FROM l LEFT JOIN names n ON n.i
 
 def threat_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threat level of every logged prediction by exact class-name match; unknown is HIGH."""
-    log = unique_log(spark, tables_dir).where(F.col("prediction").isNotNull()).select("log_id", "prediction")
+    log = unique_log(spark, tables_dir, F.col("prediction").isNotNull(), ["log_id", "prediction"])
     return with_threat_level(log, load_class_levels(spark, tables_dir), "prediction")
 
 

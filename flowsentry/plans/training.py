@@ -73,6 +73,8 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, bundle: ModelBundl
 
 def _train_job(family: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        # the three families share one training run (fitted concurrently); later jobs reload them
+        compare(spark, tables_dir)
         bundle, _ = trained(spark, tables_dir, family)
         return holdout_predictions(spark, tables_dir, bundle)
     job.__name__ = f"train_{family}"
