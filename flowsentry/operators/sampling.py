@@ -57,6 +57,51 @@ def rank_in_group(df: DataFrame, group: str, u: str, tiebreak: list[str], counts
             .drop("__bucket", "__off"))
 
 
+def select_smallest(df: DataFrame, group: str, u: str, tiebreak: list[str], k_of: dict,
+                    counts: dict | None = None) -> DataFrame:
+    """Adds boolean ``selected``: the k_of[group] rows of each group with the smallest (u, *tiebreak).
+
+    Only the rows of one boundary bucket per group are ranked (and shuffled):
+    every other row is decided by comparing its bucket with the group's boundary
+    bucket, a literal per group, so the bulk of the table is never shuffled.
+    """
+    counts = counts if counts is not None else group_counts(df, group)
+    biggest = max(counts.values()) if counts else 1
+    buckets = max(1, math.ceil(biggest / BUCKET_TARGET))
+    b = df.withColumn("__bucket", F.least(F.floor(F.col(u) * buckets), F.lit(buckets - 1)).cast("int"))
+    sizes = b.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    k_df = df.sparkSession.createDataFrame([(g, int(k)) for g, k in k_of.items()], f"{group} string, __k long")
+    cum = sizes.join(F.broadcast(k_df), group).withColumn("__cum", F.sum("__n").over(
+        Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)))
+    edge = (cum.where((F.col("__cum") >= F.col("__k")) & (F.col("__k") > 0))
+            .groupBy(group).agg(F.min_by(F.struct("__bucket", (F.col("__k") - F.col("__cum") + F.col("__n"))
+                                                  .alias("need")), "__bucket").alias("e"))
+            .select(group, "e.__bucket", "e.need").collect())
+    bound = {r[group]: (int(r["__bucket"]), int(r["need"])) for r in edge}
+    everything = [g for g, k in k_of.items() if k >= counts.get(g, 0)]
+
+    def lit_map(values: dict):
+        if not values:
+            return None
+        return F.create_map(*[x for g, v in values.items() for x in (F.lit(g), F.lit(v))])
+
+    bmap = lit_map({g: v[0] for g, v in bound.items()})
+    nmap = lit_map({g: v[1] for g, v in bound.items()})
+    bb = F.try_element_at(bmap, F.col(group)) if bmap is not None else F.lit(None).cast("int")
+    all_rows = F.col(group).isin(everything) if everything else F.lit(False)
+    decided = (b.withColumn("__edge", bb)
+               .withColumn("__side", F.when(all_rows, F.lit(-1))
+                           .when(F.col("__edge").isNull(), F.lit(1))
+                           .when(F.col("__bucket") < F.col("__edge"), F.lit(-1))
+                           .when(F.col("__bucket") > F.col("__edge"), F.lit(1)).otherwise(F.lit(0))))
+    settled = decided.where(F.col("__side") != 0).withColumn("selected", F.col("__side") < 0)
+    boundary = decided.where(F.col("__side") == 0)
+    w = Window.partitionBy(group).orderBy(u, *tiebreak)
+    need = F.try_element_at(nmap, F.col(group)) if nmap is not None else F.lit(0)
+    ranked = boundary.withColumn("selected", F.row_number().over(w) <= need)
+    return settled.unionByName(ranked).drop("__bucket", "__edge", "__side")
+
+
 def split_quotas(counts: dict, test_size: float = 0.2) -> dict:
     """Training quota per class: floor shares of n_train plus largest remainders."""
     n = sum(counts.values())
@@ -87,11 +132,10 @@ def stratified_split(df: DataFrame, label: str = "label", test_size: float = 0.2
     rows = with_occurrence(df, key).withColumn("__u", seeded_uniform(seed, "split", key, "occ"))
     counts = group_counts(rows, label)
     quota = split_quotas(counts, test_size)
-    tests = df.sparkSession.createDataFrame([(c, counts[c] - quota[c]) for c in counts], f"{label} string, __t long")
-    ranked = rank_in_group(rows, label, "__u", [key, "occ"], counts)
-    return (ranked.join(F.broadcast(tests), label)
-            .withColumn("split", F.when(F.col("idx") < F.col("__t"), "test").otherwise("train"))
-            .drop("__u", "__t", "idx"))
+    tests = {c: counts[c] - quota[c] for c in counts}
+    chosen = select_smallest(rows, label, "__u", [key, "occ"], tests, counts)
+    return (chosen.withColumn("split", F.when(F.col("selected"), "test").otherwise("train"))
+            .drop("__u", "selected"))
 
 
 def undersample(df: DataFrame, cap: int = 100_000, label: str = "label", seed: int = 42,
@@ -103,8 +147,8 @@ def undersample(df: DataFrame, cap: int = 100_000, label: str = "label", seed: i
     big = [c for c, n in counts.items() if n > cap]
     if not big:
         return rows.drop("__u")
-    ranked = rank_in_group(rows, label, "__u", [key, "occ"], counts)
-    return ranked.where(F.col("idx") < cap).drop("__u", "idx")
+    chosen = select_smallest(rows, label, "__u", [key, "occ"], {c: cap for c in counts}, counts)
+    return chosen.where(F.col("selected")).drop("__u", "selected")
 
 
 # --------------------------------------------------------------------------- nearest neighbours

@@ -104,3 +104,15 @@ def test_rebalance_gives_exact_class_sizes(spark, data_root):
     kept = out.where(~F.col("is_synthetic"))
     assert kept.join(train.select("flow_id"), "flow_id", "left_anti").count() == 0
     assert out.where("is_synthetic AND flow_id IS NOT NULL").count() == 0
+
+
+def test_select_smallest_with_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(S, "BUCKET_TARGET", 9)
+    df = spark.range(500).select(F.col("id"), (F.col("id") % 4).cast("string").alias("g"),
+                                 ((F.col("id") * 7919) % 997 / 997.0).alias("u"))
+    k_of = {"0": 0, "1": 17, "2": 125, "3": 60}
+    out = S.select_smallest(df, "g", "u", ["id"], k_of).toPandas()
+    assert len(out) == 500
+    for g, part in out.groupby("g"):
+        want = set(part.sort_values(["u", "id"])["id"].head(k_of[g]))
+        assert set(part[part["selected"]]["id"]) == want
