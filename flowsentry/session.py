@@ -104,6 +104,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    out.write(bytearray(data))
+    out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -138,7 +147,6 @@ def ship_package(spark: SparkSession) -> None:
         return
     import io
     import zipfile
-    import tempfile
 
     root = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
@@ -150,9 +158,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    target_dir = tempfile.mkdtemp(prefix="flowsentry-pyfiles-")
-    path = os.path.join(target_dir, "flowsentry.zip")
-    with open(path, "wb") as fh:
-        fh.write(buf.getvalue())
+    path = work_path(spark, "pyfiles", unique=True) + "/flowsentry.zip"
+    write_bytes(spark, path, buf.getvalue())
     sc.addPyFile(path)
     _SHIPPED.add(key)
