@@ -303,6 +303,32 @@ def _split_fn(p: BoostParams, n_feat: int, n_bins: int):
 SPLIT_COLS = ["cls", "node", "feature", "bin", "gain", "gl", "hl", "nl", "gr", "hr", "nr", "g", "h", "n"]
 
 
+def _reduce_fn(p: BoostParams, n_feat: int, n_bins: int):
+    """Reducer over a hash partition of partial histograms: sum per (class, node), pick the split."""
+    split = _split_fn(p, n_feat, n_bins)
+
+    def run(batches):
+        groups: dict = {}
+        for batch in batches:
+            d = batch.to_pydict()
+            for c, nd, g, h, n in zip(d["cls"], d["node"], d["g"], d["h"], d["n"]):
+                groups.setdefault((c, nd), []).append((g, h, n))
+        rows = []
+        for (c, nd), parts in groups.items():
+            pdf = pd.DataFrame(parts, columns=["g", "h", "n"])
+            pdf["node"] = nd
+            rows.append(split((c, nd), pdf))
+        out = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(columns=SPLIT_COLS)
+        yield pa.RecordBatch.from_pandas(out.astype({"cls": "int32", "node": "int64", "feature": "int32",
+                                                     "bin": "int32", **{k: "float64" for k in SPLIT_COLS[4:]}}),
+                                         schema=_SPLIT_ARROW, preserve_index=False)
+    return run
+
+
+_SPLIT_ARROW = pa.schema([("cls", pa.int32()), ("node", pa.int64()), ("feature", pa.int32()), ("bin", pa.int32())]
+                         + [(k, pa.float64()) for k in SPLIT_COLS[4:]])
+
+
 def _update_fn(trees: RoundTrees, p: BoostParams, n_feat: int, n_classes: int, wide: bool):
     def run(batches):
         for batch in batches:
@@ -407,8 +433,8 @@ def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams, edges: li
                 break
             hist = state.mapInArrow(_hist_fn(trees, level, rnd, params, n_feat, n_classes, n_bins, wide),
                                     "cls int, node long, g binary, h binary, n binary")
-            best = (hist.repartition(reducers, "cls", "node").groupBy("cls", "node")
-                    .applyInPandas(_split_fn(params, n_feat, n_bins), SPLIT_SCHEMA).collect())
+            best = (hist.repartition(reducers, "cls", "node")
+                    .mapInArrow(_reduce_fn(params, n_feat, n_bins), SPLIT_SCHEMA).collect())
             if previous is not None and level == 0:
                 previous.unpersist()
                 previous = None
