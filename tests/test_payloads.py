@@ -50,3 +50,51 @@ def test_scan_keeps_order_and_positions(spark):
     assert out[(1, 2)]["features"][:2] == [3.0, None] and out[(1, 2)]["features"][2] == float("inf")
     f = out[(2, 0)]["features"]
     assert f[0] == 5.0 and f[1] == float("-inf") and f[2] != f[2] and f[3] is None
+
+
+def _expected(endpoint, payload):
+    """Reason and parsed flows for one body, computed with Python's json module."""
+    import json
+    import math
+    try:
+        body = json.loads(payload) if payload else None
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return "malformed_json", 0, None
+    key = "flows" if endpoint == "/predict/batch" else "features"
+    if key not in body or not isinstance(body[key], list):
+        return "missing_features", 0, None
+    flows = [body["features"]] if key == "features" else [f.get("features") if isinstance(f, dict) else None
+                                                        for f in body["flows"]]
+    reason = None
+    if any(not isinstance(f, list) for f in flows):
+        reason = "missing_features"
+    elif any(len(f) != P.N_FEATURES for f in flows):
+        reason = "wrong_length"
+    elif any(not isinstance(x, (int, float)) or isinstance(x, bool) for f in flows for x in f):
+        reason = "non_numeric"
+    elif any(not math.isfinite(x) for f in flows for x in f):
+        reason = "non_finite"
+    return reason, len(flows), flows
+
+
+def test_whole_table_matches_python_json(spark, data_root):
+    import os
+    from flowsentry.sources.tables import read_table
+    for folder in ("sf0.01", "odd"):
+        req = read_table(spark, os.path.join(data_root, folder), "flow_requests").dropDuplicates(["request_id"])
+        rows = req.select("request_id", "endpoint", "payload").collect()
+        got = {r["request_id"]: r for r in P.validate_requests(req).collect()}
+        flows = {(r["request_id"], r["position"]): r["features"] for r in P.valid_flows(req).collect()}
+        assert len(got) == len(rows)
+        n_valid_flows = 0
+        for r in rows:
+            reason, n, parsed = _expected(r["endpoint"], r["payload"])
+            g = got[r["request_id"]]
+            assert (g["reason"], g["n_flows"]) == (reason, n), r["payload"][:120]
+            if reason is None:
+                for i, f in enumerate(parsed):
+                    assert flows[(r["request_id"], i)] == [float(x) for x in f]
+                    n_valid_flows += 1
+        assert n_valid_flows == len(flows)
