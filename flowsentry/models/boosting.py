@@ -18,8 +18,6 @@ Growth policies:
 from __future__ import annotations
 
 import heapq
-import math
-import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -346,7 +344,7 @@ def _update_fn(trees: RoundTrees, p: BoostParams, n_feat: int, n_classes: int, w
     return run
 
 
-def _finish_round(trees: RoundTrees, splits: list, p: BoostParams, n_classes: int) -> None:
+def _finish_round(trees: RoundTrees, p: BoostParams, n_classes: int) -> None:
     """Turn the explored splits into final trees (best-first under a leaf budget if leafwise)."""
     lam = p.l2
     for c in range(n_classes):
@@ -451,7 +449,7 @@ def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams, edges: li
                     trees.exists[c][2 * s + 1] = trees.exists[c][2 * s + 2] = True
                     trees.stats[c][2 * s + 1] = (r["gl"], r["hl"], r["nl"])
                     trees.stats[c][2 * s + 2] = (r["gr"], r["hr"], r["nr"])
-        _finish_round(trees, [], params, n_classes)
+        _finish_round(trees, params, n_classes)
         ens.trees.extend(_to_trees(trees, edges, n_classes))
         nxt = state.mapInArrow(_update_fn(trees, params, n_feat, n_classes, wide), BLOCK_SCHEMA)
         if (rnd + 1) % params.checkpoint_every == 0 or rnd + 1 == params.rounds:

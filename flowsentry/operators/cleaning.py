@@ -241,7 +241,7 @@ def fit_cleaning(df: DataFrame, threshold: float = 0.5, label_col: str = LABEL_C
                          non_null={c: int(prof[f"c{i}"]) for i, c in enumerate(feats)})
 
 
-def cleaned_feature(c: str, state: CleaningState, source_floating: bool = True) -> Column:
+def cleaned_feature(c: str, state: CleaningState) -> Column:
     col = finite_or_null(F.col(c).cast("double"))
     return F.coalesce(col, F.lit(state.medians[c])).alias(c)
 
