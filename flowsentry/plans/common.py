@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bounded_broadcast
 from ..operators import cleaning as C
-from ..sources.tables import RAW_FEATURES, read_table
+from ..session import path_exists, read_text, work_path, write_text
+from ..sources.tables import RAW_FEATURES, read_table, table_path
 
 # Kept features on the flow tables: the raw features without the never-set
 # cwe_flag_count and the mostly-missing active_std. Used only by reference SQL,
@@ -43,9 +44,34 @@ def load_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.normalize_label(read_table(spark, tables_dir, "flow_records"))
 
 
+def tables_fingerprint(spark: SparkSession, tables_dir: str, *extra) -> str:
+    """A key for derived artefacts: flow_records' path, size and modification time, and parameters."""
+    import hashlib
+    import json
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "flow_records"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(path)
+    size = fs.getContentSummary(path).getLength()
+    raw = json.dumps([str(fs.makeQualified(path).toString()), int(size), int(st.getModificationTime()), *extra])
+    return hashlib.md5(raw.encode()).hexdigest()[:16]
+
+
+def cleaning_state(spark: SparkSession, tables_dir: str, flows: DataFrame, threshold: float = 0.5) -> C.CleaningState:
+    """The fitted cleaning state of these flows, fitted once and kept in the shared folder."""
+    import dataclasses
+    import json
+    target = work_path(spark, "cleaning", tables_fingerprint(spark, tables_dir, threshold), "state.json")
+    if path_exists(spark, target):
+        return C.CleaningState(**json.loads(read_text(spark, target)))
+    state = C.fit_cleaning(flows, threshold)
+    write_text(spark, target, json.dumps(dataclasses.asdict(state)))
+    return state
+
+
 def load_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.CleaningState]:
     flows = load_flows(spark, tables_dir)
-    state = C.fit_cleaning(flows)
+    state = cleaning_state(spark, tables_dir, flows)
     return C.apply_cleaning(flows, state), state
 
 

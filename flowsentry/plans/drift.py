@@ -98,7 +98,8 @@ def drift_ks_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate KS distance per feature between all cleaned captures and all valid live flows."""
     clean, st = load_clean(spark, tables_dir)
     flows = P.valid_flows(unique_requests(spark, tables_dir))
-    cur = flows.select(*[F.col("features")[i].alias(c) for i, c in enumerate(st.features)])
+    # parsed once: the sketch pass and the counting pass both read the current side
+    cur = flows.select(*[F.col("features")[i].alias(c) for i, c in enumerate(st.features)]).persist()
     return D.approx_ks(clean.select(st.features), cur, st.features)
 
 

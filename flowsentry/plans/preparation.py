@@ -7,8 +7,6 @@ scoring and reporting read it instead of re-running preparation.
 """
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as C
 from ..operators import sampling as S
 from ..session import delete_path, path_exists, rename_path, work_path
-from ..sources.tables import table_path
-from .common import load_clean
+from .common import load_clean, tables_fingerprint
 
 TARGET = 100_000
 SEED = 42
@@ -105,17 +102,6 @@ def rebalance(spark: SparkSession, tables_dir: str, target: int = TARGET) -> Dat
 
 # --------------------------------------------------------------------------- persisted preparation
 
-def tables_fingerprint(spark: SparkSession, tables_dir: str, *extra) -> str:
-    """A key for derived artefacts: flow_records' path, size and modification time, and parameters."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "flow_records"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(path)
-    size = fs.getContentSummary(path).getLength()
-    raw = json.dumps([str(fs.makeQualified(path).toString()), int(size), int(st.getModificationTime()), *extra])
-    return hashlib.md5(raw.encode()).hexdigest()[:16]
-
-
 def prepare(spark: SparkSession, tables_dir: str, out_dir: str, target: int = TARGET, seed: int = SEED,
             test_size: float = TEST_SIZE) -> None:
     """Clean, encode, split, rebalance the training side, scale, and write ``out_dir``.
