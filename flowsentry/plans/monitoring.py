@@ -45,7 +45,7 @@ def request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.request_rate(_http(spark, tables_dir))
 
 
-REQUEST_RATE_SQL = """SELECT make_timestamp((epoch_us(request_ts) // 60000000) * 60000000) AS window_start, instance, handler,
+REQUEST_RATE_SQL = """SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds((epoch_us(request_ts) // 60000000) * 60000000)) AS window_start, instance, handler,
   method, status, count(*)::BIGINT AS requests, count(*) / 60.0 AS rate FROM http_requests GROUP BY ALL"""
 
 
@@ -56,7 +56,7 @@ def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _CUM = [f"c{i}" for i in range(len(_B) + 1)]
 LATENCY_QUANTILES_SQL = (
-    "WITH a AS (SELECT make_timestamp((epoch_us(request_ts) // 300000000) * 300000000) AS window_start, instance, handler, "
+    "WITH a AS (SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds((epoch_us(request_ts) // 300000000) * 300000000)) AS window_start, instance, handler, "
     + ", ".join(f"count(*) FILTER (WHERE duration_s <= {b}) AS c{i}" for i, b in enumerate(_B))
     + f", count(*) AS c{len(_B)} FROM http_requests GROUP BY ALL) "
     f"SELECT window_start, instance, handler, c{len(_B)}::BIGINT AS requests, "
@@ -68,7 +68,7 @@ def error_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.error_ratio(_http(spark, tables_dir))
 
 
-ERROR_RATIO_SQL = """SELECT make_timestamp((epoch_us(request_ts) // 300000000) * 300000000) AS window_start, instance,
+ERROR_RATIO_SQL = """SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds((epoch_us(request_ts) // 300000000) * 300000000)) AS window_start, instance,
   count(*)::BIGINT AS requests, count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS errors,
   (count(*) FILTER (WHERE status BETWEEN 500 AND 599))::DOUBLE / count(*) AS ratio FROM http_requests GROUP BY ALL"""
 
@@ -78,7 +78,7 @@ def liveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.liveness(_samples(spark, tables_dir))
 
 
-LIVENESS_SQL = """SELECT instance, make_timestamp((epoch_us(sampled_at) // 30000000) * 30000000) AS window_start,
+LIVENESS_SQL = """SELECT instance, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds((epoch_us(sampled_at) // 30000000) * 30000000)) AS window_start,
   arg_max(value, sampled_at) AS up, arg_max(value, sampled_at) = 0 AS down
 FROM metric_samples WHERE metric = 'up' GROUP BY ALL"""
 
@@ -125,9 +125,9 @@ rules AS (SELECT * FROM (VALUES ('APIDown', 60, 'critical'), ('APIHighErrorRate'
           ('HighPredictionLatency', 300, 'warning'), ('DataDriftDetected', 0, 'warning')) t(alertname, hold, severity)),
 isl AS (SELECT *, e // 30000000 - row_number() OVER (PARTITION BY alertname, instance ORDER BY e) AS grp FROM cond),
 st AS (SELECT *, min(e) OVER (PARTITION BY alertname, instance, grp) AS since FROM isl),
-alerts AS (SELECT make_timestamp(st.e) AS eval_ts, st.alertname, st.instance, rules.severity,
+alerts AS (SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(st.e)) AS eval_ts, st.alertname, st.instance, rules.severity,
   CASE WHEN st.e - st.since >= rules.hold * 1000000 THEN 'firing' ELSE 'pending' END AS state,
-  make_timestamp(st.since) AS active_since FROM st JOIN rules USING (alertname))""")
+  (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(st.since)) AS active_since FROM st JOIN rules USING (alertname))""")
 
 ALERT_RULES_SQL = f"WITH {SQL_ALERTS} SELECT * FROM alerts"
 

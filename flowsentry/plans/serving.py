@@ -109,7 +109,7 @@ def prediction_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("predictions") / 300.0).alias("rate"))
 
 
-PREDICTION_RATE_SQL = f"""SELECT make_timestamp((epoch_us(p.scored_at) // 300000000) * 300000000) AS window_start, p.prediction,
+PREDICTION_RATE_SQL = f"""SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds((epoch_us(p.scored_at) // 300000000) * 300000000)) AS window_start, p.prediction,
   coalesce(c.threat_level, 'HIGH') AS threat_level, count(*)::BIGINT AS predictions, count(*) / 300.0 AS rate
 FROM {UNIQUE_LOG_SQL} p LEFT JOIN class_levels c ON c.class_name = p.prediction
 WHERE p.served AND p.prediction IS NOT NULL GROUP BY ALL"""
