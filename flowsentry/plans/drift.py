@@ -34,6 +34,29 @@ def recent_flows(spark: SparkSession, tables_dir: str, n: int = RECENT_ROWS) ->
     return D.recent_window(P.valid_flows(unique_requests(spark, tables_dir)), n)
 
 
+# Valid flows in DuckDB terms: every flow an array of exactly 32 finite JSON numbers.
+_NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+RECENT_FLOWS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, endpoint, received_at, payload FROM flow_requests),
+p AS (SELECT request_id, received_at, CASE WHEN endpoint = '/predict/batch' THEN 'flows' ELSE 'features' END AS k,
+             CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM r),
+f AS (SELECT request_id, received_at, 0 AS position, json_extract(j, '$.features') AS arr
+      FROM p WHERE k = 'features' AND json_type(j, '$.features') = 'ARRAY'
+      UNION ALL
+      SELECT request_id, received_at, (u.i - 1)::INTEGER AS position, json_extract(j, '$.flows[' || (u.i - 1) || '].features')
+      FROM p, LATERAL (SELECT unnest(range(1, json_array_length(j, '$.flows')::BIGINT + 1)) AS i) u
+      WHERE k = 'flows' AND json_type(j, '$.flows') = 'ARRAY'),
+bad AS (SELECT DISTINCT request_id FROM f
+        WHERE arr IS NULL OR json_type(arr) <> 'ARRAY' OR json_array_length(arr) <> 32
+           OR EXISTS (SELECT 1 FROM unnest(range(32)) t(e) WHERE json_type(arr, '$[' || e || ']') NOT IN {_NUMERIC}
+                      OR NOT isfinite(json_extract(arr, '$[' || e || ']')::DOUBLE))),
+good AS (SELECT * FROM f WHERE request_id NOT IN (SELECT request_id FROM bad)
+           AND request_id IN (SELECT request_id FROM p WHERE j IS NOT NULL))
+SELECT request_id, position, received_at,
+       list_transform(range(32), lambda e: json_extract(arr, '$[' || e || ']')::DOUBLE) AS features
+FROM good ORDER BY received_at DESC, request_id DESC, position DESC LIMIT 500"""
+
+
 def samples(spark: SparkSession, tables_dir: str):
     clean, st = load_clean(spark, tables_dir)
     base = D.baseline_sample(clean, st.features, BASELINE_ROWS).cache()
