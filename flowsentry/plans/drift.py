@@ -132,6 +132,49 @@ def feature_bin_edges(spark: SparkSession, tables_dir: str, bins: int = 256) ->
     return D.bin_edges(clean, st.features, bins)
 
 
+_SQL_BODIES = """r AS (SELECT DISTINCT ON (request_id) request_id, endpoint, received_at, payload FROM flow_requests),
+p AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS j,
+             CASE WHEN endpoint = '/predict/batch' THEN 'flows' ELSE 'features' END AS k FROM r)"""
+_SQL_NUMBER = "json_type(arr, '$[' || e || ']') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+JSON_FLOW_SCAN_SQL = f"""WITH {_SQL_BODIES},
+f AS (SELECT request_id, 0 AS position, endpoint, received_at, json_extract(j, '$.features') AS arr
+      FROM p WHERE j IS NOT NULL AND json_exists(j, '$.features')
+      UNION ALL
+      SELECT request_id, u.i - 1, endpoint, received_at, json_extract(j, '$.flows[' || (u.i - 1) || '].features')
+      FROM p, LATERAL (SELECT unnest(range(1, json_array_length(j, '$.flows')::BIGINT + 1)) AS i) u
+      WHERE j IS NOT NULL AND NOT json_exists(j, '$.features') AND json_type(j, '$.flows') = 'ARRAY')
+SELECT request_id, position::INTEGER AS position, endpoint, received_at,
+  CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr)::INTEGER END AS n_values,
+  CASE WHEN json_type(arr) = 'ARRAY' THEN list_transform(range(json_array_length(arr)::BIGINT),
+    lambda e: CASE WHEN {_SQL_NUMBER} THEN json_extract(arr, '$[' || e || ']')::DOUBLE END) END AS features
+FROM f"""
+
+VALIDATE_FLOWS_SQL = f"""WITH {_SQL_BODIES},
+v AS (SELECT request_id, endpoint, j, k, coalesce(json_type(j, '$.' || k) = 'ARRAY', false) AS has_key FROM p),
+f AS (SELECT request_id, json_extract(j, '$.features') AS arr FROM v WHERE has_key AND k = 'features'
+      UNION ALL
+      SELECT request_id, json_extract(j, '$.flows[' || (u.i - 1) || '].features')
+      FROM v, LATERAL (SELECT unnest(range(1, json_array_length(j, '$.flows')::BIGINT + 1)) AS i) u
+      WHERE has_key AND k = 'flows'),
+g AS (SELECT request_id, count(*) AS n,
+        bool_or(arr IS NULL OR json_type(arr) <> 'ARRAY') AS missing,
+        bool_or(json_type(arr) = 'ARRAY' AND json_array_length(arr) <> 32) AS wrong,
+        bool_or(json_type(arr) = 'ARRAY' AND EXISTS (SELECT 1 FROM unnest(range(json_array_length(arr)::BIGINT)) t(e)
+                WHERE NOT {_SQL_NUMBER})) AS nonnum,
+        bool_or(json_type(arr) = 'ARRAY' AND EXISTS (SELECT 1 FROM unnest(range(json_array_length(arr)::BIGINT)) t(e)
+                WHERE {_SQL_NUMBER} AND NOT isfinite(json_extract(arr, '$[' || e || ']')::DOUBLE))) AS nonfin
+      FROM f GROUP BY request_id),
+x AS (SELECT v.request_id, v.endpoint, v.j, v.has_key, g.n, g.missing, g.wrong, g.nonnum, g.nonfin,
+        CASE WHEN v.j IS NULL THEN 'malformed_json' WHEN NOT v.has_key THEN 'missing_features'
+             WHEN coalesce(g.missing, false) THEN 'missing_features' WHEN coalesce(g.wrong, false) THEN 'wrong_length'
+             WHEN coalesce(g.nonnum, false) THEN 'non_numeric' WHEN coalesce(g.nonfin, false) THEN 'non_finite' END
+        AS reason
+      FROM v LEFT JOIN g USING (request_id))
+SELECT request_id, endpoint, (CASE WHEN j IS NULL OR NOT has_key THEN 0 ELSE coalesce(n, 0) END)::INTEGER AS n_flows,
+       reason IS NULL AS valid, reason FROM x"""
+
+
 def json_flow_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per submitted flow of each request (each request_id once)."""
     return P.scan_flows(unique_requests(spark, tables_dir))
