@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as C
 from ..operators import sampling as S
 from ..session import delete_path, path_exists, rename_path, work_path
-from .common import load_clean, tables_fingerprint
+from .common import SQL_KEPT_FEATURES, load_clean, sql_strip, tables_fingerprint
 
 TARGET = 100_000
 SEED = 42
@@ -160,6 +160,30 @@ def label_table(spark: SparkSession, folder: str) -> list[str]:
     return [r["label"] for r in spark.read.parquet(f"{folder}/labels").orderBy("label_id").collect()]
 
 
+_SQL_QUOTAS = f"""t AS (SELECT {sql_strip('label')} AS label FROM flow_records),
+c AS (SELECT label, count(*) AS n_c FROM t GROUP BY label),
+tot AS (SELECT sum(n_c) AS n, ceil({TEST_SIZE} * sum(n_c))::BIGINT AS n_test FROM c),
+q1 AS (SELECT c.label, c.n_c, c.n_c * (tot.n - tot.n_test) / tot.n AS exact FROM c, tot),
+q2 AS (SELECT *, floor(exact) AS fl, row_number() OVER (ORDER BY exact - floor(exact) DESC, label COLLATE "binary") AS r
+       FROM q1),
+q AS (SELECT label, n_c, (fl + CASE WHEN r <= (SELECT n - n_test FROM tot) - (SELECT sum(fl) FROM q2) THEN 1 ELSE 0 END)::BIGINT
+             AS quota FROM q2),
+d AS (SELECT label, (row_number() OVER (ORDER BY label COLLATE "binary") - 1)::INTEGER AS label_id FROM c)"""
+
+PREPARE_DATASET_SQL = f"""WITH {_SQL_QUOTAS}
+SELECT 'train' AS split, q.label, d.label_id, {TARGET}::BIGINT AS rows,
+       ({TARGET} - least(q.quota, {TARGET}))::BIGINT AS synthetic_rows FROM q JOIN d USING (label)
+UNION ALL
+SELECT 'test', q.label, d.label_id, (q.n_c - q.quota)::BIGINT, 0::BIGINT FROM q JOIN d USING (label)
+WHERE q.n_c - q.quota > 0"""
+
+DATASET_SUMMARY_SQL = f"""WITH {_SQL_QUOTAS}
+SELECT 'train' AS split, ({TARGET} * count(*))::BIGINT AS rows, {len(SQL_KEPT_FEATURES)} AS features,
+       count(*)::INTEGER AS classes FROM q
+UNION ALL
+SELECT 'test', sum(n_c - quota)::BIGINT, {len(SQL_KEPT_FEATURES)}, (count(*) FILTER (WHERE n_c - quota > 0))::INTEGER FROM q"""
+
+
 def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole preparation job; returns rows and synthetic rows per (split, label)."""
     folder = prepared_dir(spark, tables_dir)
