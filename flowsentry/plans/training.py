@@ -181,6 +181,16 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("flow_id", "prediction", "base_value", "shap")
 
 
+def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute SHAP value per predicted class and feature over the holdout, ranked per class.
+
+    The global view behind the per-flow top features: which features move the
+    champion's decision for each class, and by how much on average.
+    """
+    bundle, _ = best_bundle(spark, tables_dir)
+    return E.summarize_attributions(tree_shap(spark, tables_dir), bundle.features)
+
+
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the holdout once with the saved best model; write confusion, ROC and report tables."""
     bundle, folder = best_bundle(spark, tables_dir)

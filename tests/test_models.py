@@ -117,3 +117,21 @@ def test_shap_sums_to_model_output(spark, prepared):
     pf = forest.predict_proba(X)
     sv, base = explain(forest, X, pf.argmax(1))
     assert np.allclose(base + sv.sum(1), pf[np.arange(len(X)), pf.argmax(1)], atol=1e-6)
+
+
+def test_attribution_summary_matches_pandas(spark):
+    from flowsentry.operators.evaluation import summarize_attributions
+    rng = np.random.default_rng(11)
+    rows = [(str(rng.choice(["a", "b", "c"])), rng.normal(size=4).tolist()) for _ in range(200)]
+    df = spark.createDataFrame(rows, "prediction string, shap array<double>")
+    got = summarize_attributions(df, ["w", "x", "y", "z"]).toPandas()
+    import pandas as pd
+    flat = pd.DataFrame([(p, f, v) for p, vals in rows for f, v in zip("wxyz", vals)],
+                        columns=["prediction", "feature", "v"])
+    want = flat.assign(a=flat.v.abs()).groupby(["prediction", "feature"]).agg(
+        flows=("v", "size"), mean_abs_shap=("a", "mean"), mean_shap=("v", "mean")).reset_index()
+    merged = got.merge(want, on=["prediction", "feature"], suffixes=("", "_w"))
+    assert len(merged) == 12
+    assert np.allclose(merged.mean_abs_shap, merged.mean_abs_shap_w) and (merged.flows == merged.flows_w).all()
+    for _, part in got.groupby("prediction"):
+        assert part.sort_values("rank").mean_abs_shap.is_monotonic_decreasing
