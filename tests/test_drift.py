@@ -119,3 +119,14 @@ def test_bin_edges_are_within_rank_error(spark, data_root):
         target = r["i"] * n / 16
         lo, hi = np.searchsorted(vals, r["edge"], "left"), np.searchsorted(vals, r["edge"], "right")
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
+
+
+def test_summary_boundaries(spark):
+    per = spark.createDataFrame([(f"f{i}", i < 16) for i in range(32)], "feature string, drifted boolean")
+    row = D.drift_summary(per, 1000, 10, 32).first()
+    assert row["status"] == "ok" and row["n_drifted_features"] == 16
+    assert row["share_drifted"] == 0.5 and row["drift_detected"]
+    per15 = spark.createDataFrame([(f"f{i}", i < 15) for i in range(32)], "feature string, drifted boolean")
+    row = D.drift_summary(per15, 1000, 10, 32).first()
+    assert row["share_drifted"] == 0.4688 and not row["drift_detected"]
+    assert D.drift_summary(per, 1000, 9, 32).first()["status"] == "too_few_rows"
