@@ -41,3 +41,20 @@ def test_notifications_wait_group_and_resolve(spark):
     assert kinds[0] == ("firing", ["a"], base + dt.timedelta(seconds=30))
     assert kinds[1] == ("firing", ["a", "b"], base + dt.timedelta(seconds=330))
     assert kinds[-1][0] == "resolved"
+
+
+def test_gap_resets_hold(spark):
+    step = 30 * 1_000_000
+    base = 1_772_409_600 * 1_000_000            # 2026-03-02 00:00 UTC in microseconds
+    true_at = [0, 1, 2, 4, 5, 6, 7]              # a missing evaluation at instant 3
+    rows = [(base + k * step, "APIHighErrorRate", "i") for k in true_at]
+    cond = spark.createDataFrame(rows, "e long, alertname string, instance string")
+    out = {r["eval_ts"]: r for r in M.alert_states(cond).collect()}
+    ts = lambda k: dt.datetime.fromtimestamp((base + k * step) / 1e6, dt.timezone.utc).replace(tzinfo=None)
+    assert out[ts(2)]["active_since"] == ts(0) and out[ts(2)]["state"] == "pending"
+    assert out[ts(4)]["active_since"] == ts(4)
+    assert out[ts(7)]["state"] == "pending" and out[ts(7)]["severity"] == "warning"
+    down = spark.createDataFrame([(base + k * step, "APIDown", "i") for k in range(3)],
+                                 "e long, alertname string, instance string")
+    d = {r["eval_ts"]: r["state"] for r in M.alert_states(down).collect()}
+    assert d[ts(1)] == "pending" and d[ts(2)] == "firing"
