@@ -58,3 +58,13 @@ def test_gap_resets_hold(spark):
                                  "e long, alertname string, instance string")
     d = {r["eval_ts"]: r["state"] for r in M.alert_states(down).collect()}
     assert d[ts(1)] == "pending" and d[ts(2)] == "firing"
+
+
+def test_unchanged_group_repeats_after_twelve_hours(spark):
+    base = dt.datetime(2026, 3, 2, 0, 0, 0)
+    rows = [(base + dt.timedelta(seconds=30 * k), "DataDriftDetected", "a", "warning") for k in range(13 * 120)]
+    df = spark.createDataFrame(rows, "eval_ts timestamp, alertname string, instance string, severity string")
+    out = M.group_notifications(df).orderBy("notify_ts").collect()
+    firing = [r["notify_ts"] for r in out if r["kind"] == "firing"]
+    assert firing == [base + dt.timedelta(seconds=30), base + dt.timedelta(seconds=30, hours=12)]
+    assert out[-1]["kind"] == "resolved"
