@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.operators import sampling as S
 from flowsentry.plans import preparation as PP
-from flowsentry.plans.common import load_clean
+from flowsentry.plans.common import load_clean, load_flows
 
 
 def test_quotas_follow_largest_remainder():
@@ -116,3 +116,17 @@ def test_select_smallest_with_many_buckets(spark, monkeypatch):
     for g, part in out.groupby("g"):
         want = set(part.sort_values(["u", "id"])["id"].head(k_of[g]))
         assert set(part[part["selected"]]["id"]) == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from flowsentry.operators import cleaning as C
+    tables = os.path.join(data_root, "odd")
+    clean, st = load_clean(spark, tables)
+    one, seven = clean.repartition(1), clean.repartition(7)
+    flows = load_flows(spark, tables)
+    m1 = C.exact_medians(C.nonfinite_to_null(flows.repartition(1)), st.features, max_inside=500)
+    m7 = C.exact_medians(C.nonfinite_to_null(flows.repartition(7)), st.features, max_inside=500)
+    assert m1 == m7
+    a = S.stratified_split(one).select("flow_id", "occ", "split")
+    b = S.stratified_split(seven).select("flow_id", "occ", "split")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
