@@ -1,0 +1,98 @@
+"""Quality, language and likelihood models on invented text, judged on rows they have not learned from."""
+import random
+
+import numpy as np
+import pyarrow as pa
+from flowsentry.llm import language, likelihood, quality
+from invented import documents, words
+from pyspark.sql import functions as F
+
+
+def prose(rng, lang="aa"):
+    return "\n".join(". ".join(" ".join(words(rng, rng.randint(4, 14), lang)).capitalize() for _ in range(rng.randint(2, 6))) + "." for _ in range(rng.randint(1, 4)))
+
+
+def junk(rng):
+    w = words(rng, 60)
+    return rng.choice([lambda: " ".join(x.upper() + "!!" for x in w), lambda: " ".join(x + "%%%" for x in w),
+                       lambda: " ".join(x for x in w[:4] for _ in range(15))])()
+
+
+def test_quality_learns_from_positives_alone(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng) if i % 10 < 7 else junk(rng)) for i in range(1500)]
+    docs = documents(spark, rows + [(2000, None), (2001, "")], extra=("learn", "features"))
+    trusted = spark.createDataFrame([(i,) for i in range(1500) if i % 10 < 3], "doc_id long")
+    got = quality.score_quality(docs, trusted, F.col("doc_id") % 4 != 2).toPandas().set_index("doc_id")
+    assert got.score.between(0, 1).all() and len(got) == 1502
+    held = got[~got.learn & (got.index < 1500)]
+    assert ((held.score >= 0.7) == (held.index % 10 < 7)).mean() > 0.95
+
+
+def test_class_prior():
+    rng = np.random.default_rng(8)
+    good, bad = rng.normal(2, 1, (6000, 3)), rng.normal(-2, 1, (6000, 3))
+    for share in (0.3, 0.8):
+        n = int(4000 * share)
+        mixed = rng.permutation(np.concatenate([good[:n], bad[:4000 - n]]))
+        assert abs(quality.estimate_prior(good[4000:], mixed) - share) < 0.08
+
+
+def test_quality_without_positives_or_rows(spark):
+    docs = documents(spark, [(1, "a"), (2, None)])
+    none = spark.createDataFrame([], "doc_id long")
+    assert [r.score for r in quality.score_quality(docs, none, F.lit(True)).collect()] == [0.5, 0.5]
+    assert quality.score_quality(docs.limit(0), none, F.lit(True)).count() == 0
+
+
+def test_language_of_texts_and_switches(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, ("aa", "bb")[i % 2])) for i in range(300)]
+    docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
+    model = language.train(docs, F.col("doc_id") < 200)
+    odd = documents(spark, [(1, None), (2, ""), (3, "12 34 ."), (4, "… 5")], extra=("score",)).union(documents(spark, rows[200:], extra=("score",)))
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd, model).select("row.doc_id", "lang_pred", "score").collect()}
+    assert all(got[i] == ("und", 0.0) for i in (1, 2, 3, 4))
+    assert np.mean([got[i][0] == ("aa", "bb")[i % 2] for i in range(200, 300)]) > 0.98
+    text = words(rng, 400, "aa") + words(rng, 300, "bb") + words(rng, 100, "aa")
+    _, p = language.label_words(model, pa.array([" ".join(text)]))
+    truth = np.repeat([0, 1, 0], [400, 300, 100])
+    assert (p.argmax(1) == truth).mean() > 0.97
+    assert language.keep_identified(odd, model).columns == odd.columns
+    assert language.keep_identified(odd, model).count() == 100
+    assert language.train(docs.limit(0), F.lit(True)) is None
+    assert language.identify(docs, None).where("lang_pred = 'und'").count() == 300
+
+
+def test_marginals_equal_sums_over_all_paths():
+    rng = np.random.default_rng(10)
+    potential, change = rng.uniform(0.1, 1, (5, 3)).astype(np.float32), rng.normal(size=(3, 3)).astype(np.float32)
+    want, total = np.zeros((5, 3)), 0.0
+    for path in np.ndindex(*(3,) * 5):
+        weight = np.prod(potential[range(5), path]) * np.exp(sum(change[a, b] for a, b in zip(path, path[1:])))
+        want[range(5), path] += weight
+        total += weight
+    got, pairs = language.marginals(potential, change, np.array([0]), np.array([5]))
+    assert np.allclose(got, want / total, atol=1e-4) and abs(pairs.sum() - 4) < 1e-3
+
+
+def test_likelihood_prefers_text_in_its_order(spark):
+    rng = random.Random(11)
+    phrases = [words(rng, 6) for _ in range(30)]
+    texts = [[w for _ in range(30) for w in rng.choice(phrases)] for _ in range(400)]
+    mixed = [rng.sample(t, len(t)) for t in texts[:50]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + mixed)] + [(900, None), (901, "?"), (902, "a"), (None, "a")]
+    got = likelihood.score_likelihood(documents(spark, rows, extra=("tokens",))).toPandas().set_index("doc_id")
+    assert got.mean_log_probability[range(50)].mean() > got.mean_log_probability[range(400, 450)].mean() + 0.3
+    assert got.loc[900].tolist()[:2] == [0, 0] and got.loc[901].n_words == 0 and got.loc[902].n_words == 1
+    assert likelihood.score_likelihood(documents(spark, [])).count() == 0
+
+
+def test_probabilities_of_a_place_add_up_to_one():
+    ids, first = likelihood.word_tokens(pa.array(["one two three", "four"]))
+    net = likelihood.initial_network()
+    _, logp = likelihood.forward(net, likelihood.contexts(ids, first, np.arange(4)))
+    assert np.allclose(np.exp(logp).sum(1), 1, atol=1e-5)
+    shares = np.log(np.full(likelihood.TOKENS, 1 / likelihood.MEMBERS))
+    each = [logp[i, ids[i] // likelihood.MEMBERS] + shares[0] for i in range(4)]
+    assert np.allclose(likelihood.text_log_probability(net, shares, ids, first), [sum(each[:3]), each[3]], atol=1e-4)
