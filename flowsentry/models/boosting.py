@@ -1,32 +1,26 @@
-"""Distributed softmax gradient boosting on histogram bins.
+"""Softmax gradient boosting on a bounded, balanced sample, one tree per class in parallel.
 
-Rows are binned once (approximate quantile edges per feature) and packed into
-blocks of a few thousand rows: one DataFrame row per block holding the bin
-matrix, the labels and the current margins as bytes, the way MLlib stacks
-instances into blocks. Every tree level of every class is grown by one
-``mapInArrow`` pass that builds partial (gradient, hessian, count) histograms per
-(class, node); a ``groupBy(class, node)`` reduces them and finds the best split
-on the executors, so only split decisions reach the driver. After each round the
-margins are updated by another ``mapInArrow``; the block table is cached and
-written to the shared folder every few rounds to cut lineage.
+Within a round the trees of all classes depend only on the margins at its start, so
+each is grown by a task of its own and a round is one Spark job. The fit rows are at
+most ``rows_per_class`` of each class, drawn by a hash of their values; they are binned
+once and sent to the executors once. Scoring covers all rows, whatever was fitted on.
 
 Growth policies:
-  depthwise -- every node of a level may split (gain > 0, hessian >= 1 each side), L2 = 1.
-  leafwise  -- candidate splits are found level by level, then the tree is grown
-               best leaf first until the leaf budget; >= 20 rows per leaf, no L2.
+  depthwise -- every node above the depth limit may split (gain > 0, hessian >= 1 each side), L2 = 1.
+  leafwise  -- the leaf with the largest gain splits first, up to the leaf budget; >= 20 rows per leaf, no L2.
 """
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import delete_path, ship_package, work_path
+from ..session import ship_package
 from .ensemble import Ensemble, Tree
 
 
@@ -40,447 +34,132 @@ class BoostParams:
     min_child_weight: float = 1.0
     growth: str = "depthwise"
     max_leaves: int | None = None
-    min_child_samples: int = 0
-    min_hessian: float = 0.0
-    bins: int = 64
+    min_child_samples: int = 1
+    bins: int = 255
     seed: int = 42
-    block_rows: int = 8192
-    checkpoint_every: int = 10
-    loss_history: list = field(default_factory=list)
+    rows_per_class: int = 2_000
 
 
 DEPTHWISE = dict(l2=1.0, subsample=0.8, min_child_weight=1.0, growth="depthwise")
-LEAFWISE = dict(l2=0.0, subsample=1.0, min_child_weight=0.0, growth="leafwise", max_leaves=63,
-                min_child_samples=20, min_hessian=1e-3)
+LEAFWISE = dict(l2=0.0, subsample=1.0, min_child_weight=1e-3, growth="leafwise", max_leaves=63, min_child_samples=20)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a stateless 64-bit hash used for seeded row sampling."""
-    x = x.astype(np.uint64)
-    with np.errstate(over="ignore"):
-        x = (x + np.uint64(0x9E3779B97F4A7C15))
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        x = x ^ (x >> np.uint64(31))
-    return x
-
-
-def sample_mask(seed: int, rnd: int, block_id: int, n: int, rate: float) -> np.ndarray:
-    if rate >= 1.0:
-        return np.ones(n, dtype=bool)
-    key = (np.uint64(seed) * np.uint64(1_000_003) + np.uint64(rnd)) * np.uint64(2_654_435_761) \
-        + np.uint64(block_id) * np.uint64(1 << 20) + np.arange(n, dtype=np.uint64)
-    u = (_mix(key) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-    return u < rate
+def balanced_sample(train: DataFrame, rows_per_class: int, seed: int) -> DataFrame:
+    """At most ``rows_per_class`` rows of each label_id, the same ones in any partitioning."""
+    draw = F.xxhash64(F.lit(seed), "features", "label_id")
+    first = Window.partitionBy("label_id").orderBy("__draw")
+    return (train.select("features", "label_id").withColumn("__draw", draw).withColumn("__n", F.row_number().over(first))
+            .where(F.col("__n") <= rows_per_class).drop("__n"))
 
 
 def softmax(m: np.ndarray) -> np.ndarray:
-    z = m - m.max(1, keepdims=True)
-    e = np.exp(z)
+    e = np.exp(m - m.max(1, keepdims=True))
     return e / e.sum(1, keepdims=True)
 
 
-# --------------------------------------------------------------------------- blocks
-
-BLOCK_SCHEMA = "block_id long, n int, bins binary, y binary, margins binary"
-
-
-def make_blocks(train: DataFrame, edges: list[np.ndarray], n_classes: int, block_rows: int) -> DataFrame:
-    """Pack (features array<double>, label_id) rows into binned blocks with zero margins."""
-    n_feat = len(edges)
-
-    def pack(batches):
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        counter = 0
-        buf_b, buf_y, size = [], [], 0
-
-        def flush():
-            nonlocal counter, buf_b, buf_y, size
-            bins = np.concatenate(buf_b)
-            y = np.concatenate(buf_y)
-            out = pa.RecordBatch.from_pydict({
-                "block_id": [part * 1_000_000 + counter], "n": [len(y)],
-                "bins": [bins.astype(np.uint8 if max(len(e) for e in edges) < 255 else np.uint16).tobytes()],
-                "y": [y.astype(np.int32).tobytes()],
-                "margins": [np.zeros((len(y), n_classes)).tobytes()]},
-                schema=pa.schema([("block_id", pa.int64()), ("n", pa.int32()), ("bins", pa.binary()),
-                                  ("y", pa.binary()), ("margins", pa.binary())]))
-            counter += 1
-            buf_b, buf_y, size = [], [], 0
-            return out
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            feats = batch.column(batch.schema.get_field_index("features"))
-            X = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, n_feat)
-            y = batch.column(batch.schema.get_field_index("label_id")).to_numpy(zero_copy_only=False)
-            B = np.empty(X.shape, dtype=np.int64)
-            for j in range(n_feat):
-                B[:, j] = np.searchsorted(edges[j], X[:, j], side="left")
-            buf_b.append(B)
-            buf_y.append(y)
-            size += len(y)
-            if size >= block_rows:
-                yield flush()
-        if size:
-            yield flush()
-
-    return train.select("features", "label_id").mapInArrow(pack, BLOCK_SCHEMA)
-
-
-def _decode(row, n_feat: int, n_classes: int, wide: bool):
-    n = int(row["n"])
-    bins = np.frombuffer(row["bins"], dtype=np.uint16 if wide else np.uint8).reshape(n, n_feat).astype(np.int64)
-    y = np.frombuffer(row["y"], dtype=np.int32)
-    m = np.frombuffer(row["margins"], dtype=np.float64).reshape(n, n_classes)
-    return n, bins, y, m
-
-
-# --------------------------------------------------------------------------- one round's trees
-
-class RoundTrees:
-    """Level-ordered complete-binary-tree slots for each class of one round."""
-
-    def __init__(self, n_classes: int, depth: int):
-        size = 2 ** (depth + 1) - 1
-        self.feature = np.full((n_classes, size), -1, dtype=np.int64)
-        self.bin = np.full((n_classes, size), -1, dtype=np.int64)
-        self.exists = np.zeros((n_classes, size), dtype=bool)
-        self.exists[:, 0] = True
-        self.stats = np.zeros((n_classes, size, 3))      # G, H, N
-        self.gain = np.zeros((n_classes, size))
-        self.value = np.zeros((n_classes, size))
-
-    def route(self, bins: np.ndarray, c: int, level: int) -> np.ndarray:
-        """Slot of each row at ``level`` in class c's tree; -1 once the row sits in a leaf above."""
-        slot = np.zeros(bins.shape[0], dtype=np.int64)
-        for _ in range(level):
-            live = slot >= 0
-            f = np.where(live, self.feature[c][np.maximum(slot, 0)], -1)
-            split = live & (f >= 0)
-            stop = live & (f < 0)
-            rows = np.nonzero(split)[0]
-            go_left = bins[rows, f[rows]] <= self.bin[c][slot[rows]]
-            slot[rows] = np.where(go_left, 2 * slot[rows] + 1, 2 * slot[rows] + 2)
-            slot[stop] = -1
-        return slot
-
-    def leaf_slot(self, bins: np.ndarray, c: int, depth: int) -> np.ndarray:
-        slot = np.zeros(bins.shape[0], dtype=np.int64)
-        for _ in range(depth):
-            f = self.feature[c][slot]
-            rows = np.nonzero(f >= 0)[0]
-            if len(rows) == 0:
-                break
-            go_left = bins[rows, f[rows]] <= self.bin[c][slot[rows]]
-            slot[rows] = np.where(go_left, 2 * slot[rows] + 1, 2 * slot[rows] + 2)
-        return slot
-
-
-def _hist_fn(trees: RoundTrees, level: int, rnd: int, p: BoostParams, n_feat: int, n_classes: int,
-             n_bins: int, wide: bool):
-    width = 2 ** level
-    first = width - 1
-    # per-bin row counts are needed for the leaf-size rule, and at the last level
-    # for the row cover of the leaves; elsewhere a node's own count suffices
-    need_counts = p.min_child_samples > 0 or level == p.max_depth - 1
-    size = width * n_bins
-
-    def run(batches):
-        acc_g = np.zeros((n_classes, n_feat, size))
-        acc_h = np.zeros_like(acc_g)
-        acc_n = np.zeros_like(acc_g) if need_counts else None
-        node_n = np.zeros((n_classes, width))
-        loss = 0.0
-        rows_seen = 0
-        wide_w = width + 1                      # one extra slot collects rows outside open nodes
-        span = wide_w * n_bins
-        for batch in batches:
-            for row in batch.to_pylist():
-                n, bins, y, m = _decode(row, n_feat, n_classes, wide)
-                prob = softmax(m)
-                if level == 0:
-                    loss += float(-np.log(np.maximum(prob[np.arange(n), y], 1e-300)).sum())
-                    rows_seen += n
-                mask = sample_mask(p.seed, rnd, int(row["block_id"]), n, p.subsample)
-                sel = np.nonzero(mask)[0]
-                if len(sel) == 0:
-                    continue
-                bs = bins[sel]
-                bsT = np.ascontiguousarray(bs.T)          # (features, sampled rows), shared by all classes
-                ys = y[sel]
-                for c in range(n_classes):
-                    slot = trees.route(bs, c, level) if level else np.zeros(len(sel), dtype=np.int64)
-                    local = np.where(slot >= first, slot - first, width)
-                    if not (local < width).any():
-                        continue
-                    pc = prob[sel, c]
-                    g = pc - (ys == c)
-                    h = np.maximum(pc * (1.0 - pc), 1e-16)
-                    offset = local * n_bins
-                    for f in range(n_feat):
-                        keys = bsT[f] + offset
-                        acc_g[c, f] += np.bincount(keys, weights=g, minlength=span)[:size]
-                        acc_h[c, f] += np.bincount(keys, weights=h, minlength=span)[:size]
-                        if need_counts:
-                            acc_n[c, f] += np.bincount(keys, minlength=span)[:size]
-                    node_n[c] += np.bincount(local, minlength=wide_w)[:width]
-        cls, node, gb, hb, nb = [], [], [], [], []
-        for c in range(n_classes):
-            g3 = acc_g[c].reshape(n_feat, width, n_bins)
-            h3 = acc_h[c].reshape(n_feat, width, n_bins)
-            n3 = acc_n[c].reshape(n_feat, width, n_bins) if need_counts else None
-            for j in np.nonzero(node_n[c] > 0)[0]:
-                cls.append(c)
-                node.append(first + int(j))
-                gb.append(np.ascontiguousarray(g3[:, j, :]).tobytes())
-                hb.append(np.ascontiguousarray(h3[:, j, :]).tobytes())
-                nb.append(np.ascontiguousarray(n3[:, j, :]).tobytes() if need_counts
-                          else np.array([node_n[c, j]]).tobytes())
-        if level == 0:
-            cls.append(-1)
-            node.append(0)
-            gb.append(np.array([loss]).tobytes())
-            hb.append(np.array([float(rows_seen)]).tobytes())
-            nb.append(b"")
-        yield pa.RecordBatch.from_pydict({"cls": cls, "node": node, "g": gb, "h": hb, "n": nb},
-                                         schema=pa.schema([("cls", pa.int32()), ("node", pa.int64()),
-                                                           ("g", pa.binary()), ("h", pa.binary()),
-                                                           ("n", pa.binary())]))
-    return run
-
-
-SPLIT_SCHEMA = ("cls int, node long, feature int, bin int, gain double, gl double, hl double, nl double, "
-                "gr double, hr double, nr double, g double, h double, n double")
-
-
-def _split_fn(p: BoostParams, n_feat: int, n_bins: int):
-    lam = p.l2
-
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        cls, node = int(key[0]), int(key[1])
-        if cls < 0:
-            loss = sum(float(np.frombuffer(b, dtype=np.float64)[0]) for b in pdf["g"])
-            n = sum(float(np.frombuffer(b, dtype=np.float64)[0]) for b in pdf["h"])
-            return pd.DataFrame([(cls, 0, -1, -1, 0.0, 0, 0, 0, 0, 0, 0, loss, 0.0, n)], columns=SPLIT_COLS)
-        G = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["g"]).reshape(n_feat, n_bins)
-        H = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["h"]).reshape(n_feat, n_bins)
-        if len(pdf["n"].iloc[0]) == n_feat * n_bins * 8:
-            N = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["n"]).reshape(n_feat, n_bins)
-            nt = N[0].sum()
-        else:
-            nt = float(sum(np.frombuffer(b, dtype=np.float64)[0] for b in pdf["n"]))
-            N = None
-        gt, ht = G[0].sum(), H[0].sum()
-        GL, HL = np.cumsum(G, 1)[:, :-1], np.cumsum(H, 1)[:, :-1]
-        GR, HR = gt - GL, ht - HL
-        if N is not None:
-            NL = np.cumsum(N, 1)[:, :-1]
-            NR = nt - NL
-        else:
-            # child row counts are taken exactly at the next level; here both
-            # sides only need to be non-empty, which the hessian rule implies
-            NL = np.where(HL > 0, nt, 0.0)
-            NR = np.where(HR > 0, nt, 0.0)
-        valid = (HL >= max(p.min_child_weight, p.min_hessian)) & (HR >= max(p.min_child_weight, p.min_hessian)) \
-            & (NL >= max(1, p.min_child_samples)) & (NR >= max(1, p.min_child_samples))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - gt ** 2 / (ht + lam)
-        gain = np.where(valid, gain, -np.inf)
-        best = int(np.argmax(gain)) if gain.size else 0
-        f, b = divmod(best, n_bins - 1) if gain.size else (0, 0)
-        if gain.size == 0 or not np.isfinite(gain[f, b]) or gain[f, b] <= 1e-12:
-            return pd.DataFrame([(cls, node, -1, -1, 0.0, 0, 0, 0, 0, 0, 0, gt, ht, nt)], columns=SPLIT_COLS)
-        return pd.DataFrame([(cls, node, f, b, float(gain[f, b]), GL[f, b], HL[f, b], NL[f, b],
-                              GR[f, b], HR[f, b], NR[f, b], gt, ht, nt)], columns=SPLIT_COLS)
-    return run
-
-
-SPLIT_COLS = ["cls", "node", "feature", "bin", "gain", "gl", "hl", "nl", "gr", "hr", "nr", "g", "h", "n"]
-
-
-def _reduce_fn(p: BoostParams, n_feat: int, n_bins: int):
-    """Reducer over a hash partition of partial histograms: sum per (class, node), pick the split."""
-    split = _split_fn(p, n_feat, n_bins)
-
-    def run(batches):
-        groups: dict = {}
-        for batch in batches:
-            d = batch.to_pydict()
-            for c, nd, g, h, n in zip(d["cls"], d["node"], d["g"], d["h"], d["n"]):
-                groups.setdefault((c, nd), []).append((g, h, n))
-        rows = []
-        for (c, nd), parts in groups.items():
-            pdf = pd.DataFrame(parts, columns=["g", "h", "n"])
-            pdf["node"] = nd
-            rows.append(split((c, nd), pdf))
-        out = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(columns=SPLIT_COLS)
-        yield pa.RecordBatch.from_pandas(out.astype({"cls": "int32", "node": "int64", "feature": "int32",
-                                                     "bin": "int32", **{k: "float64" for k in SPLIT_COLS[4:]}}),
-                                         schema=_SPLIT_ARROW, preserve_index=False)
-    return run
-
-
-_SPLIT_ARROW = pa.schema([("cls", pa.int32()), ("node", pa.int64()), ("feature", pa.int32()), ("bin", pa.int32())]
-                         + [(k, pa.float64()) for k in SPLIT_COLS[4:]])
-
-
-def _update_fn(trees: RoundTrees, p: BoostParams, n_feat: int, n_classes: int, wide: bool):
-    def run(batches):
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                n, bins, y, m = _decode(row, n_feat, n_classes, wide)
-                m = m.copy()
-                for c in range(n_classes):
-                    leaf = trees.leaf_slot(bins, c, p.max_depth)
-                    m[:, c] += trees.value[c][leaf]
-                out.append({**row, "margins": m.tobytes()})
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
-                ("block_id", pa.int64()), ("n", pa.int32()), ("bins", pa.binary()),
-                ("y", pa.binary()), ("margins", pa.binary())]))
-    return run
-
-
-def _finish_round(trees: RoundTrees, p: BoostParams, n_classes: int) -> None:
-    """Turn the explored splits into final trees (best-first under a leaf budget if leafwise)."""
-    lam = p.l2
-    for c in range(n_classes):
-        if p.growth == "leafwise" and p.max_leaves:
-            cand = {s: trees.gain[c][s] for s in range(trees.feature.shape[1]) if trees.feature[c][s] >= 0}
-            keep_f = trees.feature[c].copy()
-            trees.feature[c][:] = -1
-            leaves = 1
-            heap = [(-cand[0], 0)] if 0 in cand else []
-            while heap and leaves < p.max_leaves:
-                _, s = heapq.heappop(heap)
-                trees.feature[c][s] = keep_f[s]
-                leaves += 1
-                for child in (2 * s + 1, 2 * s + 2):
-                    if child in cand:
-                        heapq.heappush(heap, (-cand[child], child))
-            # nodes below an unsplit node no longer exist
-            ex = np.zeros_like(trees.exists[c])
-            ex[0] = True
-            for s in range(len(ex)):
-                if ex[s] and trees.feature[c][s] >= 0:
-                    ex[2 * s + 1] = ex[2 * s + 2] = True
-            trees.exists[c] = ex
-        for s in range(trees.feature.shape[1]):
-            if trees.exists[c][s] and trees.feature[c][s] < 0:
-                g, h = trees.stats[c][s][0], trees.stats[c][s][1]
-                trees.value[c][s] = -p.learning_rate * g / (h + lam) if (h + lam) > 0 else 0.0
-
-
-def _to_trees(trees: RoundTrees, edges: list[np.ndarray], n_classes: int) -> list[Tree]:
-    out = []
-    for c in range(n_classes):
-        slots = [s for s in range(trees.feature.shape[1]) if trees.exists[c][s]]
-        index = {s: i for i, s in enumerate(slots)}
-        k = len(slots)
-        feat = np.full(k, -1, dtype=np.int64)
-        thr = np.zeros(k)
-        left = np.full(k, -1, dtype=np.int64)
-        right = np.full(k, -1, dtype=np.int64)
-        cover = np.zeros(k)
-        val = np.zeros((k, 1))
-        for s in slots:
-            i = index[s]
-            cover[i] = trees.stats[c][s][2]
-            f = trees.feature[c][s]
-            if f >= 0:
-                feat[i] = f
-                thr[i] = float(edges[f][trees.bin[c][s]])
-                left[i] = index[2 * s + 1]
-                right[i] = index[2 * s + 2]
-            else:
-                val[i, 0] = trees.value[c][s]
-        out.append(Tree(c, feat, thr, left, right, cover, val))
-    return out
-
-
-def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams, edges: list[np.ndarray] | None = None,
-                log=None) -> Ensemble:
+def _histogram(flat: np.ndarray, rows: np.ndarray, values: list[np.ndarray], size: int) -> np.ndarray:
+    """Sums of each value by (feature, bin) over some rows; ``flat`` holds feature * bins + bin."""
+    keys, width = flat[rows].ravel(), flat.shape[1]
+    return np.stack([np.bincount(keys, np.repeat(v[rows], width), size) for v in values])
+
+
+def _best_split(hist: np.ndarray, n_feat: int, p: BoostParams) -> tuple[float, int, int]:
+    """Gain, feature and bin of the best split of a node; gain 0 when none is allowed."""
+    g, h, n = hist.reshape(3, n_feat, -1)
+    total_g, total_h, total_n = g[0].sum(), h[0].sum(), n[0].sum()
+    gl, hl, nl = (np.cumsum(x, 1)[:, :-1] for x in (g, h, n))
+    hr, nr = total_h - hl, total_n - nl
+    allowed = (np.minimum(hl, hr) >= p.min_child_weight) & (np.minimum(nl, nr) >= max(p.min_child_samples, 1))
+    if not allowed.any():
+        return 0.0, -1, -1
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = gl ** 2 / (hl + p.l2) + (total_g - gl) ** 2 / (hr + p.l2) - total_g ** 2 / (total_h + p.l2)
+    gain = np.where(allowed, gain, 0.0)
+    best = int(np.argmax(gain))
+    return float(gain.flat[best]), *divmod(best, gain.shape[1])
+
+
+def grow_tree(bins: np.ndarray, n_bins: int, g: np.ndarray, h: np.ndarray, rows: np.ndarray, p: BoostParams) -> dict:
+    """One regression tree on the gradients of ``rows``, as lists by node."""
+    n_feat = bins.shape[1]
+    flat = bins.astype(np.int32) + np.arange(n_feat, dtype=np.int32) * n_bins
+    values, size = [g, h, np.ones(len(g))], n_feat * n_bins
+    tree: dict[str, list] = {k: [] for k in ("feature", "bin", "left", "right", "cover", "value")}
+
+    def add(rows: np.ndarray, depth: int, hist: np.ndarray) -> tuple:
+        node = len(tree["feature"])
+        total_g, total_h = hist[0, :n_bins].sum(), hist[1, :n_bins].sum()
+        leaf = -p.learning_rate * total_g / (total_h + p.l2) if total_h + p.l2 > 0 else 0.0
+        for key, v in zip(tree, (-1, -1, -1, -1, float(len(rows)), float(leaf))):
+            tree[key].append(v)
+        gain, feature, cut = _best_split(hist, n_feat, p) if depth < p.max_depth else (0.0, -1, -1)
+        return -gain, node, rows, depth, hist, feature, cut
+
+    open_nodes = [add(rows, 0, _histogram(flat, rows, values, size))]
+    leaves = 1
+    while open_nodes and (p.max_leaves is None or leaves < p.max_leaves):
+        gain, node, rows, depth, hist, feature, cut = heapq.heappop(open_nodes)
+        if gain > -1e-12:
+            break
+        goes_left = bins[rows, feature] <= cut
+        parts = [rows[goes_left], rows[~goes_left]]
+        small = int(len(parts[1]) < len(parts[0]))
+        of_small = _histogram(flat, parts[small], values, size)
+        hists = [of_small, hist - of_small] if small == 0 else [hist - of_small, of_small]
+        tree["feature"][node], tree["bin"][node] = feature, cut
+        for side, part, own in zip(("left", "right"), parts, hists):
+            tree[side][node] = len(tree["feature"])
+            heapq.heappush(open_nodes, add(part, depth + 1, own))
+        leaves += 1
+    return tree
+
+
+def bin_edges(X: np.ndarray, bins: int) -> list[np.ndarray]:
+    """Upper edges of at most ``bins`` quantile bins for each feature."""
+    probes = np.linspace(0, 1, bins + 1)[1:-1]
+    return [np.unique(np.quantile(x, probes, method="lower")) for x in X.T]
+
+
+def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams) -> Ensemble:
     """Fit a softmax booster on (features array<double>, label_id int) rows."""
-    spark = train.sparkSession
+    spark, p = train.sparkSession, params
     ship_package(spark)
-    n_feat = len(train.select("features").first()[0])
-    if edges is None:
-        edges = quantile_edges(train, n_feat, params.bins)
+    rows = balanced_sample(train, p.rows_per_class, p.seed).orderBy("label_id", "__draw").toArrow()
+    y, key = rows["label_id"].to_numpy(), rows["__draw"].to_numpy()
+    X = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+    edges = bin_edges(X, p.bins)
     n_bins = max(len(e) for e in edges) + 1
-    wide = n_bins > 255
-    run_dir = work_path(spark, "boosting", unique=True)
-    parallel = spark.sparkContext.defaultParallelism
-    blocks = make_blocks(train, edges, n_classes, params.block_rows)
-    blocks.repartition(parallel).write.mode("overwrite").parquet(f"{run_dir}/state-0")
-    state = spark.read.parquet(f"{run_dir}/state-0").cache()
-    ens = Ensemble("boosted", n_classes, n_feat, base=np.zeros(n_classes),
-                   params={"growth": params.growth, "rounds": params.rounds, "max_depth": params.max_depth,
-                           "learning_rate": params.learning_rate, "l2": params.l2, "subsample": params.subsample,
-                           "max_leaves": params.max_leaves, "min_child_samples": params.min_child_samples,
-                           "bins": n_bins})
-    losses = []
-    reducers = max(1, min(parallel, 64))
-    previous = None
-    for rnd in range(params.rounds):
-        trees = RoundTrees(n_classes, params.max_depth)
-        for level in range(params.max_depth):
-            if level > 0 and not trees.exists[:, 2 ** level - 1: 2 ** (level + 1) - 1].any():
-                break
-            hist = state.mapInArrow(_hist_fn(trees, level, rnd, params, n_feat, n_classes, n_bins, wide),
-                                    "cls int, node long, g binary, h binary, n binary")
-            best = (hist.repartition(reducers, "cls", "node")
-                    .mapInArrow(_reduce_fn(params, n_feat, n_bins), SPLIT_SCHEMA).collect())
-            if previous is not None and level == 0:
-                previous.unpersist()
-                previous = None
-            for r in best:
-                c, s = int(r["cls"]), int(r["node"])
-                if c < 0:
-                    losses.append(r["g"] / max(r["n"], 1.0))
-                    continue
-                trees.stats[c][s] = (r["g"], r["h"], r["n"])
-                if r["feature"] >= 0 and level < params.max_depth:
-                    trees.feature[c][s] = int(r["feature"])
-                    trees.bin[c][s] = int(r["bin"])
-                    trees.gain[c][s] = float(r["gain"])
-                    trees.exists[c][2 * s + 1] = trees.exists[c][2 * s + 2] = True
-                    trees.stats[c][2 * s + 1] = (r["gl"], r["hl"], r["nl"])
-                    trees.stats[c][2 * s + 2] = (r["gr"], r["hr"], r["nr"])
-        _finish_round(trees, params, n_classes)
-        ens.trees.extend(_to_trees(trees, edges, n_classes))
-        nxt = state.mapInArrow(_update_fn(trees, params, n_feat, n_classes, wide), BLOCK_SCHEMA)
-        if (rnd + 1) % params.checkpoint_every == 0 or rnd + 1 == params.rounds:
-            path = f"{run_dir}/state-{rnd + 1}"
-            nxt.write.mode("overwrite").parquet(path)
-            old = state
-            state = spark.read.parquet(path).cache()
-            old.unpersist()
-            prev_path = f"{run_dir}/state-{rnd + 1 - params.checkpoint_every}" if rnd + 1 > params.checkpoint_every else f"{run_dir}/state-0"
-            delete_path(spark, prev_path)
-        else:
-            previous = state
-            state = nxt.cache()
-        if log:
-            log(f"round {rnd + 1}/{params.rounds} loss {losses[-1] if losses else float('nan'):.5f}")
-    # final training loss after the last round
-    final = state.mapInArrow(_hist_fn(RoundTrees(n_classes, params.max_depth), 0, params.rounds, params, n_feat,
-                                      n_classes, n_bins, wide), "cls int, node long, g binary, h binary, n binary") \
-        .where("cls < 0").collect()
-    total = sum(float(np.frombuffer(r["g"], dtype=np.float64)[0]) for r in final)
-    count = sum(float(np.frombuffer(r["h"], dtype=np.float64)[0]) for r in final)
-    losses.append(total / max(count, 1))
-    state.unpersist()
-    delete_path(spark, run_dir)
-    ens.params["loss_history"] = [float(x) for x in losses]
-    return ens
-
-
-def quantile_edges(train: DataFrame, n_feat: int, bins: int, accuracy: int = 10_000) -> list[np.ndarray]:
-    """Approximate quantile edges per feature (distinct, increasing); bins - 1 probes each."""
-    probs = [i / bins for i in range(1, bins)]
-    cols = [F.percentile_approx(F.col("features")[j], probs, accuracy).alias(f"e{j}") for j in range(n_feat)]
-    row = train.agg(*cols).first()
-    return [np.unique(np.asarray(row[f"e{j}"], dtype=np.float64)) for j in range(n_feat)]
+    bins = np.column_stack([np.searchsorted(e, x, side="left") for e, x in zip(edges, X.T)]).astype(np.uint8 if n_bins <= 256 else np.uint16)
+    binned = spark.sparkContext.broadcast(bins)
+    margins, losses, trees = np.zeros((len(y), n_classes)), [], []
+    truth = np.arange(n_classes) == y[:, None]
+    classes = spark.range(0, n_classes, 1, n_classes)
+    for turn in range(p.rounds):
+        probability = softmax(margins)
+        losses.append(float(-np.log(np.maximum(probability[truth], 1e-300)).mean()))
+        # The draw depends on a row's values and the round, not on where the row lies.
+        drawn = np.flatnonzero(np.random.default_rng([p.seed, turn]).permutation(1 << 16)[key & 0xFFFF] < p.subsample * (1 << 16))
+        now = spark.sparkContext.broadcast((probability.astype(np.float32), drawn))
+
+        def grow(batches, now=now):
+            for batch in batches:
+                for c in batch.column("id").to_pylist():
+                    probability, drawn = now.value
+                    prob = probability[:, c].astype(np.float64)
+                    tree = grow_tree(binned.value, n_bins, prob - truth[:, c], np.maximum(prob * (1 - prob), 1e-16), drawn, p)
+                    yield pa.RecordBatch.from_arrays([pa.array([c]), pa.array([json.dumps(tree)])], names=["cls", "tree"])
+
+        for row in sorted(classes.mapInArrow(grow, "cls long, tree string").collect()):
+            t = {k: np.array(v) for k, v in json.loads(row["tree"]).items()}
+            at = np.zeros(len(y), np.int64)
+            for _ in range(p.max_depth):
+                live = np.flatnonzero(t["feature"][at] >= 0)
+                node = at[live]
+                at[live] = np.where(bins[live, t["feature"][node]] <= t["bin"][node], t["left"][node], t["right"][node])
+            margins[:, row["cls"]] += t["value"][at]
+            threshold = np.array([edges[f][b] if f >= 0 else 0.0 for f, b in zip(t["feature"], t["bin"])])
+            trees.append(Tree(row["cls"], t["feature"], threshold, t["left"], t["right"], t["cover"], t["value"][:, None]))
+        now.destroy()
+    losses.append(float(-np.log(np.maximum(softmax(margins)[truth], 1e-300)).mean()))
+    binned.destroy()
+    return Ensemble("boosted", n_classes, X.shape[1], trees, np.zeros(n_classes), {**vars(p), "loss_history": losses})

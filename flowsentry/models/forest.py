@@ -14,19 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import delete_path, work_path
+from .boosting import balanced_sample
 from .ensemble import Ensemble, Tree
 
 
 def fit_forest(train: DataFrame, n_classes: int, num_trees: int = 100, max_depth: int = 20,
-               min_instances_per_node: int = 2, seed: int = 42, max_bins: int = 32) -> Ensemble:
-    """Fit on (features array<double>, label_id int) rows.
+               min_instances_per_node: int = 2, seed: int = 42, max_bins: int = 256,
+               rows_per_class: int = 2_000) -> Ensemble:
+    """Fit on at most ``rows_per_class`` (features array<double>, label_id int) rows of each class.
 
     MLlib has no minimum node size for splitting; ``min_instances_per_node=2``
     (each child keeps at least 2 rows, so a node needs at least 4) is the
     nearest setting to "split only nodes of at least 5 rows".
     """
     spark = train.sparkSession
-    data = train.select(array_to_vector("features").alias("fv"), F.col("label_id").cast("double").alias("y"))
+    # MLlib reads its input many times; the written sample also cuts lineage.
+    data = balanced_sample(train, rows_per_class, seed).checkpoint()
+    data = data.select(array_to_vector("features").alias("fv"), F.col("label_id").cast("double").alias("y"))
     rf = RandomForestClassifier(featuresCol="fv", labelCol="y", numTrees=num_trees, maxDepth=max_depth,
                                 minInstancesPerNode=min_instances_per_node, featureSubsetStrategy="sqrt",
                                 impurity="gini", seed=seed, maxBins=max_bins, maxMemoryInMB=1024,

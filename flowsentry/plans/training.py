@@ -8,7 +8,6 @@ families on one split, scores one holdout and keeps the best by macro F1.
 from __future__ import annotations
 
 import json
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from ..session import path_exists, read_text, work_path, write_text
 from .preparation import (TARGET, feature_state, label_table, prepared_dir, read_prepared_dir,
                           tables_fingerprint)
 
-_LOCK = threading.Lock()
-
 
 def family_params(family: str) -> dict:
     if family == "random_forest":
@@ -54,11 +51,11 @@ def fit_family(spark: SparkSession, folder: str, family: str) -> ModelBundle:
                        [r["mean"] for r in st], [r["scale"] for r in st], classes)
 
 
-def trained(spark: SparkSession, tables_dir: str, family: str) -> tuple[ModelBundle, str]:
-    """The saved bundle of ``family`` for these tables, training and saving it when absent."""
+def trained(spark: SparkSession, tables_dir: str, family: str, refit: bool = False) -> tuple[ModelBundle, str]:
+    """The saved bundle of ``family`` for these tables, fitted and saved when absent or with ``refit``."""
     folder = prepared_dir(spark, tables_dir)
     target = f"{models_root(spark, tables_dir)}/{family}"
-    if not path_exists(spark, f"{target}/model.json"):
+    if refit or not path_exists(spark, f"{target}/model.json"):
         bundle = fit_family(spark, folder, family)
         save_bundle(spark, bundle, target)
     return load_bundle(spark, target), target
@@ -73,8 +70,6 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, bundle: ModelBundl
 
 def _train_job(family: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        # the three families share one training run (fitted concurrently); later jobs reload them
-        compare(spark, tables_dir)
         bundle, _ = trained(spark, tables_dir, family)
         return holdout_predictions(spark, tables_dir, bundle)
     job.__name__ = f"train_{family}"
@@ -94,15 +89,15 @@ def _metrics(pred: DataFrame) -> dict:
     return {k: float(row[k]) for k in ("accuracy", "f1_macro", "f1_weighted", "precision_macro", "recall_macro")}
 
 
-def compare(spark: SparkSession, tables_dir: str) -> list[dict]:
-    """Fit all families (missing ones concurrently), score one holdout, mark the best by macro F1."""
+def compare(spark: SparkSession, tables_dir: str, refit: bool = False) -> list[dict]:
+    """Fit the families that are missing, or all with ``refit``; score one holdout; mark the best by macro F1."""
     root = models_root(spark, tables_dir)
     record = f"{root}/comparison.json"
-    if path_exists(spark, record):
+    if path_exists(spark, record) and not refit:
         return json.loads(read_text(spark, record))
     prepared_dir(spark, tables_dir)
     with ThreadPoolExecutor(max_workers=len(FAMILY_ORDER)) as pool:
-        list(pool.map(lambda fam: trained(spark, tables_dir, fam), FAMILY_ORDER))
+        list(pool.map(lambda fam: trained(spark, tables_dir, fam, refit), FAMILY_ORDER))
     rows = []
     for fam in FAMILY_ORDER:
         bundle, _ = trained(spark, tables_dir, fam)
@@ -128,14 +123,22 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "precision_macro double, recall_macro double, best boolean")
 
 
+# Scores when no comparison has been made yet: the champion and its challenger.
+DEFAULT_FAMILIES = ("boosted_depthwise", "random_forest")
+
+
 def ranked_families(spark: SparkSession, tables_dir: str) -> list[str]:
-    rows = compare(spark, tables_dir)
+    """Families by macro F1 of the saved comparison; the default pair without one."""
+    record = f"{models_root(spark, tables_dir)}/comparison.json"
+    if not path_exists(spark, record):
+        return list(DEFAULT_FAMILIES)
+    rows = json.loads(read_text(spark, record))
     order = sorted(range(len(rows)), key=lambda i: (-rows[i]["f1_macro"], i))
     return [rows[i]["family"] for i in order]
 
 
 def best_bundle(spark: SparkSession, tables_dir: str) -> tuple[ModelBundle, str]:
-    """The winning model of ``compare_models`` (the champion for scoring)."""
+    """The champion for scoring; fitted on first use, alone."""
     return trained(spark, tables_dir, ranked_families(spark, tables_dir)[0])
 
 
