@@ -90,13 +90,14 @@ def _out_schema(df: DataFrame, keep: list[str], extra: list[T.StructField]) -> T
 
 
 def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str = "features",
-          raw: bool = True, explain: bool = False) -> DataFrame:
+          raw: bool = True, explain: bool = False, or_null: bool = False) -> DataFrame:
     """Probabilities and first-argmax class per row, optionally with TreeSHAP values.
 
     ``raw`` rows carry unscaled features (non-finite values become the median
     fill, then they are scaled); otherwise features are already scaled.
     Adds probabilities array<double>, prediction_id int, prediction string and,
     with ``explain``, base_value double and shap array<double> for the predicted class.
+    With ``or_null``, a batch that the model fails on gets nulls instead of failing the job.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -108,6 +109,18 @@ def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str
     schema = _out_schema(df, keep, extra)
 
     def run(batches):
+        for batch in batches:
+            if not or_null:
+                yield from predict([batch])
+                continue
+            try:
+                results = list(predict([batch]))
+            except Exception:  # whatever a broken model raises, its rows stay
+                nulls = [pa.array([None] * batch.num_rows, _arrow_type(f.dataType)) for f in extra]
+                results = [pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *nulls], names=schema.names)]
+            yield from results
+
+    def predict(batches):
         from .shap import explain as shap_explain
         b: ModelBundle = pickle.loads(payload.value)
         med = np.asarray(b.medians)
@@ -134,7 +147,8 @@ def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str
     out = df.select(*keep, features_col) if features_col not in keep else df.select(*keep)
     scored = out.mapInArrow(run, schema)
     names = F.array(*[F.lit(c) for c in bundle.classes])
-    return scored.withColumn("prediction", F.element_at(names, F.col("prediction_id") + 1))
+    return scored.withColumn("prediction", F.when(F.col("prediction_id").isNotNull(),
+                                                  F.element_at(names, F.col("prediction_id") + 1)))
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

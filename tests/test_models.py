@@ -32,7 +32,7 @@ def test_boosting_learns_and_probabilities_are_valid(spark, prepared, growth):
     classes = PP.label_table(spark, prepared)
     train = PP.read_prepared_dir(spark, prepared, "train").select("features", "label_id")
     extra = DEPTHWISE if growth == "depthwise" else dict(LEAFWISE, min_child_samples=5)
-    ens = fit_boosted(train, len(classes), BoostParams(rounds=4, bins=16, checkpoint_every=2, **extra))
+    ens = fit_boosted(train, len(classes), BoostParams(rounds=4, bins=16, **extra))
     hist = ens.params["loss_history"]
     assert hist[-1] < hist[1]
     X, y, _ = _xy(spark, prepared, "test")
@@ -65,6 +65,15 @@ def test_forest_matches_mllib_and_roundtrips(spark, prepared):
         load_bundle(spark, folder + "-missing")
 
 
+def test_a_failing_model_can_leave_nulls(spark):
+    broken = ModelBundle("random_forest", None, ["x"], [0.0], [0.0], [1.0], ["a"])
+    df = spark.createDataFrame([(1, [2.0]), (2, [3.0])], "flow_id long, features array<double>")
+    rows = score(broken, df, ["flow_id"], or_null=True).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, None, None, None), (2, None, None, None)]
+    with pytest.raises(Exception):
+        score(broken, df, ["flow_id"]).collect()
+
+
 def _brute_shap(tree: Tree, x: np.ndarray, out: int) -> np.ndarray:
     n = len(x)
 
