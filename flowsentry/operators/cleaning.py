@@ -113,8 +113,9 @@ def exact_medians(df: DataFrame, features: list[str], max_inside: int = 2_000_00
     does not survive a table of billions of rows. Instead each column is narrowed
     to a bracket ``[lo, hi]`` that must contain both middle ranks, using
     ``percentile_approx`` on the rows still inside the bracket and verifying the
-    bracket with exact counts; once a bracket holds at most ``max_inside`` values
-    those values are ranked exactly. The result is exact whatever the sketch error.
+    bracket with exact counts, until it holds at most ``max_inside`` values or a
+    single one. What is left is counted by distinct value before it is ranked, so a
+    value that most rows share is one row. The result is exact whatever the sketch error.
     """
     if not features:
         return {}
@@ -135,7 +136,7 @@ def exact_medians(df: DataFrame, features: list[str], max_inside: int = 2_000_00
         return cond
 
     for _ in range(8):
-        wide = [c for c in active if inside[c] > max_inside]
+        wide = [c for c in active if inside[c] > max_inside and (lo[c] is None or lo[c] != hi[c])]
         if not wide:
             break
         slack = 2.0 / accuracy
@@ -175,9 +176,10 @@ def exact_medians(df: DataFrame, features: list[str], max_inside: int = 2_000_00
     targets = df.sparkSession.createDataFrame(
         [(c, (n[c] - 1) // 2 - below[c] + 1, n[c] // 2 - below[c] + 1) for c in active],
         "feature string, r_lo long, r_hi long")
-    ranked = picked.withColumn("r", F.row_number().over(Window.partitionBy("feature").orderBy("value")))
-    chosen = (ranked.join(F.broadcast(targets), "feature")
-              .where((F.col("r") == F.col("r_lo")) | (F.col("r") == F.col("r_hi")))
+    counted = picked.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("feature").orderBy("value"))
+    chosen = (counted.withColumn("upto", upto).join(F.broadcast(targets), "feature")
+              .where((F.col("upto") >= F.col("r_lo")) & (F.col("upto") - F.col("n") < F.col("r_hi")))
               .groupBy("feature").agg(F.min("value").alias("a"), F.max("value").alias("b")))
     for row in chosen.collect():
         result[row["feature"]] = (row["a"] + row["b"]) / 2.0

@@ -9,19 +9,15 @@ from flowsentry.operators import cleaning as C
 
 
 def test_dirty_frame_is_cleaned_as_specified(spark):
-    inf, nan = float("inf"), float("nan")
-    rows = [(1, 1.0, nan, 5.0, 0.0, " BENIGN"), (2, 2.0, nan, nan, 0.0, "DDoS"),
-            (3, inf, nan, 7.0, 0.0, "BENIGN"), (4, 4.0, 4.0, 8.0, 0.0, "DDoS")]
-    df = spark.createDataFrame(rows, "flow_id long, feature_a double, feature_b double, feature_c double, "
-                                     "constant_col double, ` Label` string")
-    df = C.normalize_label(df)
+    # made-up readings: a rate with a gap and an overflow, a mostly empty column, and one that never changes
+    rate = [10.0, float("-inf"), 30.0, None, 80.0]
+    rare = [None, None, 6.5, None, float("nan")]
+    rows = [(i, r, s, 9, f"\t{'odd' if i % 2 else 'even'}") for i, (r, s) in enumerate(zip(rate, rare))]
+    df = C.normalize_label(spark.createDataFrame(rows, "flow_id long, rate double, rare double, version long, `label ` string"))
     st = C.fit_cleaning(df)
-    assert st.features == ["feature_a", "feature_c"]
-    assert st.sparse == ["feature_b"] and st.constant == ["constant_col"]
-    out = {r["flow_id"]: r for r in C.apply_cleaning(df, st).collect()}
-    assert out[3]["feature_a"] == 2.0          # median of 1, 2, 4
-    assert out[2]["feature_c"] == 7.0          # median of 5, 7, 8
-    assert out[1]["label"] == "BENIGN"
+    assert (st.features, st.sparse, st.constant) == (["rate"], ["rare"], ["version"])
+    out = {r["flow_id"]: (r["rate"], r["label"]) for r in C.apply_cleaning(df, st).collect()}
+    assert out == {0: (10.0, "even"), 1: (30.0, "odd"), 2: (30.0, "even"), 3: (30.0, "odd"), 4: (80.0, "even")}
 
 
 def test_half_missing_is_kept_and_one_value_is_constant(spark):
@@ -54,6 +50,13 @@ def test_exact_median_with_narrowing(spark, n):
     assert got == pytest.approx(float(np.median(vals)), abs=0, rel=1e-15)
 
 
+@pytest.mark.parametrize("ties", [0.5, 0.8, 1.0])
+def test_exact_median_of_a_value_that_most_rows_share(spark, ties):
+    vals = [3.0] * int(1000 * ties) + [float(i % 7 + 3) for i in range(1000 - int(1000 * ties))]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    assert C.exact_medians(df, ["x"], max_inside=10)["x"] == np.median(vals)
+
+
 def test_label_dictionary_is_code_point_order(spark):
     df = spark.createDataFrame([("DDoS",), ("Bot",), ("BENIGN",), ("Web Attack � XSS",),
                                 ("Web Attack – XSS",)], "label string")
