@@ -17,7 +17,9 @@ _SPECIAL = ("NaN", "Infinity", "-Infinity")
 
 def body_map(payload: Column) -> Column:
     """The top-level object as name -> raw JSON text; null when the body does not parse."""
-    return F.from_json(payload, "map<string,string>")
+    # Below, a quoted "NaN" can't be told from the bare token any more, so such entries become null here.
+    unquoted = F.regexp_replace(payload, r'(?<=[\[,])\s*"\s*[+-]?(NaN|INF|Infinity)\s*"\s*(?=[,\]])', "null")
+    return F.from_json(unquoted, "map<string,string>")
 
 
 def is_json_array(text: Column) -> Column:
@@ -75,40 +77,47 @@ def scan_flows(requests: DataFrame) -> DataFrame:
                        feats.alias("features"))
 
 
-def validate_requests(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """One row per request: endpoint, n_flows, valid, reason (null when valid).
-
-    The first reason that applies over the whole request, in this order:
-    malformed_json, missing_features, wrong_length, non_numeric, non_finite.
-    """
-    parsed = parse_requests(requests)
-    expected = F.when(F.col("endpoint") == BATCH_ENDPOINT, "flows").otherwise("features")
+def _checked(requests: DataFrame, n_features: int) -> DataFrame:
+    """Each request with the number arrays of the key its endpoint expects, and why it is invalid."""
+    parsed = requests.withColumn("body", body_map(F.col("payload")))
     body = F.col("body")
-    has_key = F.map_contains_key(body, expected) & F.when(expected == "flows", is_json_array(body["flows"])) \
-        .otherwise(is_json_array(body["features"]))
-    texts = F.when(expected == "features", F.array(body["features"])).otherwise(
+    batch = F.coalesce(F.col("endpoint") == BATCH_ENDPOINT, F.lit(False))
+    has_key = F.coalesce(is_json_array(F.when(batch, body["flows"]).otherwise(body["features"])), F.lit(False))
+    texts = F.when(~batch, F.array(body["features"])).otherwise(
         F.transform(F.from_json(body["flows"], "array<string>"),
                     lambda e: F.from_json(e, "map<string,string>")["features"]))
     arrays = F.transform(texts, lambda t: F.when(is_json_array(t), number_array(t)))
-    v = parsed.select("request_id", "endpoint", "body", has_key.alias("has_key"), arrays.alias("arrays"))
+    v = parsed.select("request_id", "endpoint", "received_at", "body", has_key.alias("has_key"), arrays.alias("arrays"))
     arr = F.col("arrays")
     missing_flow = F.exists(arr, lambda a: a.isNull())
     wrong_len = F.exists(arr, lambda a: F.size(a) != n_features)
     non_numeric = F.exists(arr, lambda a: F.exists(a, lambda x: x.isNull()))
     non_finite = F.exists(arr, lambda a: F.exists(a, lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf")))))
     reason = (F.when(F.col("body").isNull(), "malformed_json")
-              .when(~F.coalesce(F.col("has_key"), F.lit(False)), "missing_features")
+              .when(~F.col("has_key"), "missing_features")
               .when(missing_flow, "missing_features")
               .when(wrong_len, "wrong_length")
               .when(non_numeric, "non_numeric")
               .when(non_finite, "non_finite"))
-    n_flows = F.when(F.col("body").isNull() | ~F.coalesce(F.col("has_key"), F.lit(False)), 0).otherwise(F.size(arr))
-    return v.select("request_id", "endpoint", n_flows.cast("int").alias("n_flows"), reason.isNull().alias("valid"),
-                    reason.alias("reason"))
+    return v.withColumn("reason", reason)
+
+
+def validate_requests(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """One row per request: endpoint, n_flows, valid, reason (null when valid).
+
+    The first reason that applies over the whole request, in this order:
+    malformed_json, missing_features, wrong_length, non_numeric, non_finite.
+    """
+    n_flows = F.when(F.col("body").isNull() | ~F.col("has_key"), 0).otherwise(F.size("arrays"))
+    return _checked(requests, n_features).select("request_id", "endpoint", n_flows.cast("int").alias("n_flows"),
+                                                 F.col("reason").isNull().alias("valid"), "reason")
 
 
 def valid_flows(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """Flows of valid requests: request_id, position, endpoint, received_at, features (n numbers)."""
-    verdict = validate_requests(requests, n_features).where("valid").select("request_id")
-    return scan_flows(requests).join(verdict, "request_id", "left_semi") \
-        .select("request_id", "position", "endpoint", "received_at", "features")
+    """Flows of valid requests: request_id, position, endpoint, received_at, features (n numbers).
+
+    The flows are the very arrays that were validated.
+    """
+    return (_checked(requests, n_features).where("reason IS NULL")
+            .select("request_id", "endpoint", "received_at", F.posexplode("arrays").alias("position", "features"))
+            .select("request_id", "position", "endpoint", "received_at", "features"))

@@ -1,4 +1,6 @@
 """Payload parsing and validation on request bodies written here (made up for the test)."""
+import json
+
 from pyspark.sql import functions as F
 
 from flowsentry.sources import payloads as P
@@ -98,3 +100,13 @@ def test_whole_table_matches_python_json(spark, data_root):
                     assert flows[(r["request_id"], i)] == [float(x) for x in f]
                     n_valid_flows += 1
         assert n_valid_flows == len(flows)
+
+
+def test_only_validated_arrays_become_flows(spark):
+    # made-up bodies: both keys at once, a quoted number token, and a bare one
+    good, short = [float(i) for i in range(32)], [1.0, 2.0]
+    bodies = [(1, P.BATCH_ENDPOINT, json.dumps({"features": short, "flows": [{"features": good}]})),
+              (2, "/predict", json.dumps({"features": ["NaN", *good[1:]]})), (3, "/predict", json.dumps({"features": [float("nan"), *good[1:]]}))]
+    df = spark.createDataFrame(bodies, "request_id long, endpoint string, payload string").withColumn("received_at", F.lit(None).cast("timestamp"))
+    assert {r.request_id: r.reason for r in P.validate_requests(df).collect()} == {1: None, 2: "non_numeric", 3: "non_finite"}
+    assert [(r.request_id, r.position, r.features) for r in P.valid_flows(df).collect()] == [(1, 0, good)]
