@@ -50,10 +50,12 @@ def undersample(spark: SparkSession, tables_dir: str, cap: int = TARGET) -> Data
     return kept.select("flow_id", "label", *st.features)
 
 
-def _population(spark: SparkSession, tables_dir: str, target: int):
+def _population(spark: SparkSession, tables_dir: str, target: int, single_is_error: bool = False):
     clean, st = load_clean(spark, tables_dir)
     distinct = clean.dropDuplicates(["flow_id"])
     counts = S.group_counts(distinct, "label")
+    if single_is_error and 1 in counts.values():
+        raise ValueError(f"no neighbours for classes of one flow: {sorted(c for c, n in counts.items() if n == 1)}")
     eligible = [c for c, n in counts.items() if 2 <= n <= target]
     pop = distinct.where(F.col("label").isin(eligible)) if eligible else distinct.limit(0)
     # bounded by target rows per class; reused by the count, ranking and neighbour jobs
@@ -68,8 +70,8 @@ def class_neighbors(spark: SparkSession, tables_dir: str, target: int = TARGET)
 
 
 def smote(spark: SparkSession, tables_dir: str, target: int = TARGET) -> DataFrame:
-    """Synthetic flows bringing every class of distinct flows up to ``target``."""
-    pop, st = _population(spark, tables_dir, target)
+    """Synthetic flows bringing every class of distinct flows up to ``target``; a class of one flow is an error."""
+    pop, st = _population(spark, tables_dir, target, single_is_error=True)
     pop = pop.cache()
     nb = S.class_neighbors(pop, "label", "flow_id")
     syn = S.smote(pop, nb, st.features, target, "label", "flow_id", seed=SEED)
@@ -84,8 +86,10 @@ def rebalance_rows(train: DataFrame, features: list[str], target: int = TARGET,
     """
     kept = S.undersample(train, target, "label", seed).select("flow_id", "occ", "label", "features")
     kept = kept.checkpoint(eager=True)
-    nb = S.class_neighbors(kept, "label", "flow_id", "occ")
-    syn = S.smote(kept, nb, features, target, "label", "flow_id", "occ", seed)
+    # Only classes below the target need neighbours.
+    few = kept.where(F.col("label").isin([c for c, n in S.group_counts(kept, "label").items() if n < target]))
+    nb = S.class_neighbors(few, "label", "flow_id", "occ")
+    syn = S.smote(few, nb, features, target, "label", "flow_id", "occ", seed)
     return (kept.select("flow_id", "label", "features", F.lit(False).alias("is_synthetic"))
             .unionByName(syn.select(F.lit(None).cast("long").alias("flow_id"), "label", "features",
                                     F.lit(True).alias("is_synthetic"))))

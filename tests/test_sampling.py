@@ -12,9 +12,8 @@ from flowsentry.plans.common import load_clean, load_flows
 
 
 def test_quotas_follow_largest_remainder():
-    q = S.split_quotas({"BENIGN": 150, "DDoS": 30, "PortScan": 20}, 0.2)
-    assert {c: n - q[c] for c, n in {"BENIGN": 150, "DDoS": 30, "PortScan": 20}.items()} == \
-        {"BENIGN": 30, "DDoS": 6, "PortScan": 4}
+    # 57 rows at 0.3: 18 go to the test side, 39 stay; exact shares are 27.37, 8.21 and 3.42
+    assert S.split_quotas({"web": 40, "mail": 12, "dns": 5}, 0.3) == {"web": 27, "mail": 8, "dns": 4}
     with pytest.raises(ValueError):
         S.split_quotas({"a": 10, "b": 1})
 
