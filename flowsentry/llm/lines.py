@@ -6,10 +6,13 @@ that order share one (prefix filter), if the shared word leaves enough words beh
 (positional filter), and if their sizes are close (length filter). A bitmap of the words
 bounds the overlap of the pairs that remain; the rest are checked on the full sets. A line
 is removed when an earlier one is similar.
+
+Only the first few words of each line are shuffled. Full sets are read from the texts
+again, for the lines that are left to check.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,15 +80,14 @@ def unpack_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view("<u8").ravel(), (at - at[0]) // 5
 
 
-def word_frequency(texts: DataFrame) -> np.ndarray:
-    """Frequency class of each hash place, from the words of all texts: 0 (once at most) to 15."""
+def place_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often each hash place occurs (255 at most), in a table whose size doesn't depend on the rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTS, np.uint8)
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                place, n = np.unique(hash_words(*buffers(batch.column("text"))).hashes >> np.uint64(40), return_counts=True)
-                place = place.astype(np.int64)
-                total[place] = np.minimum(total[place] + n, 255)
+        for batch in batches:
+            place, n = np.unique(hashes(batch) >> np.uint64(40), return_counts=True)
+            place = place.astype(np.int64)
+            total[place] = np.minimum(total[place] + n, 255)
         for k in range(0, COUNTS, CHUNK):
             yield pa.RecordBatch.from_arrays([pa.array([k // CHUNK], pa.int32()), pa.array([total[k:k + CHUNK].tobytes()])], names=["chunk", "n"])
 
@@ -100,36 +102,120 @@ def word_frequency(texts: DataFrame) -> np.ndarray:
 
     kind = "chunk int, n binary"
     total = np.zeros(COUNTS, np.uint8)
-    for row in texts.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
+    for row in rows.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
         total[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["n"], np.uint8)
-    # 1 -> 0, then two classes for each doubling.
+    return total
+
+
+def word_frequency(texts: DataFrame) -> np.ndarray:
+    """Frequency class of each hash place, from the words of all texts: 0 (once at most) to 15."""
+    total = place_counts(texts, lambda batch: hash_words(*buffers(batch.column("text"))).hashes)
     return np.minimum(np.ceil(2 * np.log2(np.maximum(total, 1))), 15).astype(np.uint8)
 
 
-def _postings(similarity: float):
-    """The prefix words of each set that occur elsewhere, with what the filters need."""
+def members(rows: DataFrame, column: str) -> np.ndarray:
+    """Hash places of a long column's values: a filter that lets all of them pass, and few others."""
+    return place_counts(rows.select(column), lambda batch: mix(batch.column(column).to_numpy().view(np.uint64))) > 0
+
+
+def _among(values: np.ndarray, places: np.ndarray | None) -> np.ndarray:
+    return np.ones(len(values), bool) if places is None else places[(mix(values.view(np.uint64)) >> np.uint64(40)).astype(np.int64)]
+
+
+class Seen:
+    """Tells keys that a task meets for the first time; now and then one is forgotten and told again."""
+
+    def __init__(self, slots: int = 1 << 18):
+        self.keys, self.shift = np.zeros(slots, np.int64), np.uint64(64 - slots.bit_length() + 1)
+
+    def new(self, keys: np.ndarray) -> np.ndarray:
+        _, first = np.unique(keys, return_index=True)
+        slot = (mix(keys[first].view(np.uint64)) >> self.shift).astype(np.int64)
+        fresh = self.keys[slot] != keys[first]
+        self.keys[slot] = keys[first]
+        return np.sort(first[fresh])
+
+
+POSTING = "token long, band int, id {}, key long, size int, at int, flags int, low long, high long"
+
+
+def _postings(frequency, min_words: int, similarity: float, words: np.ndarray | None, marked: np.ndarray | None):
+    """The prefix words of each set that occur elsewhere, with what the filters need.
+
+    ``words`` limits them to some hash places. Frequent words are dealt by the size of
+    the set too: a set also visits the band above its own, where sets of similar size
+    may lie. Flag 1 marks such a visit, flag 2 a key among ``marked``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            token, first = unpack_tokens(batch.column("tokens"))
-            size = np.diff(first)
-            prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-            row, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
-            bit = (mix(token) >> np.uint64(57)).astype(np.int64)
-            owner = np.repeat(np.arange(len(size)), size)
-            bits = np.zeros((len(size), 128), np.uint8)
-            bits[owner, bit] = 1
-            bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
-            some = token[at] >> np.uint64(_HASH) > 0
-            row, at = row[some], at[some]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token[at].view(np.int64)), batch.column("key").take(pa.array(row)), batch.column("place").take(pa.array(row)),
-                 pa.array(size[row], pa.int32()), pa.array(at - first[row], pa.int32()), pa.array(bitmap[row, 0]), pa.array(bitmap[row, 1])],
-                names=["token", "key", "place", "size", "at", "low", "high"])
+        seen = Seen()
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                found = Lines(batch.column("text"), frequency.value, min_words)
+                new = seen.new(found.key)
+                token, first = found.token, found.first
+                size = np.diff(first)[new]
+                prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+                item, at = np.repeat(np.arange(len(new)), prefix), ranges(first[:-1][new], prefix)
+                use = (token[at] >> np.uint64(_HASH) > 0) & _among(token[at], words)
+                item, at = item[use], at[use]
+                bits = np.zeros((len(new), 128), np.uint8)
+                bits[np.repeat(np.arange(len(new)), size), (mix(token[ranges(first[:-1][new], size)]) >> np.uint64(57)).astype(np.int64)] = 1
+                bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
+                flags = np.where(_among(found.key[new], marked), 2, 0)[item] if marked is not None else np.zeros(len(item), np.int64)
+                frequent = token[at] >> np.uint64(_HASH) == 15
+                band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
+                n = len(item)
+                again = np.concatenate([np.arange(n), np.flatnonzero(frequent)])
+                item, at, flags, band = item[again], at[again], flags[again], band[again]
+                flags[n:] += 1
+                band[n:] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(token[at].view(np.int64)), pa.array(band, pa.int32()), batch.column("id").take(pa.array(found.text[new][item])),
+                     pa.array(found.key[new][item]), pa.array(size[item], pa.int32()), pa.array(at - first[:-1][new][item], pa.int32()),
+                     pa.array(flags, pa.int32()), pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
+                    names=["token", "band", "id", "key", "size", "at", "flags", "low", "high"])
     return run
 
 
+def _pairs(similarity: float, every: bool):
+    """Pairs of a word's sets that pass the filters; the sets come by the id of their document.
+
+    Each set is paired with the first one before it. A set with further partners is also
+    reported with itself, as ``more``. With ``every``, marked sets are paired with all
+    others instead.
+    """
+    def compare(group: pa.Table) -> pa.RecordBatch:
+        key, size, at, flags, low, high = (group[c].to_numpy() for c in ("key", "size", "at", "flags", "low", "high"))
+        _, first = np.unique(key, return_index=True)
+        first.sort()
+        key, size, at, flags, low, high = (x[first] for x in (key, size, at, flags, low, high))
+        left, right, more = [], [], np.zeros(len(first), bool)
+        for lo in range(0, len(key), 512) if len(key) > 1 else ():
+            y, x = np.arange(lo, min(lo + 512, len(key)))[:, None], np.arange(min(lo + 512, len(key)))[None, :]
+            total = size[y] + size[x]
+            needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
+            good = (x < y) & ((flags[y] & flags[x] & 1) == 0) & (np.minimum(size[y], size[x]) >= similarity * np.maximum(size[y], size[x]) - 1e-9)
+            good &= np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed
+            good &= (total - np.bitwise_count(low[y] ^ low[x]) - np.bitwise_count(high[y] ^ high[x])) / 2 >= needed
+            if every:
+                r, c = np.nonzero(good & ((flags[y] | flags[x]) & 2 > 0))
+            else:
+                r = np.flatnonzero(good.any(1))
+                c = good[r].argmax(1)
+                good[r, c] = False
+                more[lo:lo + len(good)] |= good.any(1)
+                more[:good.shape[1]] |= good.any(0)
+            left.append(key[r + lo])
+            right.append(key[c])
+        left, right = (np.concatenate([*x, key[more]]) for x in (left, right))
+        some = group.slice(0, 1)
+        token = np.full(len(left), some["token"][0].as_py(), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (left, right, left == right, token)], names=["key", "other", "more", "token"])
+    return compare
+
+
 def _similar(similarity: float):
-    """Of candidate pairs with both sets, the later line's key where the similarity is reached."""
+    """The candidate pairs that reach the similarity on their full sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (a, first_a), (b, first_b) = (unpack_tokens(batch.column(c)) for c in ("tokens", "others"))
@@ -138,44 +224,55 @@ def _similar(similarity: float):
             order = np.lexsort((np.concatenate([a, b]), pair))
             token, pair = np.concatenate([a, b])[order], pair[order]
             both = np.bincount(pair[1:][(token[1:] == token[:-1]) & (pair[1:] == pair[:-1])], minlength=len(size_a))
-            good = both >= similarity * (size_a + size_b - both) - 1e-9
-            yield pa.RecordBatch.from_arrays([batch.column("key").filter(pa.array(good))], names=["key"])
+            good = pa.array(both >= similarity * (size_a + size_b - both) - 1e-9)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(good) for c in ("key", "other")], names=["key", "other"])
     return run
 
 
-def similar_to_earlier(items: DataFrame, scratch: tables.Scratch, similarity: float) -> DataFrame:
-    """Keys of the items (key, place, tokens) that are similar to one with an earlier place.
+def similar_to_earlier(texts: DataFrame, places: DataFrame, frequency, scratch: tables.Scratch, similarity: float, min_words: int) -> DataFrame:
+    """Keys of the items that are similar to one with an earlier place.
 
-    Each item is first held against the earliest item for each of its prefix words,
-    which settles most members of a large group of variants with one pair each. Only
-    items that no such pair settles meet all others.
+    Each item is first held against one other item for each of its prefix words, which
+    settles most members of a large group of variants with few pairs. Only what no such
+    pair settles meets all others.
     """
-    place = items.schema["place"].dataType.simpleString()
-    postings = scratch.keep(items.mapInArrow(
-        _postings(similarity), f"token long, key long, place {place}, size int, at int, low long, high long"))
-    fields = ["key", "place", "size", "at", "low", "high"]
-    other = {c: F.col(f"x.{c}") for c in fields}
-
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        total = F.col("size") + other["size"]
-        needed = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-        differ = F.bit_count(F.col("low").bitwiseXOR(other["low"])) + F.bit_count(F.col("high").bitwiseXOR(other["high"]))
-        return (later.join(earlier, "token").where(other["place"] < F.col("place"))
-                .where(F.least("size", other["size"]) >= similarity * F.greatest("size", other["size"]) - 1e-9)
-                .where(F.least(F.col("size") - F.col("at"), other["size"] - other["at"]) + F.least("at", other["at"]) >= needed)
-                .where((total - differ) / 2 >= needed)
-                .select("key", other["key"].alias("other")).distinct())
-
-    def check(found: DataFrame) -> DataFrame:
-        sets = items.select("key", "tokens")
-        return (found.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("tokens").alias("others")), "other")
-                .select("key", "tokens", "others").mapInArrow(_similar(similarity), "key long").distinct())
-
-    x = F.struct("place", "key", "size", "at", "low", "high").alias("x")
-    first = postings.groupBy("token").agg(F.min(x).alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
-    settled = scratch.keep(check(pairs(postings, first)))
-    rest = postings.join(settled, "key", "left_anti")
-    return settled.union(check(pairs(rest, postings.select("token", x))))
+    spark = texts.sparkSession
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def candidates(words: np.ndarray | None, marked: np.ndarray | None) -> DataFrame:
+        postings = texts.mapInArrow(_postings(frequency, min_words, similarity, words, marked), POSTING.format(kind))
+        dealt = postings.withColumn("task", F.xxhash64("token", "band")).repartition("task").sortWithinPartitions("task", "token", "id")
+        return scratch.keep(dealt.mapInArrow(by_group(_pairs(similarity, marked is not None), "task"), "key long, other long, more boolean, token long"))
+
+    def later_of(found: DataFrame) -> DataFrame:
+        pairs = found.where("NOT more").select("key", "other").distinct()
+        wanted = spark.sparkContext.broadcast(members(pairs.select("key").union(pairs.select("other")), "key"))
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = Seen()
+            for whole in batches:
+                for batch in slices(whole, "text"):
+                    lines = Lines(batch.column("text"), frequency.value, min_words)
+                    new = seen.new(lines.key)
+                    new = new[_among(lines.key[new], wanted.value)]
+                    size = np.diff(lines.first)[new]
+                    yield pa.RecordBatch.from_arrays([pa.array(lines.key[new]), pack_tokens(
+                        lines.token[ranges(lines.first[:-1][new], size)], np.concatenate([[0], np.cumsum(size)]))], names=["key", "tokens"])
+
+        full = texts.mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"]).join(places, "key")
+        other = full.select(F.col("key").alias("other"), F.col("tokens").alias("others"), F.col("place").alias("other_place"))
+        # The later item of each pair comes first.
+        both = pairs.join(full, "key").join(other, "other")
+        late = F.col("place") > F.col("other_place")
+        ordered = both.select(F.when(late, F.col("key")).otherwise(F.col("other")).alias("key"), F.lit(0).cast("long").alias("other"), "tokens", "others")
+        return scratch.keep(ordered.mapInArrow(_similar(similarity), "key long, other long").select("key").distinct())
+
+    first = candidates(None, None)
+    settled = later_of(first)
+    open_items = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("key", "token").distinct())
+    if open_items.isEmpty():
+        return settled
+    return settled.union(later_of(candidates(members(open_items, "token"), members(open_items, "key")))).distinct()
 
 
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -195,14 +292,6 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     frequency = spark.sparkContext.broadcast(word_frequency(chosen.select("text")))
     kind = chosen.schema["id"].dataType.simpleString()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                found = Lines(batch.column("text"), frequency.value, min_words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(found.text)), pa.array(found.line, pa.int32()), pa.array(found.key),
-                     pack_tokens(found.token, found.first)], names=["id", "line", "key", "tokens"])
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -215,11 +304,10 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                      pa.array(np.concatenate([np.zeros(batch.num_rows, np.int64), found.line]), pa.int32()),
                      pa.concat_arrays([none, pa.array(found.key)])], names=["id", "text_hash", "line", "key"])
 
-    items = scratch.keep(chosen.select("id", "text").mapInArrow(sets, f"id {kind}, line int, key long, tokens binary")
-                         .groupBy("key").agg(F.min(F.struct("id", "line")).alias("place"), F.min("tokens").alias("tokens")))
-    later = similar_to_earlier(items, scratch, similarity).distinct().withColumn("later", F.lit(True))
-    places = items.select("key", "place").join(later, "key", "left")
-    lines = chosen.mapInArrow(keys, f"id {kind}, text_hash long, line int, key long").join(places, "key", "left")
+    lines = scratch.keep(chosen.mapInArrow(keys, f"id {kind}, text_hash long, line int, key long"))
+    places = lines.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "line")).alias("place"))
+    later = similar_to_earlier(chosen.select("id", "text"), places, frequency, scratch, similarity, min_words).withColumn("later", F.lit(True))
+    lines = lines.join(places.join(later, "key", "left"), "key", "left")
     again = F.coalesce("later", F.lit(False)) | (F.col("place") < F.struct("id", "line"))
     return (lines.withColumn("again", F.col("key").isNotNull() & again)
             .groupBy("id", "text_hash").agg(F.count_distinct(F.when(F.col("line") > 0, F.col("line"))).alias("n_lines"),
