@@ -188,7 +188,8 @@ def _pairs(similarity: float, every: bool):
         key, size, at, flags, low, high = (group[c].to_numpy() for c in ("key", "size", "at", "flags", "low", "high"))
         _, first = np.unique(key, return_index=True)
         first.sort()
-        key, size, at, flags, low, high = (x[first] for x in (key, size, at, flags, low, high))
+        key, size, at, flags = (x[first] for x in (key, size, at, flags))
+        low, high = low[first].view(np.uint64), high[first].view(np.uint64)  # signed numbers are counted without their sign
         left, right, more = [], [], np.zeros(len(first), bool)
         for lo in range(0, len(key), 512) if len(key) > 1 else ():
             y, x = np.arange(lo, min(lo + 512, len(key)))[:, None], np.arange(min(lo + 512, len(key)))[None, :]
