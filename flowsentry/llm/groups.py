@@ -76,6 +76,28 @@ def by_group(handle: Callable[[pa.Table], pa.RecordBatch], key: str) -> Callable
     return run
 
 
+def by_chunk(handle: Callable[[pa.Table], pa.RecordBatch], key: str, least: int = 100_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Call ``handle`` for runs of about ``least`` rows that hold whole groups of equal keys, from sorted partitions."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            values = batch.column(key).to_numpy()
+            if sum(b.num_rows for b in held) >= least and len(values):
+                last = held[-1].column(key)[-1].as_py()
+                cut = int(np.argmax(values != last)) if (values != last).any() else len(values)
+                held.append(batch.slice(0, cut))
+                if cut == len(values):
+                    continue
+                yield handle(pa.Table.from_batches(held))
+                held, batch = [], batch.slice(cut)
+            if batch.num_rows:
+                held.append(batch)
+        if held:
+            yield handle(pa.Table.from_batches(held))
+
+    return run
+
+
 def block_pairs(rows: DataFrame, group: str, item: str, limit: int) -> DataFrame:
     """Deal the rows of each group into tasks of about two blocks of ``limit`` rows.
 

@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from . import tables
-from .groups import by_group
+from .groups import by_chunk
 from .words import buffers, hash_words, mix, ranges, slices
 
 SIMILARITY = 0.8
 MIN_WORDS = 3
-#: Word counts are kept by hash in so many places, of one byte each; large counts stop at 255.
+#: Words are counted by hash in so many places. A task counts to 255, which only the most frequent words reach.
 COUNTS, CHUNK = 1 << 24, 1 << 16
-_HASH = 36  # bits of a word's hash; the four above them hold its frequency class
+_HASH = 34  # bits of a word's hash; the six above them hold its frequency class
+#: From this class on (some thousand uses), a word's sets are dealt by their size too.
+FREQUENT = 36
 
 
 class Lines:
@@ -80,8 +82,11 @@ def unpack_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view("<u8").ravel(), (at - at[0]) // 5
 
 
-def place_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """How often each hash place occurs (255 at most), in a table whose size doesn't depend on the rows."""
+def place_classes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Class of each hash place by its number of uses: 0 for none, 1 for one, and three for each doubling.
+
+    The table's size doesn't depend on the rows.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTS, np.uint8)
         for batch in batches:
@@ -95,10 +100,9 @@ def place_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, body in zip(batch.column("chunk").to_pylist(), batch.column("n")):
-                part = np.frombuffer(body.as_buffer(), np.uint8)
-                sums[k] = np.minimum(sums.get(k, 0) + part.astype(np.uint16), 255)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.astype(np.uint8).tobytes() for s in sums.values()], pa.binary())],
-                                         names=["chunk", "n"])
+                sums[k] = sums.get(k, 0) + np.frombuffer(body.as_buffer(), np.uint8).astype(np.int64)
+        classes = [np.where(n > 0, np.minimum(1 + np.ceil(3 * np.log2(np.maximum(n, 1))), 63), 0).astype(np.uint8).tobytes() for n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(classes, pa.binary())], names=["chunk", "n"])
 
     kind = "chunk int, n binary"
     total = np.zeros(COUNTS, np.uint8)
@@ -108,14 +112,13 @@ def place_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
 
 
 def word_frequency(texts: DataFrame) -> np.ndarray:
-    """Frequency class of each hash place, from the words of all texts: 0 (once at most) to 15."""
-    total = place_counts(texts, lambda batch: hash_words(*buffers(batch.column("text"))).hashes)
-    return np.minimum(np.ceil(2 * np.log2(np.maximum(total, 1))), 15).astype(np.uint8)
+    """Frequency class of each hash place, from the words of all texts."""
+    return place_classes(texts, lambda batch: hash_words(*buffers(batch.column("text"))).hashes)
 
 
 def members(rows: DataFrame, column: str) -> np.ndarray:
     """Hash places of a long column's values: a filter that lets all of them pass, and few others."""
-    return place_counts(rows.select(column), lambda batch: mix(batch.column(column).to_numpy().view(np.uint64))) > 0
+    return place_classes(rows.select(column), lambda batch: mix(batch.column(column).to_numpy().view(np.uint64))) > 0
 
 
 def _among(values: np.ndarray, places: np.ndarray | None) -> np.ndarray:
@@ -156,13 +159,13 @@ def _postings(frequency, min_words: int, similarity: float, words: np.ndarray |
                 size = np.diff(first)[new]
                 prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 item, at = np.repeat(np.arange(len(new)), prefix), ranges(first[:-1][new], prefix)
-                use = (token[at] >> np.uint64(_HASH) > 0) & _among(token[at], words)
+                use = (token[at] >> np.uint64(_HASH) > 1) & _among(token[at], words)
                 item, at = item[use], at[use]
                 bits = np.zeros((len(new), 128), np.uint8)
                 bits[np.repeat(np.arange(len(new)), size), (mix(token[ranges(first[:-1][new], size)]) >> np.uint64(57)).astype(np.int64)] = 1
                 bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
                 flags = np.where(_among(found.key[new], marked), 2, 0)[item] if marked is not None else np.zeros(len(item), np.int64)
-                frequent = token[at] >> np.uint64(_HASH) == 15
+                frequent = token[at] >> np.uint64(_HASH) >= FREQUENT
                 band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
                 n = len(item)
                 again = np.concatenate([np.arange(n), np.flatnonzero(frequent)])
@@ -184,34 +187,38 @@ def _pairs(similarity: float, every: bool):
     reported with itself, as ``more``. With ``every``, marked sets are paired with all
     others instead.
     """
-    def compare(group: pa.Table) -> pa.RecordBatch:
-        key, size, at, flags, low, high = (group[c].to_numpy() for c in ("key", "size", "at", "flags", "low", "high"))
-        _, first = np.unique(key, return_index=True)
-        first.sort()
-        key, size, at, flags = (x[first] for x in (key, size, at, flags))
-        low, high = low[first].view(np.uint64), high[first].view(np.uint64)  # signed numbers are counted without their sign
-        left, right, more = [], [], np.zeros(len(first), bool)
-        for lo in range(0, len(key), 512) if len(key) > 1 else ():
-            y, x = np.arange(lo, min(lo + 512, len(key)))[:, None], np.arange(min(lo + 512, len(key)))[None, :]
+    def compare(groups: pa.Table) -> pa.RecordBatch:
+        task, key, token = (groups[c].to_numpy() for c in ("task", "key", "token"))
+        _, one = np.unique(mix(key.view(np.uint64)) + task.view(np.uint64), return_index=True)  # copies of a set in a group
+        one.sort()
+        task, key, token = task[one], key[one], token[one]
+        size, at, flags = (groups[c].to_numpy()[one].astype(np.int64) for c in ("size", "at", "flags"))
+        low, high = (groups[c].to_numpy()[one].view(np.uint64) for c in ("low", "high"))  # bits are counted without a sign
+        end = np.searchsorted(np.flatnonzero(task[1:] != task[:-1]) + 1, np.arange(len(task)), "right")
+        end = np.concatenate([np.flatnonzero(task[1:] != task[:-1]) + 1, [len(task)]])[end]
+        x, step, left, right = np.arange(len(task)), 1, [], []
+        while len(x := x[x + step < end[x]]):
+            y = x + step
             total = size[y] + size[x]
             needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-            good = (x < y) & ((flags[y] & flags[x] & 1) == 0) & (np.minimum(size[y], size[x]) >= similarity * np.maximum(size[y], size[x]) - 1e-9)
-            good &= np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed
-            good &= (total - np.bitwise_count(low[y] ^ low[x]) - np.bitwise_count(high[y] ^ high[x])) / 2 >= needed
+            good = (np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed) & ((flags[y] & flags[x] & 1) == 0)
+            good &= np.minimum(size[y], size[x]) >= similarity * np.maximum(size[y], size[x]) - 1e-9
+            good &= (total - np.bitwise_count(low[y] ^ low[x]) - np.bitwise_count(high[y] ^ high[x]).astype(np.int64)) / 2 >= needed
             if every:
-                r, c = np.nonzero(good & ((flags[y] | flags[x]) & 2 > 0))
-            else:
-                r = np.flatnonzero(good.any(1))
-                c = good[r].argmax(1)
-                good[r, c] = False
-                more[lo:lo + len(good)] |= good.any(1)
-                more[:good.shape[1]] |= good.any(0)
-            left.append(key[r + lo])
-            right.append(key[c])
-        left, right = (np.concatenate([*x, key[more]]) for x in (left, right))
-        some = group.slice(0, 1)
-        token = np.full(len(left), some["token"][0].as_py(), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (left, right, left == right, token)], names=["key", "other", "more", "token"])
+                good &= (flags[y] | flags[x]) & 2 > 0
+            left.append(y[good])
+            right.append(x[good])
+            step += 1
+        left, right = (np.concatenate(r) if r else np.zeros(0, np.int64) for r in (left, right))
+        if not every:
+            order = np.lexsort((right, left))
+            left, right = left[order], right[order]
+            first = np.ones(len(left), bool)
+            first[1:] = left[1:] != left[:-1]
+            more = np.unique(np.concatenate([left[~first], right[~first]]))
+            left, right = np.concatenate([left[first], more]), np.concatenate([right[first], more])
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in (key[left], key[right], left == right, token[left])],
+                                          names=["key", "other", "more", "token"])
     return compare
 
 
@@ -242,8 +249,8 @@ def similar_to_earlier(texts: DataFrame, places: DataFrame, frequency, scratch:
 
     def candidates(words: np.ndarray | None, marked: np.ndarray | None) -> DataFrame:
         postings = texts.mapInArrow(_postings(frequency, min_words, similarity, words, marked), POSTING.format(kind))
-        dealt = postings.withColumn("task", F.xxhash64("token", "band")).repartition("task").sortWithinPartitions("task", "token", "id")
-        return scratch.keep(dealt.mapInArrow(by_group(_pairs(similarity, marked is not None), "task"), "key long, other long, more boolean, token long"))
+        dealt = postings.withColumn("task", F.xxhash64("token", "band")).repartition("task").sortWithinPartitions("task", "id")
+        return scratch.keep(dealt.mapInArrow(by_chunk(_pairs(similarity, marked is not None), "task"), "key long, other long, more boolean, token long"))
 
     def later_of(found: DataFrame) -> DataFrame:
         pairs = found.where("NOT more").select("key", "other").distinct()

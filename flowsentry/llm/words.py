@@ -21,7 +21,7 @@ class Alphabet(NamedTuple):
 
 
 BLOCK_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
