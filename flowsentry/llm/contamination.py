@@ -273,7 +273,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
                     texts[i] = cut(texts[i].encode("utf-8"), matchers)
                 keep = np.array([i not in found or texts[i] is not None for i in range(len(texts))])
                 yield pa.RecordBatch.from_arrays([pa.array(texts, batch.schema.field("text").type), batch.column("row")],
-                                                 names=["text", "row"]).filter(pa.array(keep))
+                                                 schema=batch.schema).filter(pa.array(keep))
 
     packed = tables.text_and_row(docs, text)
     return tables.whole_rows(packed.mapInArrow(clean, packed.schema), docs, text)

@@ -55,6 +55,14 @@ def test_removal_leaves_no_window_and_other_text_as_it_was(spark):
             assert r.text == before[r.doc_id] == r.row
 
 
+def test_slices_with_and_without_windows_mix(spark):
+    long = "z " * 1_100_000  # alone in its slice
+    docs = documents(spark, [(1, long), (2, "x a b c"), (3, long), (4, "q")]).coalesce(1)
+    items = documents(spark, [(1, "a b c")]).withColumnRenamed("doc_id", "item_id")
+    assert {r.doc_id: r.text[:9].split() for r in remove_contamination(docs, items, max_coverage=0.9).collect()} == {
+        1: ["z"] * 5, 2: ["x"], 3: ["z"] * 5, 4: ["q"]}
+
+
 def test_empty_tables(spark):
     docs, bench, rows, _ = sample(spark)
     assert find_contamination(docs.limit(0), bench).count() == 0
