@@ -51,20 +51,27 @@ def contexts(tokens: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarra
     """Embedding places of the words around ``at``; beyond the text's ends, the edge."""
     text = np.searchsorted(first, at, "right") - 1
     out = np.empty((len(CONTEXT), len(at)), np.int64)
-    # The same factor for each word keeps its class and most of its identity.
-    place = (tokens.astype(np.uint32) * np.uint32(40503) % PLACES).astype(np.int64)
     for k, step in enumerate(CONTEXT):
         near = at + step
         inside = (near >= first[text]) & (near < first[text + 1])
-        out[k] = np.where(inside, place[np.where(inside, near, 0)], PLACES)
+        # The factor spreads words of one class over the places.
+        place = tokens[np.where(inside, near, 0)].astype(np.uint32) * np.uint32(40503) % np.uint32(PLACES)
+        out[k] = np.where(inside, place, PLACES)
     return out
 
 
+def hidden(net: list[np.ndarray], around: np.ndarray) -> np.ndarray:
+    h = net[0][0][around[0]]
+    for k in range(1, len(CONTEXT)):
+        h += net[0][k][around[k]]
+    h += net[1]
+    return np.tanh(h, out=h)
+
+
 def forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden values and log-probabilities of the classes."""
-    table, b1, w2, b2 = net
-    h = np.tanh(sum(table[k][around[k]] for k in range(len(CONTEXT))) + b1)
-    z = h @ w2 + b2
+    h = hidden(net, around)
+    z = h @ net[2] + net[3]
     z -= z.max(1, keepdims=True)
     return h, z - np.log(np.exp(z).sum(1, keepdims=True))
 
@@ -153,10 +160,13 @@ def member_shares(tokens: DataFrame) -> np.ndarray:
 def text_log_probability(net: list[np.ndarray], shares: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the words' conditional log-probabilities for each text."""
     each = np.zeros(len(ids) + 1)
-    for lo in range(0, len(ids), 4 * BATCH):
-        at = np.arange(lo, min(lo + 4 * BATCH, len(ids)))
-        _, logp = forward(net, contexts(ids, first, at))
-        each[at + 1] = logp[at - lo, ids[at] // MEMBERS] + shares[ids[at]]
+    for lo in range(0, len(ids), BATCH):  # a batch's values stay in the processor's cache
+        at = np.arange(lo, min(lo + BATCH, len(ids)))
+        z = hidden(net, contexts(ids, first, at)) @ net[2]
+        z += net[3]
+        top, own = z.max(1), z[at - lo, ids[at] // MEMBERS]
+        z -= top[:, None]
+        each[at + 1] = own - top - np.log(np.exp(z, out=z).sum(1)) + shares[ids[at]]
     total = np.cumsum(each)
     return total[first[1:]] - total[first[:-1]]
 
