@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import pickle
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import delete_path, path_exists, read_text, rename_path, ship_package, write_text
+from ..session import current_version, new_version, read_text, ship_package, write_text
 from .ensemble import Ensemble, arrow_features
 
 
@@ -36,38 +35,40 @@ class ModelBundle:
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, folder: str) -> None:
-    """Write the bundle to ``folder`` through a staging folder renamed into place."""
-    staging = f"{folder.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
+    """Write the bundle as the newest version in ``folder``; readers see it once it is whole."""
+    version = new_version(folder)
     rows = bundle.ensemble.to_rows()
     schema = T.StructType([T.StructField("tree", T.IntegerType()), T.StructField("cls", T.IntegerType()),
                            T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
                            T.StructField("threshold", T.DoubleType()), T.StructField("left", T.IntegerType()),
                            T.StructField("right", T.IntegerType()), T.StructField("cover", T.DoubleType()),
                            T.StructField("value", T.ArrayType(T.DoubleType()))])
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{staging}/nodes")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{version}/nodes")
     state = [(i + 1, f, float(bundle.medians[i]), float(bundle.means[i]), float(bundle.scales[i]))
              for i, f in enumerate(bundle.features)]
     spark.createDataFrame(state, "position int, feature string, median double, mean double, scale double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{staging}/feature_state")
-    spark.createDataFrame(list(enumerate(bundle.classes)), "label_id int, label string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{staging}/labels")
+        .coalesce(1).write.parquet(f"{version}/feature_state")
     meta = {"family": bundle.family, "ensemble": bundle.ensemble.meta()}
-    write_text(spark, f"{staging}/model.json", json.dumps(meta))
-    if path_exists(spark, folder):
-        delete_path(spark, folder)
-    if not rename_path(spark, staging, folder):
-        raise RuntimeError(f"could not move {staging} to {folder}")
+    write_text(spark, f"{version}/model.json", json.dumps(meta))
+    spark.createDataFrame(list(enumerate(bundle.classes)), "label_id int, label string").coalesce(1) \
+        .write.parquet(f"{version}/labels")
+
+
+def saved_bundle(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the newest whole bundle in ``folder``; None without one."""
+    return current_version(spark, folder, "labels/_SUCCESS")
 
 
 def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
     """Reload a bundle from its folder alone; a missing folder is an error."""
-    if not path_exists(spark, f"{folder}/model.json"):
+    version = saved_bundle(spark, folder)
+    if version is None:
         raise FileNotFoundError(f"no saved model in {folder}")
-    meta = json.loads(read_text(spark, f"{folder}/model.json"))
-    rows = spark.read.parquet(f"{folder}/nodes").toPandas()
+    meta = json.loads(read_text(spark, f"{version}/model.json"))
+    rows = spark.read.parquet(f"{version}/nodes").toPandas()
     ens = Ensemble.from_rows(meta["ensemble"], rows)
-    st = spark.read.parquet(f"{folder}/feature_state").orderBy("position").collect()
-    labels = [r["label"] for r in spark.read.parquet(f"{folder}/labels").orderBy("label_id").collect()]
+    st = spark.read.parquet(f"{version}/feature_state").orderBy("position").collect()
+    labels = [r["label"] for r in spark.read.parquet(f"{version}/labels").orderBy("label_id").collect()]
     return ModelBundle(meta["family"], ens, [r["feature"] for r in st], [r["median"] for r in st],
                        [r["mean"] for r in st], [r["scale"] for r in st], labels)
 

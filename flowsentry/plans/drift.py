@@ -92,7 +92,7 @@ def drift_by_feature(spark: SparkSession, tables_dir: str, report_path: str | No
     long, *_ = _long(spark, tables_dir)
     out = D.drift_by_feature(long).drop("fi")
     report_path = report_path or work_path(spark, "drift", "reports", unique=True)
-    out.write.mode("overwrite").parquet(report_path)
+    out.write.parquet(report_path)
     return spark.read.parquet(report_path)
 
 
@@ -109,7 +109,7 @@ def drift_check(spark: SparkSession, tables_dir: str, report_path: str | None =
     if nb > 0 and nc >= D.MIN_CURRENT:
         per = D.drift_by_feature(long)
         report_path = report_path or work_path(spark, "drift", "reports", unique=True)
-        per.write.mode("overwrite").parquet(report_path)
+        per.write.parquet(report_path)
         per = spark.read.parquet(report_path)
     summary = D.drift_summary(per, nb, nc, len(feats))
     checks_path = checks_path or work_path(spark, "drift", "checks")
@@ -184,5 +184,5 @@ def validate_flows(spark: SparkSession, tables_dir: str, rejects_path: str | Non
     """Per request: flow count, validity and the first reason; rejected requests go to a side table."""
     out = P.validate_requests(unique_requests(spark, tables_dir))
     rejects_path = rejects_path or work_path(spark, "validation", "rejected", unique=True)
-    out.where("NOT valid").write.mode("overwrite").parquet(rejects_path)
+    out.where("NOT valid").write.parquet(rejects_path)
     return out

@@ -7,14 +7,12 @@ scoring and reporting read it instead of re-running preparation.
 """
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as C
 from ..operators import sampling as S
-from ..session import delete_path, path_exists, rename_path, work_path
+from ..session import current_version, new_version, work_path
 from .common import SQL_KEPT_FEATURES, load_clean, sql_strip, tables_fingerprint
 
 TARGET = 100_000
@@ -107,11 +105,11 @@ def rebalance(spark: SparkSession, tables_dir: str, target: int = TARGET) -> Dat
 # --------------------------------------------------------------------------- persisted preparation
 
 def prepare(spark: SparkSession, tables_dir: str, out_dir: str, target: int = TARGET, seed: int = SEED,
-            test_size: float = TEST_SIZE) -> None:
-    """Clean, encode, split, rebalance the training side, scale, and write ``out_dir``.
+            test_size: float = TEST_SIZE) -> str:
+    """Clean, encode, split, rebalance the training side, scale, and write a new version in ``out_dir``.
 
-    Written to a sibling folder first and renamed into place, so a rerun replaces
-    the earlier output as a whole and a failed run leaves no partial folder.
+    Readers take the newest whole version, so a rerun replaces the earlier output at
+    once and a failed run changes nothing. Returns the version's folder.
     """
     rows, st = split_rows(spark, tables_dir, seed, test_size)
     classes = C.label_dictionary(rows)
@@ -124,18 +122,22 @@ def prepare(spark: SparkSession, tables_dir: str, out_dir: str, target: int = TA
     both = (balanced.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))))
     final = both.select("flow_id", "split", C.encode_column(F.col("label"), classes).alias("label_id"), "label",
                         C.scale_array(F.col("features"), scaler).alias("features"), "is_synthetic")
-    staging = f"{out_dir.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    final.write.mode("overwrite").partitionBy("split").parquet(f"{staging}/splits")
+    version = new_version(out_dir)
+    final.write.partitionBy("split").parquet(f"{version}/splits")
     state = [(i + 1, f, float(st.medians[f]), float(scaler.mean[f]), float(scaler.scale[f]), st.source_types[f])
              for i, f in enumerate(st.features)]
     spark.createDataFrame(state, "position int, feature string, median double, mean double, scale double, "
-                                 "source_type string").coalesce(1).write.mode("overwrite").parquet(f"{staging}/feature_state")
+                                 "source_type string").coalesce(1).write.parquet(f"{version}/feature_state")
     spark.createDataFrame(list(enumerate(classes)), "label_id int, label string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{staging}/labels")
-    if path_exists(spark, out_dir):
-        delete_path(spark, out_dir)
-    if not rename_path(spark, staging, out_dir):
-        raise RuntimeError(f"could not move {staging} to {out_dir}")
+        .write.parquet(f"{version}/labels")
+    return version
+
+
+def _whole(spark: SparkSession, folder: str) -> str:
+    version = current_version(spark, folder, "labels/_SUCCESS")
+    if version is None:
+        raise FileNotFoundError(f"no prepared data in {folder}")
+    return version
 
 
 def prepared_dir(spark: SparkSession, tables_dir: str, target: int = TARGET, seed: int = SEED,
@@ -143,25 +145,23 @@ def prepared_dir(spark: SparkSession, tables_dir: str, target: int = TARGET, see
     """The prepared folder for these tables and parameters, building it when absent."""
     key = tables_fingerprint(spark, tables_dir, target, seed, test_size)
     out = work_path(spark, "prepared", key)
-    if not path_exists(spark, f"{out}/labels/_SUCCESS"):
-        prepare(spark, tables_dir, out, target, seed, test_size)
-    return out
+    return current_version(spark, out, "labels/_SUCCESS") or prepare(spark, tables_dir, out, target, seed, test_size)
 
 
 def read_prepared_dir(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
     """Rows of the chosen split(s); a split filter prunes to that partition."""
-    df = spark.read.parquet(f"{folder}/splits")
+    df = spark.read.parquet(f"{_whole(spark, folder)}/splits")
     if split is not None:
         df = df.where(F.col("split") == split)
     return df.select("flow_id", "split", "label_id", "label", "features", "is_synthetic")
 
 
 def feature_state(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/feature_state").orderBy("position")
+    return spark.read.parquet(f"{_whole(spark, folder)}/feature_state").orderBy("position")
 
 
 def label_table(spark: SparkSession, folder: str) -> list[str]:
-    return [r["label"] for r in spark.read.parquet(f"{folder}/labels").orderBy("label_id").collect()]
+    return [r["label"] for r in spark.read.parquet(f"{_whole(spark, folder)}/labels").orderBy("label_id").collect()]
 
 
 _SQL_QUOTAS = f"""t AS (SELECT {sql_strip('label')} AS label FROM flow_records),
@@ -199,9 +199,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the prepared folder (replacing any earlier one) and returns its feature-state table."""
     key = tables_fingerprint(spark, tables_dir, TARGET, SEED, TEST_SIZE)
-    out = work_path(spark, "prepared", key)
-    prepare(spark, tables_dir, out)
-    return feature_state(spark, out).select("position", "feature", "median", "mean", "scale")
+    return feature_state(spark, prepare(spark, tables_dir, work_path(spark, "prepared", key))).select("position", "feature", "median", "mean", "scale")
 
 
 def read_prepared(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:

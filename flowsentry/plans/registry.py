@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import registry as R
-from ..session import work_path
+from ..session import current_version, new_version, work_path
 from ..sources.tables import read_table
 
 
@@ -33,18 +33,29 @@ SELECT m.model_version, coalesce(m.accuracy, 0.0) AS candidate_accuracy, ch.a AS
 FROM model_registry m LEFT JOIN ch ON true WHERE m.alias IS NULL OR m.alias <> 'production'"""
 
 
-def promotion_decision(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_registry(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """The newest registry that a job has written to ``registry_dir``, or else the table of ``tables_dir``."""
+    saved = registry_dir and current_version(spark, registry_dir, "model_registry/_SUCCESS")
+    return spark.read.parquet(f"{saved}/model_registry") if saved else read_table(spark, tables_dir, "model_registry")
+
+
+def registry_version(spark: SparkSession, registry_dir: str | None) -> str:
+    """Where a job writes its registry: the next version in ``registry_dir``, or a folder of its own."""
+    return new_version(registry_dir) if registry_dir else work_path(spark, "registry", unique=True)
+
+
+def promotion_decision(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Whether the challenger replaces production: accuracy floor, then the quality gate.
 
     Records the decision and writes the registry with the production alias moved
-    to the candidate when (and only when) it is promoted.
+    to the candidate when (and only when) it is promoted. Runs that share a
+    ``registry_dir`` go on from each other's registry.
     """
-    registry = read_table(spark, tables_dir, "model_registry")
+    registry = load_registry(spark, tables_dir, registry_dir)
     decision = R.promotion_decision(registry)
-    out = out_dir or work_path(spark, "registry", unique=True)
-    decision.withColumn("decided_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{out}/decision")
-    R.apply_decision(registry, spark.read.parquet(f"{out}/decision")).write.mode("overwrite") \
-        .parquet(f"{out}/model_registry")
+    out = registry_version(spark, registry_dir)
+    decision.withColumn("decided_at", F.current_timestamp()).write.parquet(f"{out}/decision")
+    R.apply_decision(registry, spark.read.parquet(f"{out}/decision")).write.parquet(f"{out}/model_registry")
     return spark.read.parquet(f"{out}/decision").drop("decided_at")
 
 

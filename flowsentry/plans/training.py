@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models.boosting import DEPTHWISE, LEAFWISE, BoostParams, fit_boosted
-from ..models.bundle import ModelBundle, load_bundle, save_bundle, score
+from ..models.bundle import ModelBundle, load_bundle, save_bundle, saved_bundle, score
 from ..models.forest import fit_forest
 from ..operators import evaluation as E
 from ..operators.registry import FAMILY_ORDER
-from ..session import path_exists, read_text, work_path, write_text
+from ..session import new_version, path_exists, read_text, work_path, write_text
 from .preparation import (TARGET, feature_state, label_table, prepared_dir, read_prepared_dir,
                           tables_fingerprint)
 
@@ -55,7 +55,7 @@ def trained(spark: SparkSession, tables_dir: str, family: str, refit: bool = Fal
     """The saved bundle of ``family`` for these tables, fitted and saved when absent or with ``refit``."""
     folder = prepared_dir(spark, tables_dir)
     target = f"{models_root(spark, tables_dir)}/{family}"
-    if refit or not path_exists(spark, f"{target}/model.json"):
+    if refit or saved_bundle(spark, target) is None:
         bundle = fit_family(spark, folder, family)
         save_bundle(spark, bundle, target)
     return load_bundle(spark, target), target
@@ -195,21 +195,24 @@ def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the holdout once with the saved best model; write confusion, ROC and report tables."""
+    """Score the holdout once with the saved best model; write confusion, ROC and report tables.
+
+    They go to ``out_dir``, which must not hold reports yet, or to a new version beside the model.
+    """
     bundle, folder = best_bundle(spark, tables_dir)
-    out = out_dir or f"{folder}-reports"
+    out = out_dir or new_version(f"{folder}-reports")
     scored_path = f"{out}/scored_holdout"
-    holdout_predictions(spark, tables_dir, bundle).write.mode("overwrite").parquet(scored_path)
+    holdout_predictions(spark, tables_dir, bundle).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path).withColumn("g", F.lit(bundle.family))
     pairs = scored.select("g", F.col("label").alias("truth"), "prediction")
     cells = E.confusion_cells(pairs, "g", "truth", "prediction")
-    cells.write.mode("overwrite").parquet(f"{out}/confusion_matrix")
-    E.normalize_rows(cells, "g").write.mode("overwrite").parquet(f"{out}/confusion_normalized")
+    cells.write.parquet(f"{out}/confusion_matrix")
+    E.normalize_rows(cells, "g").write.parquet(f"{out}/confusion_normalized")
     bins = E.binarize(scored.withColumn("row", F.monotonically_increasing_id()), "row", "g", "label",
                       "probabilities", bundle.classes)
-    E.roc_points(bins, ["g", "class_index"]).write.mode("overwrite").parquet(f"{out}/roc_curves")
-    E.auc(bins, ["g", "class_index"]).write.mode("overwrite").parquet(f"{out}/roc_auc")
+    E.roc_points(bins, ["g", "class_index"]).write.parquet(f"{out}/roc_curves")
+    E.auc(bins, ["g", "class_index"]).write.parquet(f"{out}/roc_auc")
     report = E.report_rows(E.per_class_stats(cells, "g"), "g")
-    report.write.mode("overwrite").parquet(f"{out}/classification_report")
+    report.write.parquet(f"{out}/classification_report")
     return spark.read.parquet(f"{out}/classification_report").select("row_name", "precision", "recall", "f1",
                                                                         "support")

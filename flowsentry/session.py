@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -87,12 +88,27 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, d))
+def new_version(folder: str) -> str:
+    """A fresh folder below ``folder`` for its next version; later versions sort last."""
+    return f"{folder.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, folder: str, marker: str) -> str | None:
+    """The newest version below ``folder`` that holds ``marker``, the file written last.
+
+    A version that is still being written, or whose writer died, is passed over, so
+    readers see the earlier one until the next is whole. Earlier versions stay for jobs
+    that still read them. ``folder`` may also be a version itself.
+    """
+    if path_exists(spark, f"{folder}/{marker}"):
+        return folder
+    if not path_exists(spark, folder):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path)), reverse=True)
+    versions = (f"{folder.rstrip('/')}/{n}" for n in names if n.startswith("version-"))
+    return next((v for v in versions if path_exists(spark, f"{v}/{marker}")), None)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

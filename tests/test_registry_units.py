@@ -2,6 +2,7 @@
 import datetime as dt
 
 from flowsentry.operators import registry as R
+from flowsentry.plans import registry as plans
 
 SCHEMA = ("model_version string, family string, trained_at timestamp, alias string, accuracy double, "
           "f1_macro double, f1_weighted double, precision_macro double, recall_macro double, params string")
@@ -42,3 +43,9 @@ def test_apply_decision_moves_alias_only_when_promoted(spark):
     reg2 = _reg(spark, [("p", "production", 0.999), ("c", "challenger", 0.997)])
     kept = {r["model_version"]: r["alias"] for r in R.apply_decision(reg2, R.promotion_decision(reg2)).collect()}
     assert kept == {"p": "production", "c": "challenger"}
+
+
+def test_next_decision_sees_the_moved_alias(spark, tmp_path):
+    _reg(spark, [("p", "production", 0.99), ("c", "challenger", 0.997)]).write.parquet(str(tmp_path / "tables/model_registry.parquet"))
+    run = [plans.promotion_decision(spark, str(tmp_path / "tables"), str(tmp_path / "registry")).first() for _ in range(2)]
+    assert [(r["reason"], r["champion_version"]) for r in run] == [("promoted", "p"), ("no_candidate", "c")]
