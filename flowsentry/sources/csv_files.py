@@ -62,8 +62,9 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Files sharing a header are read together with that header's names; the
     groups are unioned by name, a column absent from a file becoming null.
-    Columns whose every non-empty value parses as a number become double
-    (``Infinity`` and ``NaN`` included); the rest stay strings.
+    Columns whose every non-empty value is a whole number become bigint, those of
+    numbers double (``Infinity`` and ``NaN`` included, and columns without values); the
+    rest stay strings.
     """
     names = header_table(spark, folder).collect()
     by_file: dict[str, list[tuple[int, str]]] = {}
@@ -81,9 +82,13 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    checks = out.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & (F.trim(F.col(f"`{c}`")) != "") &
-                                  F.trim(F.col(f"`{c}`")).try_cast("double").isNull()).alias(f"b{i}")
-                       for i, c in enumerate(out.columns)]).first()
-    typed = [F.trim(F.col(f"`{c}`")).try_cast("double").alias(c) if checks[f"b{i}"] == 0 else F.col(f"`{c}`")
-             for i, c in enumerate(out.columns)]
+    values = {c: F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")) for c in out.columns}
+    kinds = {"bigint": lambda v: v.rlike("^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(), "double": lambda v: v.try_cast("double").isNotNull()}
+    # Per column and type: whether every value that is there has that type; null without values.
+    fits = out.agg(*[F.every(F.when(v.isNotNull(), test(v))).alias(f"{kind}{i}")
+                     for i, v in enumerate(values.values()) for kind, test in kinds.items()]).first()
+    typed = []
+    for i, (c, v) in enumerate(values.items()):
+        kind = next((k for k in kinds if fits[f"{k}{i}"]), "double" if fits[f"double{i}"] is None else None)
+        typed.append((v.try_cast(kind) if kind else F.col(f"`{c}`")).alias(c))
     return out.select(typed)
