@@ -7,12 +7,12 @@ that order share one (prefix filter), if the shared word leaves enough words beh
 bounds the overlap of the pairs that remain; the rest are checked on the full sets. A line
 is removed when an earlier one is similar.
 
-Only the first few words of each line are shuffled. Full sets are read from the texts
-again, for the lines that are left to check.
+Each distinct set is stored once, with its first place. Only its first few words are
+dealt to the tasks that compare; full sets are joined to the pairs that are left to check.
 """
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +82,15 @@ def unpack_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view("<u8").ravel(), (at - at[0]) // 5
 
 
-def place_classes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Class of each hash place by its number of uses: 0 for none, 1 for one, and three for each doubling.
+def word_frequency(texts: DataFrame) -> np.ndarray:
+    """Frequency class of each hash place: 0 for no use, 1 for one, and three for each doubling.
 
-    The table's size doesn't depend on the rows.
+    The table's size doesn't depend on the texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTS, np.uint8)
         for batch in batches:
-            place, n = np.unique(hashes(batch) >> np.uint64(40), return_counts=True)
+            place, n = np.unique(hash_words(*buffers(batch.column("text"))).hashes >> np.uint64(40), return_counts=True)
             place = place.astype(np.int64)
             total[place] = np.minimum(total[place] + n, 255)
         for k in range(0, COUNTS, CHUNK):
@@ -106,25 +106,11 @@ def place_classes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray
 
     kind = "chunk int, n binary"
     total = np.zeros(COUNTS, np.uint8)
-    for row in rows.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
+    for row in texts.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
         total[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["n"], np.uint8)
     return total
 
 
-def word_frequency(texts: DataFrame) -> np.ndarray:
-    """Frequency class of each hash place, from the words of all texts."""
-    return place_classes(texts, lambda batch: hash_words(*buffers(batch.column("text"))).hashes)
-
-
-def members(rows: DataFrame, column: str) -> np.ndarray:
-    """Hash places of a long column's values: a filter that lets all of them pass, and few others."""
-    return place_classes(rows.select(column), lambda batch: mix(batch.column(column).to_numpy().view(np.uint64))) > 0
-
-
-def _among(values: np.ndarray, places: np.ndarray | None) -> np.ndarray:
-    return np.ones(len(values), bool) if places is None else places[(mix(values.view(np.uint64)) >> np.uint64(40)).astype(np.int64)]
-
-
 class Seen:
     """Tells keys that a task meets for the first time; now and then one is forgotten and told again."""
 
@@ -139,86 +125,94 @@ class Seen:
         return np.sort(first[fresh])
 
 
-POSTING = "token long, band int, id {}, key long, size int, at int, flags int, low long, high long"
-
-
-def _postings(frequency, min_words: int, similarity: float, words: np.ndarray | None, marked: np.ndarray | None):
-    """The prefix words of each set that occur elsewhere, with what the filters need.
-
-    ``words`` limits them to some hash places. Frequent words are dealt by the size of
-    the set too: a set also visits the band above its own, where sets of similar size
-    may lie. Flag 1 marks such a visit, flag 2 a key among ``marked``.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def distinct_sets(texts: DataFrame, frequency, min_words: int) -> DataFrame:
+    """Each distinct word set once: ``key``, ``tokens``, its first ``place`` (id, line) and its number of ``uses``."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Seen()
         for whole in batches:
             for batch in slices(whole, "text"):
                 found = Lines(batch.column("text"), frequency.value, min_words)
+                # Only the first use in a task carries the words.
+                size = np.zeros(len(found.key), np.int64)
                 new = seen.new(found.key)
-                token, first = found.token, found.first
-                size = np.diff(first)[new]
-                prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-                item, at = np.repeat(np.arange(len(new)), prefix), ranges(first[:-1][new], prefix)
-                use = (token[at] >> np.uint64(_HASH) > 1) & _among(token[at], words)
-                item, at = item[use], at[use]
-                bits = np.zeros((len(new), 128), np.uint8)
-                bits[np.repeat(np.arange(len(new)), size), (mix(token[ranges(first[:-1][new], size)]) >> np.uint64(57)).astype(np.int64)] = 1
-                bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
-                flags = np.where(_among(found.key[new], marked), 2, 0)[item] if marked is not None else np.zeros(len(item), np.int64)
-                frequent = token[at] >> np.uint64(_HASH) >= FREQUENT
-                band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
-                n = len(item)
-                again = np.concatenate([np.arange(n), np.flatnonzero(frequent)])
-                item, at, flags, band = item[again], at[again], flags[again], band[again]
-                flags[n:] += 1
-                band[n:] += 1
+                size[new] = np.diff(found.first)[new]
+                tokens = pack_tokens(found.token[ranges(found.first[:-1], size)], np.concatenate([[0], np.cumsum(size)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(token[at].view(np.int64)), pa.array(band, pa.int32()), batch.column("id").take(pa.array(found.text[new][item])),
-                     pa.array(found.key[new][item]), pa.array(size[item], pa.int32()), pa.array(at - first[:-1][new][item], pa.int32()),
-                     pa.array(flags, pa.int32()), pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
-                    names=["token", "band", "id", "key", "size", "at", "flags", "low", "high"])
+                    [batch.column("id").take(pa.array(found.text)), pa.array(found.line, pa.int32()), pa.array(found.key), tokens],
+                    names=["id", "line", "key", "tokens"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return (texts.mapInArrow(sets, f"id {kind}, line int, key long, tokens binary")
+            .groupBy("key").agg(F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("uses"), F.max("tokens").alias("tokens")))
+
+
+def _postings(similarity: float):
+    """The prefix words of each set that occur elsewhere, with what the filters need.
+
+    Frequent words are dealt by the size of the set too: a set also visits the band above
+    its own, where sets of similar size may lie.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, first = unpack_tokens(batch.column("tokens"))
+            size = np.diff(first)
+            bits = np.zeros((len(size), 128), np.uint8)
+            bits[np.repeat(np.arange(len(size)), size), (mix(token) >> np.uint64(57)).astype(np.int64)] = 1
+            bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
+            prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            item, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
+            use = token[at] >> np.uint64(_HASH) > 1
+            item, at = item[use], at[use]
+            frequent = token[at] >> np.uint64(_HASH) >= FREQUENT
+            band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
+            visit = np.repeat([False, True], [len(item), frequent.sum()])
+            item, at, band = (np.concatenate([v, v[frequent]]) for v in (item, at, band))
+            task = mix(token[at] + ((band + visit).astype(np.uint64) << np.uint64(40)))
+            place = batch.column("place").take(pa.array(item))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(task.view(np.int64)), place, batch.column("key").take(pa.array(item)), pa.array(size[item], pa.int32()),
+                 pa.array(at - first[item], pa.int32()), pa.array(visit), pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
+                names=["task", "place", "key", "size", "at", "visit", "low", "high"])
     return run
 
 
 def _pairs(similarity: float, every: bool):
-    """Pairs of a word's sets that pass the filters; the sets come by the id of their document.
+    """Pairs of a later and an earlier set of a task that pass the filters; the sets come in order.
 
-    Each set is paired with the first one before it. A set with further partners is also
-    reported with itself, as ``more``. With ``every``, marked sets are paired with all
-    others instead.
+    Each set is paired with the first such one; ``more`` tells that there are others. With
+    ``every``, the sets marked ``open`` are paired with all of them.
     """
     def compare(groups: pa.Table) -> pa.RecordBatch:
-        task, key, token = (groups[c].to_numpy() for c in ("task", "key", "token"))
-        _, one = np.unique(mix(key.view(np.uint64)) + task.view(np.uint64), return_index=True)  # copies of a set in a group
-        one.sort()
-        task, key, token = task[one], key[one], token[one]
-        size, at, flags = (groups[c].to_numpy()[one].astype(np.int64) for c in ("size", "at", "flags"))
-        low, high = (groups[c].to_numpy()[one].view(np.uint64) for c in ("low", "high"))  # bits are counted without a sign
-        end = np.searchsorted(np.flatnonzero(task[1:] != task[:-1]) + 1, np.arange(len(task)), "right")
-        end = np.concatenate([np.flatnonzero(task[1:] != task[:-1]) + 1, [len(task)]])[end]
-        x, step, left, right = np.arange(len(task)), 1, [], []
-        while len(x := x[x + step < end[x]]):
-            y = x + step
+        task, key = groups["task"].to_numpy(), groups["key"].to_numpy()
+        size, at = (groups[c].to_numpy().astype(np.int64) for c in ("size", "at"))
+        visit = groups["visit"].to_numpy()
+        low, high = (groups[c].to_numpy().view(np.uint64) for c in ("low", "high"))  # bits are counted without a sign
+        starts = np.concatenate([[0], np.flatnonzero(task[1:] != task[:-1]) + 1])
+        start = np.repeat(starts, np.diff(np.concatenate([starts, [len(task)]])))
+        partner, partners = np.zeros(len(task), np.int64), np.zeros(len(task), np.int64)
+        y = np.flatnonzero(groups["open"].to_numpy()) if every else np.arange(len(task))
+        step, left, right = 1, [], []
+        while len(y := y[y - step >= start[y]]):
+            x = y - step
             total = size[y] + size[x]
             needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-            good = (np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed) & ((flags[y] & flags[x] & 1) == 0)
+            good = (np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed) & ~(visit[y] & visit[x])
             good &= np.minimum(size[y], size[x]) >= similarity * np.maximum(size[y], size[x]) - 1e-9
             good &= (total - np.bitwise_count(low[y] ^ low[x]) - np.bitwise_count(high[y] ^ high[x]).astype(np.int64)) / 2 >= needed
             if every:
-                good &= (flags[y] | flags[x]) & 2 > 0
-            left.append(y[good])
-            right.append(x[good])
+                left.append(y[good])
+                right.append(x[good])
+            else:
+                partner[y[good]] = x[good]
+                partners[y[good]] += 1
             step += 1
-        left, right = (np.concatenate(r) if r else np.zeros(0, np.int64) for r in (left, right))
-        if not every:
-            order = np.lexsort((right, left))
-            left, right = left[order], right[order]
-            first = np.ones(len(left), bool)
-            first[1:] = left[1:] != left[:-1]
-            more = np.unique(np.concatenate([left[~first], right[~first]]))
-            left, right = np.concatenate([left[first], more]), np.concatenate([right[first], more])
-        return pa.RecordBatch.from_arrays([pa.array(v) for v in (key[left], key[right], left == right, token[left])],
-                                          names=["key", "other", "more", "token"])
+        if every:
+            later, earlier = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (left, right))
+        else:
+            later = np.flatnonzero(partners)
+            earlier = partner[later]
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in (task[later], key[later], key[earlier], partners[later] > 1)],
+                                          names=["task", "key", "other", "more"])
     return compare
 
 
@@ -233,54 +227,38 @@ def _similar(similarity: float):
             token, pair = np.concatenate([a, b])[order], pair[order]
             both = np.bincount(pair[1:][(token[1:] == token[:-1]) & (pair[1:] == pair[:-1])], minlength=len(size_a))
             good = pa.array(both >= similarity * (size_a + size_b - both) - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(good) for c in ("key", "other")], names=["key", "other"])
+            yield pa.RecordBatch.from_arrays([batch.column("key").filter(good)], names=["key"])
     return run
 
 
-def similar_to_earlier(texts: DataFrame, places: DataFrame, frequency, scratch: tables.Scratch, similarity: float, min_words: int) -> DataFrame:
-    """Keys of the items that are similar to one with an earlier place.
+def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: float) -> DataFrame:
+    """Keys of the sets that are similar to one with an earlier place.
 
-    Each item is first held against one other item for each of its prefix words, which
+    Each set is first held against one earlier set for each of its prefix words, which
     settles most members of a large group of variants with few pairs. Only what no such
-    pair settles meets all others.
+    pair settles meets all earlier ones.
     """
-    spark = texts.sparkSession
-    kind = texts.schema["id"].dataType.simpleString()
+    place = sets.schema["place"].dataType.simpleString()
+    postings = sets.select("key", "place", "tokens").mapInArrow(
+        _postings(similarity), f"task long, place {place}, key long, size int, at int, visit boolean, low long, high long")
 
-    def candidates(words: np.ndarray | None, marked: np.ndarray | None) -> DataFrame:
-        postings = texts.mapInArrow(_postings(frequency, min_words, similarity, words, marked), POSTING.format(kind))
-        dealt = postings.withColumn("task", F.xxhash64("token", "band")).repartition("task").sortWithinPartitions("task", "id")
-        return scratch.keep(dealt.mapInArrow(by_chunk(_pairs(similarity, marked is not None), "task"), "key long, other long, more boolean, token long"))
+    def candidates(dealt: DataFrame, every: bool) -> DataFrame:
+        ordered = dealt.repartition("task").sortWithinPartitions("task", "place.id", "place.line", "key").drop("place")
+        return scratch.keep(ordered.mapInArrow(by_chunk(_pairs(similarity, every), "task"), "task long, key long, other long, more boolean"))
 
     def later_of(found: DataFrame) -> DataFrame:
-        pairs = found.where("NOT more").select("key", "other").distinct()
-        wanted = spark.sparkContext.broadcast(members(pairs.select("key").union(pairs.select("other")), "key"))
-
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = Seen()
-            for whole in batches:
-                for batch in slices(whole, "text"):
-                    lines = Lines(batch.column("text"), frequency.value, min_words)
-                    new = seen.new(lines.key)
-                    new = new[_among(lines.key[new], wanted.value)]
-                    size = np.diff(lines.first)[new]
-                    yield pa.RecordBatch.from_arrays([pa.array(lines.key[new]), pack_tokens(
-                        lines.token[ranges(lines.first[:-1][new], size)], np.concatenate([[0], np.cumsum(size)]))], names=["key", "tokens"])
-
-        full = texts.mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"]).join(places, "key")
-        other = full.select(F.col("key").alias("other"), F.col("tokens").alias("others"), F.col("place").alias("other_place"))
-        # The later item of each pair comes first.
-        both = pairs.join(full, "key").join(other, "other")
-        late = F.col("place") > F.col("other_place")
-        ordered = both.select(F.when(late, F.col("key")).otherwise(F.col("other")).alias("key"), F.lit(0).cast("long").alias("other"), "tokens", "others")
-        return scratch.keep(ordered.mapInArrow(_similar(similarity), "key long, other long").select("key").distinct())
-
-    first = candidates(None, None)
+        pairs = scratch.keep(found.select("key", "other").distinct())
+        other = sets.select(F.col("key").alias("other"), F.col("tokens").alias("others"))
+        both = pairs.join(sets.select("key", "tokens"), "key").join(other, "other").select("key", "tokens", "others")
+        return scratch.keep(both.mapInArrow(_similar(similarity), "key long").distinct())
+
+    first = candidates(postings, False)
     settled = later_of(first)
-    open_items = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("key", "token").distinct())
-    if open_items.isEmpty():
+    left = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("task", "key", F.lit(True).alias("open")))
+    if left.isEmpty():
         return settled
-    return settled.union(later_of(candidates(members(open_items, "token"), members(open_items, "key")))).distinct()
+    again = postings.join(left.select("task").distinct(), "task", "left_semi").join(left, ["task", "key"], "left")
+    return settled.union(later_of(candidates(again.withColumn("open", F.coalesce("open", F.lit(False))), True)))
 
 
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -304,22 +282,22 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         for whole in batches:
             for batch in slices(whole, "text"):
                 found = Lines(batch.column("text"), frequency.value, min_words)
-                # Line 0 stands for the document itself.
-                row = np.concatenate([np.arange(batch.num_rows), found.text])
-                none = pa.nulls(batch.num_rows, pa.int64())
+                # Line 0 stands for the document itself and holds its number of lines.
+                row = pa.array(np.concatenate([np.arange(batch.num_rows), found.text]))
+                n_lines = pa.array(np.bincount(found.text, minlength=batch.num_rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row)), batch.column("text_hash").take(pa.array(row)),
+                    [batch.column("id").take(row), batch.column("text_hash").take(row),
                      pa.array(np.concatenate([np.zeros(batch.num_rows, np.int64), found.line]), pa.int32()),
-                     pa.concat_arrays([none, pa.array(found.key)])], names=["id", "text_hash", "line", "key"])
+                     pa.concat_arrays([n_lines, pa.array(found.key)])], names=["id", "text_hash", "line", "key"])
 
     lines = scratch.keep(chosen.mapInArrow(keys, f"id {kind}, text_hash long, line int, key long"))
-    places = lines.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "line")).alias("place"))
-    later = similar_to_earlier(chosen.select("id", "text"), places, frequency, scratch, similarity, min_words).withColumn("later", F.lit(True))
-    lines = lines.join(places.join(later, "key", "left"), "key", "left")
-    again = F.coalesce("later", F.lit(False)) | (F.col("place") < F.struct("id", "line"))
-    return (lines.withColumn("again", F.col("key").isNotNull() & again)
-            .groupBy("id", "text_hash").agg(F.count_distinct(F.when(F.col("line") > 0, F.col("line"))).alias("n_lines"),
-                                            F.sort_array(F.collect_set(F.when(F.col("again"), F.col("line")))).alias("repeated"))
+    sets = scratch.keep(distinct_sets(chosen.select("id", "text"), frequency, min_words))
+    later = similar_to_earlier(sets, scratch, similarity).withColumn("later", F.lit(True))
+    marks = sets.select("key", "place", "uses").join(later, "key", "left").where("later OR uses > 1")
+    again = lines.where("line > 0").join(marks, "key").where(F.coalesce("later", F.lit(False)) | (F.col("place") < F.struct("id", "line")))
+    documents = lines.where("line = 0").select("id", "text_hash", F.col("key").alias("n_lines"), F.lit(None).cast("int").alias("line"))
+    return (documents.union(again.select("id", "text_hash", F.lit(None).cast("long"), "line"))
+            .groupBy("id", "text_hash").agg(F.max("n_lines").alias("n_lines"), F.sort_array(F.collect_set("line")).alias("repeated"))
             .withColumnRenamed("id", doc_id))
 
 
