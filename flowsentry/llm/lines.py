@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +147,28 @@ def distinct_sets(texts: DataFrame, frequency, min_words: int) -> DataFrame:
             .groupBy("key").agg(F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("uses"), F.max("tokens").alias("tokens")))
 
 
-def _postings(similarity: float):
+def members(rows: DataFrame, *columns: str) -> np.ndarray:
+    """Which places the hashes in some columns take: a filter of fixed size that lets all of them pass, and few others."""
+    places = rows.select(F.explode(F.array(*columns)).alias("hash")).select((F.shiftrightunsigned("hash", 40) + 1).alias("place"))
+    bits = np.zeros(COUNTS // 8, np.uint8)
+    chunks = places.groupBy(F.bitmap_bucket_number("place").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    for row in chunks.collect():
+        bits[(row["chunk"] - 1) * 4096:row["chunk"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = (hashes.view(np.uint64) >> np.uint64(40)).astype(np.int64)
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+
+def _postings(similarity: float, tasks=None, keys=None):
     """The prefix words of each set that occur elsewhere, with what the filters need.
 
     Frequent words are dealt by the size of the set too: a set also visits the band above
-    its own, where sets of similar size may lie.
+    its own, where sets of similar size may lie. A visit has the complement of ``at``.
+    With ``tasks`` and ``keys``, only some tasks are dealt, and some sets marked ``open``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,11 +186,17 @@ def _postings(similarity: float):
             visit = np.repeat([False, True], [len(item), frequent.sum()])
             item, at, band = (np.concatenate([v, v[frequent]]) for v in (item, at, band))
             task = mix(token[at] + ((band + visit).astype(np.uint64) << np.uint64(40)))
-            place = batch.column("place").take(pa.array(item))
+            at = np.where(visit, ~(at - first[item]), at - first[item])
+            key = batch.column("key").to_numpy()
+            if tasks is not None:
+                use = among(task, tasks.value)
+                item, at, task = item[use], at[use], task[use]
+            marked = among(key, keys.value) if keys is not None else np.ones(len(key), bool)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(task.view(np.int64)), place, batch.column("key").take(pa.array(item)), pa.array(size[item], pa.int32()),
-                 pa.array(at - first[item], pa.int32()), pa.array(visit), pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
-                names=["task", "place", "key", "size", "at", "visit", "low", "high"])
+                [pa.array(task.view(np.int64)), batch.column("id").take(pa.array(item)), batch.column("line").take(pa.array(item)),
+                 pa.array(key[item]), pa.array(size[item], pa.int32()), pa.array(at, pa.int32()), pa.array(marked[item]),
+                 pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
+                names=["task", "id", "line", "key", "size", "at", "open", "low", "high"])
     return run
 
 
@@ -185,12 +209,13 @@ def _pairs(similarity: float, every: bool):
     def compare(groups: pa.Table) -> pa.RecordBatch:
         task, key = groups["task"].to_numpy(), groups["key"].to_numpy()
         size, at = (groups[c].to_numpy().astype(np.int64) for c in ("size", "at"))
-        visit = groups["visit"].to_numpy()
+        visit = at < 0
+        at = np.where(visit, ~at, at)
         low, high = (groups[c].to_numpy().view(np.uint64) for c in ("low", "high"))  # bits are counted without a sign
         starts = np.concatenate([[0], np.flatnonzero(task[1:] != task[:-1]) + 1])
         start = np.repeat(starts, np.diff(np.concatenate([starts, [len(task)]])))
         partner, partners = np.zeros(len(task), np.int64), np.zeros(len(task), np.int64)
-        y = np.flatnonzero(groups["open"].to_numpy()) if every else np.arange(len(task))
+        y = np.flatnonzero(groups["open"].to_numpy())
         step, left, right = 1, [], []
         while len(y := y[y - step >= start[y]]):
             x = y - step
@@ -238,27 +263,34 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
     settles most members of a large group of variants with few pairs. Only what no such
     pair settles meets all earlier ones.
     """
-    place = sets.schema["place"].dataType.simpleString()
-    postings = sets.select("key", "place", "tokens").mapInArrow(
-        _postings(similarity), f"task long, place {place}, key long, size int, at int, visit boolean, low long, high long")
+    context = sets.sparkSession.sparkContext
+    kind = sets.schema["place"].dataType["id"].dataType.simpleString()
+    placed = sets.select("key", "place.id", "place.line", "tokens")
 
-    def candidates(dealt: DataFrame, every: bool) -> DataFrame:
-        ordered = dealt.repartition("task").sortWithinPartitions("task", "place.id", "place.line", "key").drop("place")
-        return scratch.keep(ordered.mapInArrow(by_chunk(_pairs(similarity, every), "task"), "task long, key long, other long, more boolean"))
+    def candidates(tasks=None, keys=None) -> DataFrame:
+        dealt = placed.mapInArrow(_postings(similarity, tasks, keys),
+                                  f"task long, id {kind}, line int, key long, size int, at int, open boolean, low long, high long")
+        ordered = dealt.repartition("task").sortWithinPartitions("task", "id", "line", "key").drop("id", "line")
+        return scratch.keep(ordered.mapInArrow(by_chunk(_pairs(similarity, keys is not None), "task"), "task long, key long, other long, more boolean"))
 
     def later_of(found: DataFrame) -> DataFrame:
         pairs = scratch.keep(found.select("key", "other").distinct())
-        other = sets.select(F.col("key").alias("other"), F.col("tokens").alias("others"))
-        both = pairs.join(sets.select("key", "tokens"), "key").join(other, "other").select("key", "tokens", "others")
-        return scratch.keep(both.mapInArrow(_similar(similarity), "key long").distinct())
+        bits = context.broadcast(members(pairs, "key", "other"))
+
+        @F.pandas_udf("boolean")
+        def wanted(key: pd.Series) -> pd.Series:
+            return pd.Series(among(key.to_numpy(), bits.value))
+
+        full = scratch.keep(sets.select("key", "tokens").where(wanted("key")))
+        both = pairs.join(full, "key").join(full.select(F.col("key").alias("other"), F.col("tokens").alias("others")), "other")
+        return scratch.keep(both.select("key", "tokens", "others").mapInArrow(_similar(similarity), "key long").distinct())
 
-    first = candidates(postings, False)
+    first = candidates()
     settled = later_of(first)
-    left = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("task", "key", F.lit(True).alias("open")))
+    left = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("task", "key"))
     if left.isEmpty():
         return settled
-    again = postings.join(left.select("task").distinct(), "task", "left_semi").join(left, ["task", "key"], "left")
-    return settled.union(later_of(candidates(again.withColumn("open", F.coalesce("open", F.lit(False))), True)))
+    return settled.union(later_of(candidates(context.broadcast(members(left, "task")), context.broadcast(members(left, "key"))))).distinct()
 
 
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,

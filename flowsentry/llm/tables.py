@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ..session import delete_path, work_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -14,8 +16,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Scratch:
     """Intermediate tables of one run, written below ``spark.checkpoint.dir``.
 
-    A written table cuts lineage and survives lost executors. ``drop`` removes a
-    table of this run once a later one holds all that is still needed.
+    A written table cuts lineage and survives lost executors. The shuffle files it was
+    made from are deleted at once. ``drop`` removes a table of this run once a later one
+    holds all that is still needed.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -24,7 +27,12 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.root}/{self.count}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         kept = self.spark.read.schema(df.schema).parquet(path)
         kept.scratch_path = path
         return kept
