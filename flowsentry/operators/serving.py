@@ -3,7 +3,7 @@ confidence histogram, per-role counts, top-probability confidence, index
 decoding and champion/challenger agreement."""
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONFIDENCE_BOUNDS = (0.5, 0.7, 0.8, 0.9, 0.95, 0.99, 1.0)
@@ -55,3 +55,35 @@ def agreement(log: DataFrame) -> DataFrame:
                                       F.sum(F.col("nc") * F.coalesce(F.col("mc"), F.lit(0))).alias("agreements"))
     return out.select("prediction", F.col("pairs").cast("long"), F.col("agreements").cast("long"),
                       (F.col("agreements") / F.col("pairs")).alias("agreement_rate"))
+
+
+LEVELS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+
+
+def incidents(attacks: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Incidents per ``src_addr``: a flow more than the gap after the one before begins a new one.
+
+    ``attacks`` has a row for each flow and prediction. Flows in one slot as long as the
+    gap always belong together, so they are joined first: a host's window then grows with
+    its active time, not with its flows.
+    """
+    levels = F.array(*[F.lit(level) for level in LEVELS])
+    slot = F.floor(F.unix_micros("captured_at") / (gap_seconds * 1_000_000))
+    slots = (attacks.groupBy("src_addr", "flow_id", "captured_at", "dst_port")
+             .agg(F.collect_set("prediction").alias("predictions"), F.max(F.array_position(levels, F.col("threat_level"))).alias("rank"))
+             .groupBy("src_addr", slot.alias("slot"))
+             .agg(F.min("captured_at").alias("first"), F.max("captured_at").alias("last"), F.count("*").alias("flows"),
+                  F.collect_set("dst_port").alias("ports"), F.array_distinct(F.flatten(F.collect_set("predictions"))).alias("predictions"),
+                  F.max("rank").alias("rank")))
+    in_order = Window.partitionBy("src_addr").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    numbered = (slots.withColumn("opens", F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1))
+                .withColumn("incident", F.sum("opens").over(in_order)))
+    # Each slot is repeated for its ports; its flows count on the first of them.
+    by_port = numbered.select("*", F.posexplode_outer("ports").alias("at", "port"))
+    return (by_port.groupBy("src_addr", "incident")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+                 F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("flows"))).alias("flows"), F.count_distinct("port").alias("ports"),
+                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("predictions")))).alias("predictions"),
+                 F.element_at(levels, F.max("rank").cast("int")).alias("threat_level"))
+            .drop("incident"))

@@ -181,3 +181,30 @@ u AS (SELECT p.model_version, p.class_index,
 SELECT cnt.model_version, cnt.class_index, P::BIGINT AS positives, N::BIGINT AS negatives,
   CASE WHEN P > 0 AND N > 0 THEN (u.u / (P * N))::DOUBLE END AS auc
 FROM cnt LEFT JOIN u USING (model_version, class_index)"""
+
+
+def ab_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a challenger is really better than the champion on the labelled flows that both judged."""
+    log = unique_log(spark, tables_dir, F.col("flow_id").isNotNull() & F.col("prediction").isNotNull(),
+                     ["log_id", "flow_id", "role", GROUP, "prediction"])
+    truth = (read_table(spark, tables_dir, "flow_records").select("flow_id", ustrip("label").alias("truth"))
+             .dropDuplicates(["flow_id"]))
+    return E.compare_versions(log.join(truth, "flow_id"))
+
+
+AB_EVALUATION_SQL = f"""WITH judged AS (
+  SELECT p.flow_id, p.role, p.model_version, p.prediction = f.truth AS good
+  FROM (SELECT DISTINCT ON (log_id) * FROM prediction_log) p
+  JOIN (SELECT DISTINCT ON (flow_id) flow_id, {sql_strip('label')} AS truth FROM flow_records) f USING (flow_id)
+  WHERE p.prediction IS NOT NULL),
+counts AS (
+  SELECT a.model_version AS champion_version, b.model_version AS challenger_version, count(*)::BIGINT AS pairs,
+    avg(a.good::INT) AS champion_accuracy, avg(b.good::INT) AS challenger_accuracy,
+    count(*) FILTER (WHERE a.good AND NOT b.good)::BIGINT AS champion_only,
+    count(*) FILTER (WHERE b.good AND NOT a.good)::BIGINT AS challenger_only
+  FROM judged a JOIN judged b ON a.flow_id = b.flow_id AND a.role = 'champion' AND b.role = 'challenger' GROUP BY ALL),
+tested AS (
+  SELECT *, CASE WHEN champion_only + challenger_only = 0 THEN 0.0::DOUBLE
+    ELSE (champion_only - challenger_only)::DOUBLE ** 2 / (champion_only + challenger_only) END AS statistic FROM counts)
+SELECT *, CASE WHEN statistic < 3.841459 THEN 'neither' WHEN champion_only > challenger_only THEN 'champion' ELSE 'challenger' END AS better
+FROM tested"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import window_start
 from ..operators import cleaning as C
 from ..operators import serving as S
-from .common import class_order, load_class_levels, with_threat_level
+from ..sources.tables import read_table
+from .common import class_order, distinct_flows, load_class_levels, with_threat_level
 from .evaluation import unique_log
 
 UNIQUE_LOG_SQL = "(SELECT DISTINCT ON (log_id) * FROM prediction_log)"
@@ -113,3 +114,28 @@ PREDICTION_RATE_SQL = f"""SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_micr
   coalesce(c.threat_level, 'HIGH') AS threat_level, count(*)::BIGINT AS predictions, count(*) / 300.0 AS rate
 FROM {UNIQUE_LOG_SQL} p LEFT JOIN class_levels c ON c.class_name = p.prediction
 WHERE p.served AND p.prediction IS NOT NULL GROUP BY ALL"""
+
+
+def attack_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack flows of each source host, gathered into incidents by the time between them.
+
+    An attack flow is a captured flow with a served prediction whose level isn't LOW.
+    """
+    served = _served(spark, tables_dir).where("flow_id IS NOT NULL").select("flow_id", "prediction").distinct()
+    graded = with_threat_level(served, load_class_levels(spark, tables_dir), "prediction").where("threat_level != 'LOW'")
+    flows = distinct_flows(read_table(spark, tables_dir, "flow_records").select("flow_id", "captured_at", "src_addr", "dst_port"))
+    return S.incidents(graded.join(flows, "flow_id"))
+
+
+ATTACK_INCIDENTS_SQL = """WITH attacks AS (
+  SELECT DISTINCT p.flow_id, p.prediction, list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], coalesce(c.threat_level, 'HIGH')) AS rank
+  FROM prediction_log p LEFT JOIN class_levels c ON c.class_name = p.prediction
+  WHERE p.served AND p.prediction IS NOT NULL AND coalesce(c.threat_level, 'HIGH') <> 'LOW'),
+flows AS (SELECT DISTINCT ON (flow_id) flow_id, src_addr, captured_at, dst_port FROM flow_records WHERE flow_id IN (SELECT flow_id FROM attacks)),
+gaps AS (SELECT *, CASE WHEN captured_at - lag(captured_at) OVER (PARTITION BY src_addr ORDER BY captured_at, flow_id) <= INTERVAL 5 MINUTE
+                        THEN 0 ELSE 1 END AS opens FROM flows),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY src_addr ORDER BY captured_at, flow_id) AS incident FROM gaps)
+SELECT src_addr, min(captured_at) AS started_at, max(captured_at) AS ended_at, count(DISTINCT flow_id)::BIGINT AS flows,
+  count(DISTINCT dst_port)::BIGINT AS ports, list_sort(list(DISTINCT prediction)) AS predictions,
+  ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(rank)] AS threat_level
+FROM numbered JOIN attacks USING (flow_id) GROUP BY src_addr, incident"""
