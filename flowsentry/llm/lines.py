@@ -218,18 +218,21 @@ def _pairs(similarity: float, every: bool):
         y = np.flatnonzero(groups["open"].to_numpy())
         step, left, right = 1, [], []
         while len(y := y[y - step >= start[y]]):
-            x = y - step
-            total = size[y] + size[x]
+            # The cheap filters come first, so that few pairs reach the bitmaps.
+            near = np.minimum(size[y], size[y - step]) >= similarity * np.maximum(size[y], size[y - step]) - 1e-9
+            b = y[near]
+            a = b - step
+            total = size[b] + size[a]
             needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-            good = (np.minimum(size[y] - at[y], size[x] - at[x]) + np.minimum(at[y], at[x]) >= needed) & ~(visit[y] & visit[x])
-            good &= np.minimum(size[y], size[x]) >= similarity * np.maximum(size[y], size[x]) - 1e-9
-            good &= (total - np.bitwise_count(low[y] ^ low[x]) - np.bitwise_count(high[y] ^ high[x]).astype(np.int64)) / 2 >= needed
+            good = (np.minimum(size[b] - at[b], size[a] - at[a]) + np.minimum(at[b], at[a]) >= needed) & ~(visit[b] & visit[a])
+            b, a, total, needed = b[good], a[good], total[good], needed[good]
+            good = (total - np.bitwise_count(low[b] ^ low[a]) - np.bitwise_count(high[b] ^ high[a]).astype(np.int64)) / 2 >= needed
             if every:
-                left.append(y[good])
-                right.append(x[good])
+                left.append(b[good])
+                right.append(a[good])
             else:
-                partner[y[good]] = x[good]
-                partners[y[good]] += 1
+                partner[b[good]] = a[good]
+                partners[b[good]] += 1
             step += 1
         if every:
             later, earlier = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (left, right))
