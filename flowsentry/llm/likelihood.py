@@ -1,18 +1,23 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
 The network sees the two words before and the two after a place and predicts the word
-there, which it never sees. A word's probability is that of its class (by its ending),
-which the network predicts, times the word's share of its class over the whole corpus. A
-document's score is the sum of its words' conditional log-probabilities.
-
-Words are hashed into a fixed number of places, so the network's size doesn't grow with
-the vocabulary. It is trained on every part of the corpus where that part lies: in each
-round every task improves a copy of the network on its own documents, and the copies are
-averaged by the words they have seen.
+there, which it never sees. It first predicts the word's class (by its ending), then the
+word among all words of its class, by a series of two-way choices: each halves the range
+of the hashes that are left, until one word is. Every choice follows the exact counts
+of the words on its two sides, so the probabilities of all words of the corpus add up to
+one at each place. A document's score is the sum of its
+words' conditional log-probabilities.
+
+Words are counted exactly, however many there are. Only the network has a fixed size: the
+words around a place are hashed into its table of contexts, and the choices between few,
+rare words share the rows of a table by hash. It is trained on every part of the corpus
+where that part lies: in each round every task improves a copy of the network on its own
+documents, and the copies are averaged by the words they have seen.
 """
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +26,102 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from . import tables
-from .words import WORDS, buffers, hash_words, slices
+from .groups import by_chunk, by_group
+from .words import WORDS, buffers, hash_words, mix, ranges, slices
 
 CLASSES, MEMBERS = 128, 512
 TOKENS = CLASSES * MEMBERS
+LEVELS = 9  # choices that lead to one of the 512 parts of a class; each of these has its own weights
 CONTEXT = (-2, -1, 1, 2)
 PLACES = 4096  # embeddings by a coarser hash; the last one marks the edge of a text
 HIDDEN = 24
-SHAPES = ((len(CONTEXT), PLACES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+SHAPES = ((len(CONTEXT), PLACES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (2 * TOKENS, HIDDEN))
 ROUNDS, STRIDE, BATCH, RATE = 3, 8, 2048, 0.05
+CHUNK = 1 << 16  # weights that are averaged together
 
 
-def word_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 16-bit number for each word (class, then place within it), and where each text begins."""
+class Texts(NamedTuple):
+    """Consecutive texts as numbers of their distinct words."""
+    ids: np.ndarray
+    first: np.ndarray  # where each text begins, and a closing entry
+    words: np.ndarray  # hashes of the distinct words, ascending
+    kinds: np.ndarray  # their classes
+
+
+class Choices(NamedTuple):
+    """The two-way choices that lead to each word within its class."""
+    first: np.ndarray  # where each word's begin, and a closing entry
+    node: np.ndarray  # row of the network's weights
+    sign: np.ndarray  # the side on which the word lies
+    odds: np.ndarray  # log of the uses on the word's side over those on the other
+
+
+def word_texts(column: pa.Array) -> Texts:
     data, offsets = buffers(column)
-    words = hash_words(data, offsets)
-    last = WORDS.values[data[words.ends - 1]]
-    before = np.where(words.ends - words.starts > 1, WORDS.values[data[np.maximum(words.ends - 2, 0)]], np.uint64(0))
-    ending = ((last * np.uint64(3) + before) >> np.uint64(57)).astype(np.uint16)
-    return ending * np.uint16(MEMBERS) + (words.hashes >> np.uint64(55)).astype(np.uint16), words.first
+    found = hash_words(data, offsets)
+    words, at, ids = np.unique(found.hashes, return_index=True, return_inverse=True)
+    starts, ends = found.starts[at], found.ends[at]
+    last = WORDS.values[data[ends - 1]]
+    before = np.where(ends - starts > 1, WORDS.values[data[np.maximum(ends - 2, 0)]], np.uint64(0))
+    return Texts(ids.astype(np.int32), found.first, words, ((last * np.uint64(3) + before) >> np.uint64(57)).astype(np.uint8))
+
+
+def parts_of(words: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """A 16-bit number for each word: its class, then the part of the class by its hash."""
+    return kinds.astype(np.uint16) * np.uint16(MEMBERS) + (words >> np.uint64(64 - LEVELS)).astype(np.uint16)
+
+
+def upper_odds(uses: np.ndarray) -> np.ndarray:
+    """Log-odds of the choices that lead to each part of each class, from the uses of all parts."""
+    out = np.empty((CLASSES, MEMBERS, LEVELS), np.float32)
+    for level in range(LEVELS):
+        sides = uses.reshape(CLASSES, 1 << level, 2, -1).sum(3).astype(np.float64)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            out[:, :, level] = np.repeat(np.log(sides / sides[:, :, ::-1]).reshape(CLASSES, -1), MEMBERS >> (level + 1), axis=1)
+    return out.reshape(TOKENS, LEVELS)
+
+
+def lower_odds(part: np.ndarray, words: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of the choices that lead to each word within its part, and their number for each word.
+
+    Words come by part and hash. A choice with all words on one side has infinite odds.
+    """
+    live, depth, owners, odds = np.arange(len(words)), LEVELS, [np.zeros(0, np.int64)], [np.zeros(0)]
+    while len(live):
+        h, n = words[live], uses[live]
+        prefix = h >> np.uint64(64 - depth)
+        new = np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (part[live][1:] != part[live][:-1])])
+        start, group = np.flatnonzero(new), np.cumsum(new) - 1
+        side = (h >> np.uint64(63 - depth)) & np.uint64(1) > 0
+        both, right = np.add.reduceat(n, start)[group], np.add.reduceat(n * side, start)[group]
+        own = np.where(side, right, both - right)
+        more = np.diff(np.concatenate([start, [len(live)]]))[group] > 1
+        live, depth = live[more], depth + 1
+        owners.append(live)
+        with np.errstate(divide="ignore"):
+            odds.append(np.log(own[more] / (both - own)[more]))
+    owner = np.concatenate(owners)
+    return np.concatenate(odds)[np.argsort(owner, kind="stable")].astype(np.float32), np.bincount(owner, minlength=len(words))
+
+
+def choices(words: np.ndarray, kinds: np.ndarray, upper: np.ndarray, lower: np.ndarray, n_lower: np.ndarray) -> Choices:
+    n = LEVELS + n_lower.astype(np.int64)
+    depth = ranges(np.zeros(len(n), np.int64), n)
+    high = depth < LEVELS
+    odds = np.empty(len(depth), np.float32)
+    odds[high], odds[~high] = upper[parts_of(words, kinds)].ravel(), lower
+    real = np.isfinite(odds)
+    owner, depth, high = np.repeat(np.arange(len(n)), n)[real], depth[real].astype(np.uint64), high[real]
+    h, kind = words[owner], kinds[owner].astype(np.uint64)
+    node = (h >> np.uint64(1) >> (np.uint64(63) - depth)) | (np.uint64(1) << depth)
+    node = np.where(high, kind * np.uint64(MEMBERS) + node, np.uint64(TOKENS) + (mix(node * np.uint64(CLASSES) + kind) >> np.uint64(48)))
+    side = (h >> (np.uint64(63) - depth)) & np.uint64(1)
+    return Choices(np.searchsorted(owner, np.arange(len(n) + 1)), node.astype(np.int32), side.astype(np.float32) * 2 - 1, odds[real])
 
 
 def initial_network(seed: int = 5) -> list[np.ndarray]:
     rng = np.random.default_rng(seed)
-    return [rng.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.1, 0, 0.1, 0), SHAPES)]
+    return [rng.normal(0, s, shape).astype(np.float32) if s else np.zeros(shape, np.float32) for s, shape in zip((0.1, 0, 0.1, 0, 0), SHAPES)]
 
 
 def contexts(tokens: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -76,35 +153,54 @@ def forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.n
     return h, z - np.log(np.exp(z).sum(1, keepdims=True))
 
 
-def improve(net: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
+def chosen(net: list[np.ndarray], h: np.ndarray, ways: Choices, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead to the target words: row of ``h``, place in ``ways``, weights and log-odds."""
+    n = ways.first[target + 1] - ways.first[target]
+    owner, at = np.repeat(np.arange(len(target)), n), ranges(ways.first[target], n)
+    weights = net[4][ways.node[at]]
+    return owner, at, weights, np.einsum("ij,ij->i", h[owner], weights) * ways.sign[at] + ways.odds[at]
+
+
+def add_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(rows) else order
+    return ordered[start], np.add.reduceat(values[order], start, axis=0) if len(rows) else values
+
+
+def improve(net: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray, kind: np.ndarray, ways: Choices) -> None:
     """One step of gradient descent with a rate of its own for each weight."""
     h, logp = forward(net, around)
     error = np.exp(logp)
-    error[np.arange(len(target)), target] -= 1
+    error[np.arange(len(target)), kind] -= 1
     error /= len(target)
-    back = (error @ net[2].T) * (1 - h * h)
+    back = error @ net[2].T
+    back *= 1 - h * h
+    tables_of = [(net[0][k], squares[0][k], *add_rows(around[k], back)) for k in range(len(CONTEXT))]
     for i, g in ((3, error.sum(0)), (2, h.T @ error), (1, back.sum(0))):
         squares[i] += g * g
         net[i] -= RATE * g / np.sqrt(squares[i])
-    for k in range(len(CONTEXT)):
-        order = np.argsort(around[k], kind="stable")
-        rows, start = np.unique(around[k][order], return_index=True)
-        g = np.add.reduceat(back[order], start, axis=0)
-        squares[0][k][rows] += g * g
-        net[0][k][rows] -= RATE * g / np.sqrt(squares[0][k][rows])
+    for w, square, rows, g in tables_of:
+        total = square[rows] + g * g
+        square[rows] = total
+        w[rows] -= RATE * g / np.sqrt(total)
 
 
-def _tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    body = [b or b"" for b in batch.column("tokens").to_pylist()]
-    return np.frombuffer(b"".join(body), np.uint16), np.concatenate([[0], np.cumsum([len(b) // 2 for b in body])]).astype(np.int64)
+def read_texts(batch: pa.RecordBatch, upper: np.ndarray) -> Iterator[tuple[Texts, Choices]]:
+    for row in range(batch.num_rows):
+        ids, first, words, kinds, lower, n_lower = (
+            np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in
+            (("ids", np.int32), ("first", np.int64), ("words", np.uint64), ("kinds", np.uint8), ("lower", np.float32), ("n_lower", np.uint8)))
+        yield Texts(ids, first, words, kinds), choices(words, kinds, upper, lower, n_lower)
 
 
-def train(tokens: DataFrame, rounds: int = ROUNDS, stride: int = STRIDE) -> list[np.ndarray]:
+def train(texts: DataFrame, upper, rounds: int = ROUNDS, stride: int = STRIDE) -> list[np.ndarray]:
     """Average the networks that all parts of the corpus give, ``rounds`` times.
 
     Each round uses one of every ``stride`` words of every document, another one each time.
     """
-    spark = tokens.sparkSession
+    spark = texts.sparkSession
     net = initial_network()
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(net)
@@ -114,61 +210,98 @@ def train(tokens: DataFrame, rounds: int = ROUNDS, stride: int = STRIDE) -> list
             squares = [np.full(w.shape, 1e-6, np.float32) for w in own]
             seen = 0
             for batch in batches:
-                ids, first = _tokens_of(batch)
-                at = np.random.default_rng(len(ids)).permutation(np.arange(turn * 3 % stride, len(ids), stride))
-                for lo in range(0, len(at), BATCH):
-                    some = at[lo:lo + BATCH]
-                    improve(own, squares, contexts(ids, first, some), ids[some] // MEMBERS)
-                seen += len(at)
+                for some, ways in read_texts(batch, upper.value):
+                    parts = parts_of(some.words, some.kinds)[some.ids]
+                    at = np.random.default_rng(len(parts)).permutation(np.arange(turn * 3 % stride, len(parts), stride))
+                    for lo in range(0, len(at), BATCH):
+                        now = at[lo:lo + BATCH]
+                        improve(own, squares, contexts(parts, some.first, now), some.ids[now], parts[now] // MEMBERS, ways)
+                    seen += len(at)
             if seen:
-                for part, weights in enumerate(own):
-                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([float(seen)]),
-                                                      pa.array([weights.tobytes()], pa.binary())], names=["part", "seen", "weights"])
+                flat = np.concatenate([w.ravel() for w in own])
+                for k in range(0, len(flat), CHUNK):
+                    yield pa.RecordBatch.from_arrays([pa.array([k // CHUNK], pa.int32()), pa.array([float(seen)]),
+                                                      pa.array([flat[k:k + CHUNK].tobytes()], pa.binary())], names=["part", "seen", "weights"])
 
         def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total: dict[int, tuple[float, np.ndarray]] = {}
             for batch in batches:
-                for part, seen, weights in zip(*(batch.column(c).to_pylist() for c in ("part", "seen", "weights"))):
-                    n, w = total.get(part, (0.0, 0.0))
-                    total[part] = n + seen, w + seen * np.frombuffer(weights, np.float32).astype(np.float64)
+                for part, seen, weights in zip(*(batch.column(c) for c in ("part", "seen", "weights"))):
+                    n, w = total.get(part.as_py(), (0.0, 0.0))
+                    total[part.as_py()] = n + seen.as_py(), w + seen.as_py() * np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
             for part, (n, w) in total.items():
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n]), pa.array([(w / n).astype(np.float32).tobytes()], pa.binary())],
                                                  names=["part", "seen", "weights"])
 
         kind = "part int, seen double, weights binary"
-        for row in tokens.select("tokens").mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).collect():
-            net[row["part"]] = np.frombuffer(row["weights"], np.float32).reshape(SHAPES[row["part"]]).copy()
+        rows = texts.mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).collect()
+        if rows:
+            flat = np.frombuffer(b"".join(r["weights"] for r in sorted(rows, key=lambda r: r["part"])), np.float32)
+            ends = np.cumsum([w.size for w in net])
+            net = [w.reshape(shape).copy() for w, shape in zip(np.split(flat, ends[:-1]), SHAPES)]
     return net
 
 
-def member_shares(tokens: DataFrame) -> np.ndarray:
-    """Log of each word's share of its class over the whole corpus, with one added to each count."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every distinct word of the corpus (its hash), the part of its class, and its exact number of uses."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(TOKENS, np.int64)
         for batch in batches:
-            total += np.bincount(_tokens_of(batch)[0], minlength=TOKENS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], names=["token", "n"])
-
-    rows = tokens.select("tokens").mapInArrow(count, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    total = np.ones(TOKENS)
-    total[rows["token"].to_numpy()] += rows["n"].to_numpy()
-    total = total.reshape(CLASSES, MEMBERS)
-    return np.log(total / total.sum(1, keepdims=True)).ravel()
-
-
-def text_log_probability(net: list[np.ndarray], shares: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+            for row in range(batch.num_rows):
+                ids, words, kinds = (np.frombuffer(batch.column(c)[row].as_buffer(), kind)
+                                     for c, kind in (("ids", np.int32), ("words", np.uint64), ("kinds", np.uint8)))
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(parts_of(words, kinds), pa.int32()),
+                                                  pa.array(np.bincount(ids, minlength=len(words)))], names=["word", "part", "n"])
+
+    return (texts.select("ids", "words", "kinds").mapInArrow(count, "word long, part int, n long")
+            .groupBy("word", "part").agg(F.sum("n").alias("n")))
+
+
+def with_odds(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join to each row of ``texts`` the log-odds of the choices between words of the same part."""
+    def odds(group: pa.Table) -> pa.RecordBatch:
+        word = group["word"].to_numpy()
+        lower, n = lower_odds(group["part"].to_numpy(), word.view(np.uint64), group["n"].to_numpy())
+        at = np.concatenate([[0], np.cumsum(4 * n)])
+        body = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(at), pa.py_buffer(lower)])
+        return pa.RecordBatch.from_arrays([pa.array(word), body.cast(pa.binary())], names=["word", "lower"])
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = np.frombuffer(batch.column("words")[row].as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), batch.column("block")[row].as_py())), pa.array(words)], names=["block", "word"])
+
+    def gather(group: pa.Table) -> pa.RecordBatch:
+        order = pa.array(np.argsort(group["word"].to_numpy().view(np.uint64)))
+        lower = group["lower"].combine_chunks().take(order)
+        n = lower.to_numpy(zero_copy_only=False)
+        return pa.RecordBatch.from_arrays([group["block"][:1].combine_chunks(), pa.array([b"".join(n)], pa.binary()),
+                                           pa.array([np.array([len(x) // 4 for x in n], np.uint8).tobytes()], pa.binary())], names=["block", "lower", "n_lower"])
+
+    within = counts.repartition("part").sortWithinPartitions("part", "word").mapInArrow(by_chunk(odds, "part"), "word long, lower binary")
+    dealt = texts.select("block", "words").mapInArrow(used, "block long, word long").join(within, "word")
+    gathered = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(by_group(gather, "block"), "block long, lower binary, n_lower binary")
+    none = F.lit(b"")
+    return (texts.join(gathered, "block", "left")
+            .withColumns({"lower": F.coalesce("lower", none), "n_lower": F.coalesce("n_lower", none)}))
+
+
+def text_log_probability(net: list[np.ndarray], texts: Texts, ways: Choices) -> np.ndarray:
     """Sum of the words' conditional log-probabilities for each text."""
-    each = np.zeros(len(ids) + 1)
-    for lo in range(0, len(ids), BATCH):  # a batch's values stay in the processor's cache
-        at = np.arange(lo, min(lo + BATCH, len(ids)))
-        z = hidden(net, contexts(ids, first, at)) @ net[2]
+    parts = parts_of(texts.words, texts.kinds)[texts.ids]
+    each = np.zeros(len(parts) + 1)
+    for lo in range(0, len(parts), BATCH):  # a batch's values stay in the processor's cache
+        at = np.arange(lo, min(lo + BATCH, len(parts)))
+        h = hidden(net, contexts(parts, texts.first, at))
+        z = h @ net[2]
         z += net[3]
-        top, own = z.max(1), z[at - lo, ids[at] // MEMBERS]
+        top, own = z.max(1), z[at - lo, parts[at] // MEMBERS]
         z -= top[:, None]
-        each[at + 1] = own - top - np.log(np.exp(z, out=z).sum(1)) + shares[ids[at]]
+        owner, _, _, odds = chosen(net, h, ways, texts.ids[at])
+        within = np.bincount(owner, np.logaddexp(0, -odds), minlength=len(at))
+        each[at + 1] = own - top - np.log(np.exp(z, out=z).sum(1)) - within
     total = np.cumsum(each)
-    return total[first[1:]] - total[first[:-1]]
+    return total[texts.first[1:]] - total[texts.first[:-1]]
 
 
 def score_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,24 +317,31 @@ def score_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                ids, first = word_tokens(batch.column("text"))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([ids[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())],
-                                                 names=["id", "tokens"])
-
-    chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    kind = chosen.schema["id"].dataType.simpleString()
-    tokens = tables.Scratch(spark, "likelihood").keep(chosen.mapInArrow(tokenize, f"id {kind}, tokens binary"))
-    shared = spark.sparkContext.broadcast((train(tokens), member_shares(tokens)))
+                names = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id"))
+                yield pa.RecordBatch.from_arrays([names, *(pa.array([x.tobytes()], pa.binary()) for x in word_texts(batch.column("text")))],
+                                                 names=["names", "ids", "first", "words", "kinds"])
+
+    chosen_columns = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    kind = chosen_columns.schema["id"].dataType.simpleString()
+    scratch = tables.Scratch(spark, "likelihood")
+    read = scratch.keep(chosen_columns.mapInArrow(tokenize, f"names array<{kind}>, ids binary, first binary, words binary, kinds binary")
+                        .withColumn("block", F.monotonically_increasing_id()))
+    counts = scratch.keep(count_words(read))
+    uses = np.zeros(TOKENS, np.int64)
+    rows = counts.groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    uses[rows["part"].to_numpy()] = rows["n"].to_numpy()
+    upper = spark.sparkContext.broadcast(upper_odds(uses))
+    texts = scratch.keep(with_odds(read, counts))
+    scratch.drop(read, counts)
+    shared = spark.sparkContext.broadcast(train(texts.drop("names"), upper))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 1000):
-                part = batch.slice(lo, 1000)
-                ids, first = _tokens_of(part)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(text_log_probability(*shared.value, ids, first))],
+            for row, (some, ways) in enumerate(read_texts(batch, upper.value)):
+                yield pa.RecordBatch.from_arrays([batch.column("names")[row].values, pa.array(np.diff(some.first)), pa.array(text_log_probability(shared.value, some, ways))],
                                                  names=["id", "n_words", "log_probability"])
 
-    return (tokens.mapInArrow(score, f"id {kind}, n_words long, log_probability double")
+    return (texts.mapInArrow(score, f"id {kind}, n_words long, log_probability double")
             .withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
             .withColumnRenamed("id", doc_id))
 

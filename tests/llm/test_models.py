@@ -88,11 +88,46 @@ def test_likelihood_prefers_text_in_its_order(spark):
     assert likelihood.score_likelihood(documents(spark, [])).count() == 0
 
 
+def vocabulary(texts):
+    """Invented texts, and the choices that lead to their words."""
+    some = likelihood.word_texts(pa.array(texts))
+    uses, part = np.bincount(some.ids), likelihood.parts_of(some.words, some.kinds)
+    upper = likelihood.upper_odds(np.bincount(part, uses, likelihood.TOKENS))
+    order = np.lexsort((some.words, part))
+    lower, n = likelihood.lower_odds(part[order], some.words[order], uses[order])
+    back = np.argsort(order)
+    each = np.split(lower, np.cumsum(n)[:-1])
+    lower = np.concatenate([each[i] for i in back])
+    return some, uses, likelihood.choices(some.words, some.kinds, upper, lower, n[back])
+
+
 def test_probabilities_of_a_place_add_up_to_one():
-    ids, first = likelihood.word_tokens(pa.array(["one two three", "four"]))
+    # Numbers with one ending: a class of more words than it has parts.
+    some, uses, ways = vocabulary([" ".join(f"{i}00" for i in range(3000) for _ in range(1 + i % 3)), "one two three"])
+    net = likelihood.initial_network()
+    around = likelihood.contexts(likelihood.parts_of(some.words, some.kinds)[some.ids], some.first, np.array([5]))
+    h, logp = likelihood.forward(net, around)
+    every = np.arange(len(some.words))
+
+    def within():
+        owner, _, _, odds = likelihood.chosen(net, np.repeat(h, len(every), 0), ways, every)
+        return np.exp(-np.bincount(owner, np.logaddexp(0, -odds), len(every)))
+
+    # Before training, a word has its exact share of its class.
+    assert np.allclose(within(), uses / np.bincount(some.kinds, uses)[some.kinds], rtol=1e-3)
+    net[4][:] = np.random.default_rng(1).normal(0, 1, net[4].shape)
+    classes = np.unique(some.kinds)
+    assert np.allclose(np.bincount(some.kinds, within())[classes], 1, atol=1e-3)
+    assert np.isclose((np.exp(logp[0])[some.kinds] * within()).sum(), np.exp(logp[0])[classes].sum(), atol=1e-3)
+    assert np.isclose(np.exp(logp).sum(), 1, atol=1e-5)
+
+
+def test_score_of_a_text_is_the_sum_over_its_words():
+    some, _, ways = vocabulary(["one two three", "four"])
     net = likelihood.initial_network()
-    _, logp = likelihood.forward(net, likelihood.contexts(ids, first, np.arange(4)))
+    net[4][:] = np.random.default_rng(2).normal(0, 1, net[4].shape)
+    h, logp = likelihood.forward(net, likelihood.contexts(likelihood.parts_of(some.words, some.kinds)[some.ids], some.first, np.arange(4)))
     assert np.allclose(np.exp(logp).sum(1), 1, atol=1e-5)
-    shares = np.log(np.full(likelihood.TOKENS, 1 / likelihood.MEMBERS))
-    each = [logp[i, ids[i] // likelihood.MEMBERS] + shares[0] for i in range(4)]
-    assert np.allclose(likelihood.text_log_probability(net, shares, ids, first), [sum(each[:3]), each[3]], atol=1e-4)
+    owner, _, _, odds = likelihood.chosen(net, h, ways, some.ids)
+    each = logp[np.arange(4), some.kinds[some.ids]] - np.bincount(owner, np.logaddexp(0, -odds), 4)
+    assert np.allclose(likelihood.text_log_probability(net, some, ways), [sum(each[:3]), each[3]], atol=1e-4)
