@@ -3,9 +3,9 @@
 The network sees the two words before and the two after a place and predicts the word
 there, which it never sees. It first predicts the word's class (by its ending), then the
 word among all words of its class, by a series of two-way choices: each halves the range
-of the hashes that are left, until one word is. Every choice follows the exact counts
-of the words on its two sides, so the probabilities of all words of the corpus add up to
-one at each place. A document's score is the sum of its
+of the hashes that are left, until one word is. Every choice starts from the exact counts
+of the words on its two sides and is moved by the context, so the probabilities of all
+words of the corpus add up to one at each place. A document's score is the sum of its
 words' conditional log-probabilities.
 
 Words are counted exactly, however many there are. Only the network has a fixed size: the
@@ -176,8 +176,14 @@ def improve(net: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray
     error[np.arange(len(target)), kind] -= 1
     error /= len(target)
     back = error @ net[2].T
+    owner, at, weights, z = chosen(net, h, ways, target)
+    miss = (-ways.sign[at] / (1 + np.exp(np.minimum(z, 80))) / len(target))[:, None]
+    start = np.flatnonzero(np.diff(owner, prepend=-1))
+    if len(start):
+        back[owner[start]] += np.add.reduceat(miss * weights, start, axis=0)
     back *= 1 - h * h
-    tables_of = [(net[0][k], squares[0][k], *add_rows(around[k], back)) for k in range(len(CONTEXT))]
+    tables_of = [(net[4], squares[4], *add_rows(ways.node[at], miss * h[owner]))]
+    tables_of += [(net[0][k], squares[0][k], *add_rows(around[k], back)) for k in range(len(CONTEXT))]
     for i, g in ((3, error.sum(0)), (2, h.T @ error), (1, back.sum(0))):
         squares[i] += g * g
         net[i] -= RATE * g / np.sqrt(squares[i])

@@ -131,3 +131,13 @@ def test_score_of_a_text_is_the_sum_over_its_words():
     owner, _, _, odds = likelihood.chosen(net, h, ways, some.ids)
     each = logp[np.arange(4), some.kinds[some.ids]] - np.bincount(owner, np.logaddexp(0, -odds), 4)
     assert np.allclose(likelihood.text_log_probability(net, some, ways), [sum(each[:3]), each[3]], atol=1e-4)
+
+
+def test_words_of_one_ending_and_frequency_are_told_apart_by_context(spark):
+    # Invented: "north" is always followed by one word, "south" by another with the same ending and number of uses.
+    rng = random.Random(12)
+    pairs = [["north", "bakito"], ["south", "ramito"]]
+    texts = [" ".join(w for _ in range(60) for w in rng.choice(pairs) + words(rng, 1)) for _ in range(300)]
+    right, wrong = "north bakito south ramito " * 10, "north ramito south bakito " * 10
+    got = likelihood.score_likelihood(documents(spark, list(enumerate(texts)) + [(900, right), (901, wrong)])).toPandas().set_index("doc_id")
+    assert got.mean_log_probability[900] > got.mean_log_probability[901] + 0.3
