@@ -1,6 +1,8 @@
 """Wordings of common software and content licences, as data for the digest lookup."""
 from __future__ import annotations
 
+from importlib.resources import files
+
 # Equivalent spellings: each word stands for the one after it.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
@@ -23,6 +25,7 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPL-2.0", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPL-3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"],
     "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal"],
@@ -114,3 +117,45 @@ TEXTS = [
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
 ]
+
+# File headers of the GNU licences; {kind} is the program's word for itself.
+_GNU = """This {kind} is free software; you can redistribute it and/or modify it under the terms of {terms}.
+
+This {kind} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
+_GNU_TERMS = [
+    "the GNU {name} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+    "the GNU {name} as published by the Free Software Foundation; version {version} of the License",
+    "the GNU {name} version {version} as published by the Free Software Foundation",
+]
+
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301, USA.",
+              "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+              "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA."]
+
+_GNU_ENDS = ["", *(f"\n\nYou should have received a copy of the GNU {{name}} along with this {{kind}}{end}" for end in (
+    ".", "; if not, see <https://www.gnu.org/licenses/>.",
+    *(f"; if not, write to the Free Software Foundation, Inc., {address}" for address in _ADDRESSES)))]
+
+_GNU_NAMES = {
+    "GPL-2.0": ("General Public License", ("2",)), "GPL-3.0": ("General Public License", ("3",)),
+    "LGPL-2.1": ("Lesser General Public License", ("2.1",)), "LGPL-3.0": ("Lesser General Public License", ("3", "3.0")),
+    "AGPL-3.0": ("Affero General Public License", ("3",)),
+}
+
+
+def gnu_headers() -> list[tuple[str, str]]:
+    return [(key, (_GNU.replace("{terms}", terms) + end).format(kind=kind, name=name, version=version))
+            for key, (name, versions) in _GNU_NAMES.items() for version in versions
+            for kind in ("program", "library", "file", "software") for terms in _GNU_TERMS for end in _GNU_ENDS]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The complete wordings that lie beside this module, also without what follows their terms."""
+    out = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        text, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms, found, _ = text.partition(end)
+        out += [(file.name.removesuffix(".txt"), t) for t in ([text, terms + end, terms] if found else [text])]
+    return out

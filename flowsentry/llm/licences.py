@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from . import tables
-from .licence_texts import NAMES, NOTICES, SPELLINGS, TEXTS
+from .licence_texts import NAMES, NOTICES, SPELLINGS, TEXTS, full_texts, gnu_headers
 from .words import buffers, hash_column, hash_words, mix, powers, slices
 
 # Typographic quotes, dashes and signs, which count as punctuation.
@@ -78,7 +78,7 @@ class Canonical:
 
 def known_licences(extra: list[tuple[str, str]] = ()) -> list[tuple[str, int, int]]:
     """(licence, word count, digest) of the known texts and notices, and of ``extra`` (licence, text) pairs."""
-    wordings = [*TEXTS, *extra, *((key, notice.format(name)) for key, names in NAMES.items()
+    wordings = [*TEXTS, *full_texts(), *gnu_headers(), *extra, *((key, notice.format(name)) for key, names in NAMES.items()
                                   for name in names for notice in NOTICES)]
     text, line, n, digest = Canonical().digests(pa.array([w for _, w in wordings]))
     whole = line == 0

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+from flowsentry.llm import licences
 from flowsentry.llm.licence_texts import TEXTS
 from flowsentry.llm.licences import find_licences
 from invented import documents
@@ -20,3 +23,18 @@ def test_wording_matters_and_form_does_not(spark):
 def test_own_licences_and_empty_tables(spark):
     assert findings(spark, [(1, "USE, as you like")], extra=[("House", "Use as you like.")]) == [("1", 0, "House"), ("1", 1, "House")]
     assert findings(spark, []) == []
+
+
+def test_full_texts_and_gnu_headers(spark):
+    folder = Path(licences.__file__).parent / "licence_files"
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in names]
+    # The header that each GNU licence recommends stands in its own appendix.
+    headers = []
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        text = texts[names.index(name)]
+        a = text.index("    This library is free" if name == "LGPL-2.1" else "    This program is free")
+        headers.append((name, "Copyright (C) 2031 A. Nobody\n\n" + text[a:text.index("Also add information", a)]))
+    rows = list(enumerate(texts + [h for _, h in headers]))
+    got = findings(spark, rows)
+    assert [(d, name) for d, line, name in got if line == 0] == [(str(i), name) for i, name in enumerate(names + [n for n, _ in headers])]
