@@ -91,10 +91,23 @@ def _candidates(sketch_share: float):
     return compare
 
 
+def second_draws(similarity: float) -> float:
+    """How often a split draws a second element, so that a pair of that similarity keeps one shared bucket on average."""
+    return min(1 / similarity - 1, 1.0)
+
+
+def number_of_searches(similarity: float, recall: float, splits: int = DEPTH - 1) -> int:
+    """Searches after which a pair of that similarity has met with the wanted recall, though each of its buckets is split ``splits`` times."""
+    together, second = 1.0, second_draws(similarity)
+    for _ in range(splits):
+        apart = 1 - similarity * together
+        together = 1 - (1 - second) * apart - second * apart ** 2
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * together))
+
+
 def candidate_links(items: DataFrame, scratch: tables.Scratch, similarity: float, recall: float) -> DataFrame:
     """Chosen-path search over items (key, sketch): links within groups of likely partners."""
-    # A pair of the least similarity meets in one search with that probability.
-    searches = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+    searches = number_of_searches(similarity, recall)
     # The share of equal sketch entries strays by its standard deviation; four of them are allowed.
     share = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
 
@@ -112,9 +125,8 @@ def candidate_links(items: DataFrame, scratch: tables.Scratch, similarity: float
         found = leaves.drop("n") if found is None else found.union(leaves.drop("n"))
         if not crowded:
             break
-        # A crowded bucket samples its next elements: one, and a second one often enough that a
-        # pair of the least similarity keeps one shared bucket on average.
-        second = round(1000 * (1 / similarity - 1))
+        # A crowded bucket samples its next elements: one, and sometimes a second one.
+        second = round(1000 * second_draws(similarity))
         live = live.where(F.col("n") > BUCKET).withColumn("draw", F.explode(F.expr(
             f"if(pmod(xxhash64(path, {depth}), 1000) < {second}, array(1, 2), array(1))")))
         live = live.select("key", "sketch", F.xxhash64(

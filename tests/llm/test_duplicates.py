@@ -5,7 +5,7 @@ import random
 import numpy as np
 from flowsentry.llm.lines import drop_repeated_lines, find_repeated_lines
 from flowsentry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from flowsentry.llm import near_duplicates, vectors
+from flowsentry.llm import near_duplicates, tables, vectors
 from invented import documents, words
 from pyspark.sql import types as T
 from test_contamination import split
@@ -61,6 +61,18 @@ def test_near_duplicate_classes_and_links(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c, _ in want})
 
 
+def test_pairs_in_crowded_buckets_are_found_with_the_wanted_recall(spark, monkeypatch):
+    # Invented sketches: all buckets are crowded, and the two of a pair agree on four fifths of their entries.
+    rng = np.random.default_rng(13)
+    left = rng.integers(0, 4, (1000, near_duplicates.SKETCH)).astype(np.uint32)
+    change = np.argsort(rng.random(left.shape), axis=1) < 13
+    right = np.where(change, (left + 1) % 4, left).astype(np.uint32)
+    rows = [(2 * i + side + 1, bytearray(s[i].tobytes())) for side, s in enumerate((left, right)) for i in range(len(left))]
+    monkeypatch.setattr(near_duplicates, "BUCKET", 8)
+    links = near_duplicates.candidate_links(spark.createDataFrame(rows, "key long, sketch binary"), tables.Scratch(spark, "test"), 0.8, 0.9).collect()
+    assert len({r.a for r in links if r.a == r.b + 1 and r.b % 2}) >= 900
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "x"), (1, "x"), (2, None), (2, None)]
     got = sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in find_near_duplicates(documents(spark, rows)).collect())
