@@ -12,6 +12,7 @@ dealt to the tasks that compare; full sets are joined to the pairs that are left
 """
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -268,7 +269,9 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
     """
     context = sets.sparkSession.sparkContext
     kind = sets.schema["place"].dataType["id"].dataType.simpleString()
-    placed = sets.select("key", "place.id", "place.line", "tokens")
+    # Smaller sets can only be similar to equal ones, which are one item already.
+    least = math.ceil((similarity - 1e-9) / (1 - similarity + 1e-9))
+    placed = sets.where(F.octet_length("tokens") >= 5 * least).select("key", "place.id", "place.line", "tokens")
 
     def candidates(tasks=None, keys=None) -> DataFrame:
         dealt = placed.mapInArrow(_postings(similarity, tasks, keys),
@@ -340,7 +343,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         min_words: int = MIN_WORDS) -> DataFrame:
     """Cut repeated lines out of texts; a document that loses every word this way is dropped.
 
-    All columns stay. Other documents, also null and empty texts, pass unchanged.
+    Lines of fewer than ``min_words`` words stay, since short answers and headings recur in
+    good prose. All columns stay. Other documents, also null and empty texts, pass unchanged.
     """
     found = find_repeated_lines(docs, doc_id, text, similarity, min_words).where("size(repeated) > 0")
     found = found.select(F.col(doc_id).alias("id"), "text_hash", "repeated")
@@ -352,5 +356,5 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of ``documents`` that repeat an earlier line."""
-    return find_repeated_lines(tables.read(spark, tables_dir, "documents")).drop("text_hash")
+    """Lines of ``documents`` that repeat an earlier line, however short."""
+    return find_repeated_lines(tables.read(spark, tables_dir, "documents"), min_words=1).drop("text_hash")

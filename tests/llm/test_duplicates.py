@@ -3,7 +3,7 @@ import math
 import random
 
 import numpy as np
-from flowsentry.llm.lines import drop_repeated_lines, find_repeated_lines
+from flowsentry.llm.lines import document_repeated_lines, drop_repeated_lines, find_repeated_lines
 from flowsentry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from flowsentry.llm import near_duplicates, tables, vectors
 from invented import documents, words
@@ -102,6 +102,13 @@ def test_repeated_lines(spark):
     assert {60, 61, 62} <= set(left)
 
 
+def test_short_lines_are_reported(spark, tmp_path):
+    rows = [(1, "Read more\nLog in\nHome"), (2, "x\nread more!\nhome sweet"), (3, "Home\nmore read\nlog out\na b c d\n..."), (4, "a b c d e\nLog in")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_lines, r.repeated) for r in document_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, []), 2: (3, [2]), 3: (4, [1, 2]), 4: (2, [1, 2])}
+
+
 def test_repeated_lines_of_empty_and_odd_tables(spark):
     assert find_repeated_lines(documents(spark, [])).count() == 0
     odd = documents(spark, [(None, "a b c"), (1, "c b a\nq"), (None, None)])
