@@ -36,7 +36,7 @@ CONTEXT = (-2, -1, 1, 2)
 PLACES = 4096  # embeddings by a coarser hash; the last one marks the edge of a text
 HIDDEN = 24
 SHAPES = ((len(CONTEXT), PLACES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (2 * TOKENS, HIDDEN))
-ROUNDS, STRIDE, BATCH, RATE = 3, 8, 2048, 0.05
+ROUNDS, BATCH, RATE = 3, 2048, 0.05
 CHUNK = 1 << 16  # weights that are averaged together
 
 
@@ -201,10 +201,15 @@ def read_texts(batch: pa.RecordBatch, upper: np.ndarray) -> Iterator[tuple[Texts
         yield Texts(ids, first, words, kinds), choices(words, kinds, upper, lower, n_lower)
 
 
-def train(texts: DataFrame, upper, rounds: int = ROUNDS, stride: int = STRIDE) -> list[np.ndarray]:
+def targets(n: int, turn: int, rounds: int) -> np.ndarray:
+    """Which of ``n`` words a round predicts, in random order; each word has its turn in one round."""
+    return np.random.default_rng(n).permutation(np.arange(turn, n, rounds))
+
+
+def train(texts: DataFrame, upper, rounds: int = ROUNDS) -> list[np.ndarray]:
     """Average the networks that all parts of the corpus give, ``rounds`` times.
 
-    Each round uses one of every ``stride`` words of every document, another one each time.
+    Over all rounds, every word of the corpus is predicted once.
     """
     spark = texts.sparkSession
     net = initial_network()
@@ -218,7 +223,7 @@ def train(texts: DataFrame, upper, rounds: int = ROUNDS, stride: int = STRIDE) -
             for batch in batches:
                 for some, ways in read_texts(batch, upper.value):
                     parts = parts_of(some.words, some.kinds)[some.ids]
-                    at = np.random.default_rng(len(parts)).permutation(np.arange(turn * 3 % stride, len(parts), stride))
+                    at = targets(len(parts), turn, rounds)
                     for lo in range(0, len(at), BATCH):
                         now = at[lo:lo + BATCH]
                         improve(own, squares, contexts(parts, some.first, now), some.ids[now], parts[now] // MEMBERS, ways)
@@ -262,7 +267,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word", "part").agg(F.sum("n").alias("n")))
 
 
-def with_odds(texts: DataFrame, counts: DataFrame) -> DataFrame:
+def with_odds(texts: DataFrame, counts: DataFrame, scratch: tables.Scratch) -> DataFrame:
     """Join to each row of ``texts`` the log-odds of the choices between words of the same part."""
     def odds(group: pa.Table) -> pa.RecordBatch:
         word = group["word"].to_numpy()
@@ -275,21 +280,27 @@ def with_odds(texts: DataFrame, counts: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 words = np.frombuffer(batch.column("words")[row].as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), batch.column("block")[row].as_py())), pa.array(words)], names=["block", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), batch.column("block")[row].as_py())), pa.array(np.arange(len(words)), pa.int32()), pa.array(words)],
+                                                 names=["block", "at", "word"])
 
     def gather(group: pa.Table) -> pa.RecordBatch:
-        order = pa.array(np.argsort(group["word"].to_numpy().view(np.uint64)))
+        order = pa.array(np.argsort(group["at"].to_numpy()))
         lower = group["lower"].combine_chunks().take(order)
         n = lower.to_numpy(zero_copy_only=False)
         return pa.RecordBatch.from_arrays([group["block"][:1].combine_chunks(), pa.array([b"".join(n)], pa.binary()),
                                            pa.array([np.array([len(x) // 4 for x in n], np.uint8).tobytes()], pa.binary())], names=["block", "lower", "n_lower"])
 
-    within = counts.repartition("part").sortWithinPartitions("part", "word").mapInArrow(by_chunk(odds, "part"), "word long, lower binary")
-    dealt = texts.select("block", "words").mapInArrow(used, "block long, word long").join(within, "word")
-    gathered = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(by_group(gather, "block"), "block long, lower binary, n_lower binary")
+    # Each step is written, which frees the disk that its shuffles took.
+    within = scratch.keep(counts.repartition("part").sortWithinPartitions("part", "word").mapInArrow(by_chunk(odds, "part"), "word long, lower binary"))
+    dealt = texts.select("block", "words").mapInArrow(used, "block long, at int, word long").join(within, "word").select("block", "at", "lower")
+    gathered = scratch.keep(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(
+        by_group(gather, "block"), "block long, lower binary, n_lower binary"))
+    scratch.drop(within)
     none = F.lit(b"")
-    return (texts.join(gathered, "block", "left")
-            .withColumns({"lower": F.coalesce("lower", none), "n_lower": F.coalesce("n_lower", none)}))
+    joined = scratch.keep(texts.join(gathered, "block", "left")
+                          .withColumns({"lower": F.coalesce("lower", none), "n_lower": F.coalesce("n_lower", none)}))
+    scratch.drop(gathered)
+    return joined
 
 
 def text_log_probability(net: list[np.ndarray], texts: Texts, ways: Choices) -> np.ndarray:
@@ -337,7 +348,7 @@ def score_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = counts.groupBy("part").agg(F.sum("n").alias("n")).toArrow()
     uses[rows["part"].to_numpy()] = rows["n"].to_numpy()
     upper = spark.sparkContext.broadcast(upper_odds(uses))
-    texts = scratch.keep(with_odds(read, counts))
+    texts = with_odds(read, counts, scratch)
     scratch.drop(read, counts)
     shared = spark.sparkContext.broadcast(train(texts.drop("names"), upper))
 

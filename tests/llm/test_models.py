@@ -141,3 +141,8 @@ def test_words_of_one_ending_and_frequency_are_told_apart_by_context(spark):
     right, wrong = "north bakito south ramito " * 10, "north ramito south bakito " * 10
     got = likelihood.score_likelihood(documents(spark, list(enumerate(texts)) + [(900, right), (901, wrong)])).toPandas().set_index("doc_id")
     assert got.mean_log_probability[900] > got.mean_log_probability[901] + 0.3
+
+
+def test_every_word_is_predicted_once_in_training():
+    rounds = [likelihood.targets(100, turn, likelihood.ROUNDS) for turn in range(likelihood.ROUNDS)]
+    assert sorted(np.concatenate(rounds)) == list(range(100))
