@@ -37,7 +37,7 @@ class ModelBundle:
 def save_bundle(spark: SparkSession, bundle: ModelBundle, folder: str) -> None:
     """Write the bundle as the newest version in ``folder``; readers see it once it is whole."""
     version = new_version(folder)
-    rows = bundle.ensemble.to_rows()
+    rows = pa.Table.from_pandas(bundle.ensemble.to_rows(), preserve_index=False)
     schema = T.StructType([T.StructField("tree", T.IntegerType()), T.StructField("cls", T.IntegerType()),
                            T.StructField("node", T.IntegerType()), T.StructField("feature", T.IntegerType()),
                            T.StructField("threshold", T.DoubleType()), T.StructField("left", T.IntegerType()),

@@ -11,7 +11,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="flowsentry-test-")
     s = build_session("local[4]", "flowsentry-tests", shuffle_partitions=4,
                       conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-                            "spark.driver.memory": "6g"})
+                            "spark.driver.memory": "6g",
+                            # Off by default in Spark, so the jobs must work without it.
+                            "spark.sql.execution.arrow.pyspark.enabled": "false"})
     yield s
     s.stop()
 
