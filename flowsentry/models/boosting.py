@@ -1,4 +1,5 @@
 """Softmax gradient boosting on a bounded, balanced sample, one tree per class in parallel.
+(``histogram_boosting`` fits on all rows instead.)
 
 Within a round the trees of all classes depend only on the margins at its start, so
 each is grown by a task of its own and a round is one Spark job. The fit rows are at
@@ -37,16 +38,18 @@ class BoostParams:
     min_child_samples: int = 1
     bins: int = 255
     seed: int = 42
-    rows_per_class: int = 2_000
+    rows_per_class: int | None = 2_000
 
 
 DEPTHWISE = dict(l2=1.0, subsample=0.8, min_child_weight=1.0, growth="depthwise")
 LEAFWISE = dict(l2=0.0, subsample=1.0, min_child_weight=1e-3, growth="leafwise", max_leaves=63, min_child_samples=20)
 
 
-def balanced_sample(train: DataFrame, rows_per_class: int, seed: int) -> DataFrame:
-    """At most ``rows_per_class`` rows of each label_id, the same ones in any partitioning."""
+def balanced_sample(train: DataFrame, rows_per_class: int | None, seed: int) -> DataFrame:
+    """At most ``rows_per_class`` rows of each label_id (None: all), the same ones in any partitioning."""
     draw = F.xxhash64(F.lit(seed), "features", "label_id")
+    if rows_per_class is None:
+        return train.select("features", "label_id", draw.alias("__draw"))
     first = Window.partitionBy("label_id").orderBy("__draw")
     return (train.select("features", "label_id").withColumn("__draw", draw).withColumn("__n", F.row_number().over(first))
             .where(F.col("__n") <= rows_per_class).drop("__n"))
@@ -57,13 +60,18 @@ def softmax(m: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def drawn_rows(key: np.ndarray, turn: int, p: BoostParams) -> np.ndarray:
+    """The rows of a round's subsample. It depends on a row's values and the round, not on where the row lies."""
+    return np.flatnonzero(np.random.default_rng([p.seed, turn]).permutation(1 << 16)[key & 0xFFFF] < p.subsample * (1 << 16))
+
+
 def _histogram(flat: np.ndarray, rows: np.ndarray, values: list[np.ndarray], size: int) -> np.ndarray:
     """Sums of each value by (feature, bin) over some rows; ``flat`` holds feature * bins + bin."""
     keys, width = flat[rows].ravel(), flat.shape[1]
     return np.stack([np.bincount(keys, np.repeat(v[rows], width), size) for v in values])
 
 
-def _best_split(hist: np.ndarray, n_feat: int, p: BoostParams) -> tuple[float, int, int]:
+def best_split(hist: np.ndarray, n_feat: int, p: BoostParams) -> tuple[float, int, int]:
     """Gain, feature and bin of the best split of a node; gain 0 when none is allowed."""
     g, h, n = hist.reshape(3, n_feat, -1)
     total_g, total_h, total_n = g[0].sum(), h[0].sum(), n[0].sum()
@@ -92,7 +100,7 @@ def grow_tree(bins: np.ndarray, n_bins: int, g: np.ndarray, h: np.ndarray, rows:
         leaf = -p.learning_rate * total_g / (total_h + p.l2) if total_h + p.l2 > 0 else 0.0
         for key, v in zip(tree, (-1, -1, -1, -1, float(len(rows)), float(leaf))):
             tree[key].append(v)
-        gain, feature, cut = _best_split(hist, n_feat, p) if depth < p.max_depth else (0.0, -1, -1)
+        gain, feature, cut = best_split(hist, n_feat, p) if depth < p.max_depth else (0.0, -1, -1)
         return -gain, node, rows, depth, hist, feature, cut
 
     open_nodes = [add(rows, 0, _histogram(flat, rows, values, size))]
@@ -121,8 +129,12 @@ def bin_edges(X: np.ndarray, bins: int) -> list[np.ndarray]:
 
 
 def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams) -> Ensemble:
-    """Fit a softmax booster on (features array<double>, label_id int) rows."""
+    """Fit a softmax booster on (features array<double>, label_id int) rows: on at most
+    ``rows_per_class`` of each class, or on all of them where that is None."""
     spark, p = train.sparkSession, params
+    if p.rows_per_class is None:
+        from .histogram_boosting import fit_on_all_rows
+        return fit_on_all_rows(train, n_classes, p)
     ship_package(spark)
     rows = balanced_sample(train, p.rows_per_class, p.seed).orderBy("label_id", "__draw").toArrow()
     y, key = rows["label_id"].to_numpy(), rows["__draw"].to_numpy()
@@ -137,8 +149,7 @@ def fit_boosted(train: DataFrame, n_classes: int, params: BoostParams) -> Ensemb
     for turn in range(p.rounds):
         probability = softmax(margins)
         losses.append(float(-np.log(np.maximum(probability[truth], 1e-300)).mean()))
-        # The draw depends on a row's values and the round, not on where the row lies.
-        drawn = np.flatnonzero(np.random.default_rng([p.seed, turn]).permutation(1 << 16)[key & 0xFFFF] < p.subsample * (1 << 16))
+        drawn = drawn_rows(key, turn, p)
         now = spark.sparkContext.broadcast((probability.astype(np.float32), drawn))
 
         def grow(batches, now=now):

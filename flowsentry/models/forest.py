@@ -20,8 +20,8 @@ from .ensemble import Ensemble, Tree
 
 def fit_forest(train: DataFrame, n_classes: int, num_trees: int = 100, max_depth: int = 20,
                min_instances_per_node: int = 2, seed: int = 42, max_bins: int = 256,
-               rows_per_class: int = 2_000) -> Ensemble:
-    """Fit on at most ``rows_per_class`` (features array<double>, label_id int) rows of each class.
+               rows_per_class: int | None = 2_000) -> Ensemble:
+    """Fit on at most ``rows_per_class`` (features array<double>, label_id int) rows of each class (None: all).
 
     MLlib has no minimum node size for splitting; ``min_instances_per_node=2``
     (each child keeps at least 2 rows, so a node needs at least 4) is the

@@ -23,6 +23,10 @@ from .preparation import (TARGET, feature_state, label_table, prepared_dir, read
                           tables_fingerprint)
 
 
+#: Rows of each class that models are fitted on by default.
+ROWS_PER_CLASS = 2_000
+
+
 def family_params(family: str) -> dict:
     if family == "random_forest":
         return {"num_trees": 100, "max_depth": 20, "min_instances_per_node": 2, "seed": 42}
@@ -37,11 +41,11 @@ def models_root(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "models", tables_fingerprint(spark, tables_dir, TARGET))
 
 
-def fit_family(spark: SparkSession, folder: str, family: str) -> ModelBundle:
-    """Fit one family on the prepared training side of ``folder``."""
+def fit_family(spark: SparkSession, folder: str, family: str, rows_per_class: int | None = ROWS_PER_CLASS) -> ModelBundle:
+    """Fit one family on the prepared training side of ``folder``: on a balanced sample, or on all of it with None."""
     train = read_prepared_dir(spark, folder, "train").select("features", "label_id")
     classes = label_table(spark, folder)
-    params = family_params(family)
+    params = {**family_params(family), "rows_per_class": rows_per_class}
     if family == "random_forest":
         ens = fit_forest(train, len(classes), **params)
     else:
@@ -51,12 +55,13 @@ def fit_family(spark: SparkSession, folder: str, family: str) -> ModelBundle:
                        [r["mean"] for r in st], [r["scale"] for r in st], classes)
 
 
-def trained(spark: SparkSession, tables_dir: str, family: str, refit: bool = False) -> tuple[ModelBundle, str]:
+def trained(spark: SparkSession, tables_dir: str, family: str, refit: bool = False,
+            rows_per_class: int | None = ROWS_PER_CLASS) -> tuple[ModelBundle, str]:
     """The saved bundle of ``family`` for these tables, fitted and saved when absent or with ``refit``."""
     folder = prepared_dir(spark, tables_dir)
-    target = f"{models_root(spark, tables_dir)}/{family}"
+    target = f"{models_root(spark, tables_dir)}/{family}" + ("" if rows_per_class == ROWS_PER_CLASS else f"-of-{rows_per_class or 'all'}-rows")
     if refit or saved_bundle(spark, target) is None:
-        bundle = fit_family(spark, folder, family)
+        bundle = fit_family(spark, folder, family, rows_per_class)
         save_bundle(spark, bundle, target)
     return load_bundle(spark, target), target
 
@@ -69,11 +74,11 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, bundle: ModelBundl
 
 
 def _train_job(family: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        bundle, _ = trained(spark, tables_dir, family)
+    def job(spark: SparkSession, tables_dir: str, rows_per_class: int | None = ROWS_PER_CLASS) -> DataFrame:
+        bundle, _ = trained(spark, tables_dir, family, rows_per_class=rows_per_class)
         return holdout_predictions(spark, tables_dir, bundle)
     job.__name__ = f"train_{family}"
-    job.__doc__ = f"Fit (or reload) the {family.replace('_', ' ')} model and score the holdout."
+    job.__doc__ = f"Fit (or reload) the {family.replace('_', ' ')} model and score the holdout. It is fitted on at most ``rows_per_class`` rows of each class; None takes all rows."
     return job
 
 
