@@ -17,7 +17,7 @@ def _samples(spark, tables_dir):
     return read_table(spark, tables_dir, "metric_samples")
 
 
-def _sql_quantile(q: float, cum: list[str]) -> str:
+def sql_quantile(q: float, cum: list[str]) -> str:
     """DuckDB form of histogram_quantile over cumulative count columns (total last)."""
     n = cum[-1]
     expr = f"{_B[-1]}"
@@ -60,7 +60,7 @@ LATENCY_QUANTILES_SQL = (
     + ", ".join(f"count(*) FILTER (WHERE duration_s <= {b}) AS c{i}" for i, b in enumerate(_B))
     + f", count(*) AS c{len(_B)} FROM http_requests GROUP BY ALL) "
     f"SELECT window_start, instance, handler, c{len(_B)}::BIGINT AS requests, "
-    f"({_sql_quantile(0.5, _CUM)})::DOUBLE AS p50, ({_sql_quantile(0.95, _CUM)})::DOUBLE AS p95 FROM a")
+    f"({sql_quantile(0.5, _CUM)})::DOUBLE AS p50, ({sql_quantile(0.95, _CUM)})::DOUBLE AS p95 FROM a")
 
 
 def error_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +103,9 @@ def alert_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _PCUM = [f"p{i}" for i in range(len(_B) + 1)]
+#: Columns p0, p1, ...: scoring requests up to each latency bound, then all of them.
+SQL_LATENCY_COUNTS = (", ".join(f"count(*) FILTER (WHERE handler = '/predict' AND duration_s <= {b}) AS p{i}" for i, b in enumerate(_B))
+                      + f", count(*) FILTER (WHERE handler = '/predict') AS p{len(_B)}")
 SQL_ALERTS = (
     """h AS (SELECT epoch_us(request_ts) AS t, instance, handler, status, duration_s FROM http_requests),
 m AS (SELECT epoch_us(sampled_at) AS t, instance, metric, value FROM metric_samples),
@@ -111,14 +114,13 @@ rng AS (SELECT (ceil(min(t) / 30000000.0) * 30000000)::BIGINT AS lo, (floor(max(
 ev AS (SELECT unnest(range(lo, hi + 1, 30000000)) AS e FROM rng),
 inst AS (SELECT instance FROM h UNION SELECT instance FROM m),
 req AS (SELECT ev.e, h.instance, count(*) AS n, count(*) FILTER (WHERE h.status BETWEEN 500 AND 599) AS err, """
-    + ", ".join(f"count(*) FILTER (WHERE h.handler = '/predict' AND h.duration_s <= {b}) AS p{i}" for i, b in enumerate(_B))
-    + f""", count(*) FILTER (WHERE h.handler = '/predict') AS p{len(_B)}
+    + SQL_LATENCY_COUNTS + f"""
         FROM ev JOIN h ON h.t > ev.e - 300000000 AND h.t <= ev.e GROUP BY ALL),
 g AS (SELECT ev.e, m.instance, m.metric, arg_max(m.value, m.t) AS v
       FROM ev JOIN m ON m.t > ev.e - 300000000 AND m.t <= ev.e WHERE m.metric IN ('up', 'drift_detected') GROUP BY ALL),
 cond AS (
   SELECT e, instance, 'APIHighErrorRate' AS alertname FROM req WHERE n > 0 AND err > 0.05 * n
-  UNION ALL SELECT e, instance, 'HighPredictionLatency' FROM req WHERE p{len(_B)} > 0 AND ({_sql_quantile(0.95, _PCUM)}) > 2.0
+  UNION ALL SELECT e, instance, 'HighPredictionLatency' FROM req WHERE p{len(_B)} > 0 AND ({sql_quantile(0.95, _PCUM)}) > 2.0
   UNION ALL SELECT e, instance, 'APIDown' FROM g WHERE metric = 'up' AND v = 0
   UNION ALL SELECT e, instance, 'DataDriftDetected' FROM g WHERE metric = 'drift_detected' AND v = 1),
 rules AS (SELECT * FROM (VALUES ('APIDown', 60, 'critical'), ('APIHighErrorRate', 120, 'warning'),
