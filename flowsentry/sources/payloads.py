@@ -66,11 +66,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                         .when((F.col("body_key") == "flows") & is_json_array(body["flows"]), feat_of)))
 
 
+def _each(rows: DataFrame, arrays: str, position: str, entry: str, *keep: str) -> DataFrame:
+    """One row per entry of ``arrays``.
+
+    An inner explode makes Spark filter out empty arrays first, for which it would parse the bodies once
+    more; the outer one doesn't.
+    """
+    return rows.select(*keep, F.posexplode_outer(arrays).alias(position, entry)).where(F.col(position).isNotNull())
+
+
 def scan_flows(requests: DataFrame) -> DataFrame:
     """One row per submitted flow: request_id, position, endpoint, received_at, n_values, features."""
     parsed = parse_requests(requests)
-    rows = parsed.select("request_id", "endpoint", "received_at",
-                         F.posexplode("flow_texts").alias("position", "text"))
+    rows = _each(parsed, "flow_texts", "position", "text", "request_id", "endpoint", "received_at")
     feats = number_array(F.col("text"))
     return rows.select("request_id", F.col("position").cast("int"), "endpoint", "received_at",
                        F.when(feats.isNotNull(), F.size(feats)).cast("int").alias("n_values"),
@@ -99,7 +107,8 @@ def _checked(requests: DataFrame, n_features: int) -> DataFrame:
               .when(wrong_len, "wrong_length")
               .when(non_numeric, "non_numeric")
               .when(non_finite, "non_finite"))
-    return v.withColumn("reason", reason)
+    # A filter can't pass a generator, so filters on the reason don't parse the body again below this point.
+    return v.withColumn("reason", F.explode_outer(F.array(reason)))
 
 
 def validate_requests(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -118,6 +127,6 @@ def valid_flows(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
 
     The flows are the very arrays that were validated.
     """
-    return (_checked(requests, n_features).where("reason IS NULL")
-            .select("request_id", "endpoint", "received_at", F.posexplode("arrays").alias("position", "features"))
-            .select("request_id", "position", "endpoint", "received_at", "features"))
+    valid = _checked(requests, n_features).where("reason IS NULL")
+    return _each(valid, "arrays", "position", "features", "request_id", "endpoint", "received_at").select(
+        "request_id", "position", "endpoint", "received_at", "features")

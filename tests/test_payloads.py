@@ -110,3 +110,10 @@ def test_only_validated_arrays_become_flows(spark):
     df = spark.createDataFrame(bodies, "request_id long, endpoint string, payload string").withColumn("received_at", F.lit(None).cast("timestamp"))
     assert {r.request_id: r.reason for r in P.validate_requests(df).collect()} == {1: None, 2: "non_numeric", 3: "non_finite"}
     assert [(r.request_id, r.position, r.features) for r in P.valid_flows(df).collect()] == [(1, 0, good)]
+
+
+def test_no_filter_parses_a_body_again(spark):
+    requests = spark.createDataFrame([(1, "/predict", None, "{}")], "request_id long, endpoint string, received_at timestamp, payload string")
+    for jobs in (P.valid_flows(requests), P.validate_requests(requests).where("NOT valid"), P.scan_flows(requests)):
+        plan = jobs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [line for line in plan if "Filter" in line and ("from_json" in line or "parse_json" in line)]
