@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import bounded_broadcast, seeded_uniform
-from ..session import ship_package
+from ..session import ensure_checkpoint_dir, ship_package
 
 BUCKET_TARGET = 200_000
 MAX_GROUPS = 10_000
@@ -172,12 +172,10 @@ def _knn_block(k_of: dict, n_feat: int):
         cid = cands["cid"].to_numpy(np.int64)
         cocc = cands["cocc"].to_numpy(np.int64)
         cn = (C * C).sum(1)
-        kk = min(k, C.shape[0] - 1)
-        if kk <= 0:
-            return empty
+        kk = min(k, C.shape[0])
         pos = {(a, b): j for j, (a, b) in enumerate(zip(cid.tolist(), cocc.tolist()))}
         parts = []
-        margin = min(kk + 8, C.shape[0] - 1)
+        margin = min(kk + 8, C.shape[0])
         for s0 in range(0, Q.shape[0], 256):
             Qs = Q[s0:s0 + 256]
             rows_here = np.arange(s0, s0 + Qs.shape[0])
@@ -205,7 +203,7 @@ def _knn_block(k_of: dict, n_feat: int):
             if len(wide):
                 r_idx = r_idx[~np.isin(r_idx, wide)]
                 c_idx = near.ravel()[ok][~np.isin(np.repeat(np.arange(Qs.shape[0]), margin)[ok], wide)]
-                wr, wc = np.nonzero(approx[wide] <= (kth[wide] + slack[wide])[:, None])
+                wr, wc = np.nonzero((approx[wide] <= (kth[wide] + slack[wide])[:, None]) & np.isfinite(approx[wide]))
                 r_idx = np.concatenate([r_idx, wide[wr]])
                 c_idx = np.concatenate([c_idx, wc])
             d = np.sqrt(((C[c_idx] - Qs[r_idx]) ** 2).sum(1))
@@ -224,32 +222,105 @@ def _knn_block(k_of: dict, n_feat: int):
     return run
 
 
+#: Rows of a class around one pivot, on average, and the most pivots of a class.
+CELL_ROWS, MAX_PIVOTS = 2048, 1024
+
+
+def _to_pivots(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of each row to each pivot, from plain differences, which keep small distances between large values."""
+    return np.stack([np.sqrt(((x - p) ** 2).sum(1)) for p in pivots], 1)
+
+
+def _into_cells(pivots: dict[str, np.ndarray]):
+    """Put each row into the cell of its nearest pivot."""
+    def run(batches):
+        for rows in batches:
+            for label, part in rows.groupby("label"):
+                far = _to_pivots(np.stack(part["features"]), pivots[label])
+                yield part.assign(cell=far.argmin(1).astype("int32"), away=far.min(1))
+    return run
+
+
+def _cells_in_reach(pivots: dict[str, np.ndarray], radius: dict[str, np.ndarray]):
+    """Send each row to the other cells that may hold a row as near as ``reach``, its k-th neighbour so far.
+
+    A cell is out of reach if its whole ball is, or the plane midway between its pivot and the row's own.
+    """
+    def run(batches):
+        for rows in batches:
+            for label, part in rows.groupby("label"):
+                p, home = pivots[label], part["cell"].to_numpy()
+                far, between = _to_pivots(np.stack(part["features"]), p), _to_pivots(p, p)[home]
+                own = far[np.arange(len(home)), home][:, None]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    # Less what rounding may add.
+                    plane = np.where(between > 0, ((far - own) * (far + own) - 1e-14 * far ** 2) / (2 * between), 0.0)
+                nearest = np.maximum(plane, far * (1 - 1e-12) - radius[label])
+                near = (nearest <= part["reach"].to_numpy()[:, None]) & (radius[label] >= 0)
+                near[np.arange(len(home)), home] = False
+                row, cell = np.nonzero(near)
+                yield part.iloc[row].assign(cell=cell.astype("int32"))[["label", "cid", "cocc", "features", "cell"]]
+    return run
+
+
+def _search_cells(queries: DataFrame, homes: DataFrame, k_of: dict[str, int]) -> DataFrame:
+    """The k nearest rows of its cell for each query, in blocks of about QUERY_BLOCK queries."""
+    blocks = queries.groupBy("label", "cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("cid", "cocc"), "blocks").alias("block")
+    key, values = ["label", "cell", "block"], ["cid", "cocc", "features"]
+    asked = queries.join(blocks, ["label", "cell"]).select("label", "cell", block, *values)
+    held = homes.join(blocks, ["label", "cell"]).select("label", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *values)
+    held = held.toDF(*held.columns)  # columns of its own, as both sides may be the same table
+    schema = "qid long, qocc int, rank int, label string, nid long, nocc int, distance double"
+    return asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(_knn_block(k_of, 0), schema)
+
+
+def _cells(base: DataFrame, counts: dict[str, int], seed: int) -> tuple[DataFrame, dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Rows with their cell, and the pivots and radius of each class's cells (-1: empty)."""
+    wanted = {c: min(MAX_PIVOTS, -(-n // CELL_ROWS)) for c, n in counts.items()}
+    draw = Window.partitionBy("label").orderBy(seeded_uniform(seed, "pivot", "cid", "cocc"), "cid", "cocc")
+    most = max(wanted.values(), default=0)
+    drawn = base.select("label", "features", F.row_number().over(draw).alias("n")).where(F.col("n") <= most).collect()
+    pivots = {c: np.array([r["features"] for r in drawn if r["label"] == c and r["n"] <= n]) for c, n in wanted.items()}
+    kind = "label string, cid long, cocc int, features array<double>, cell int, away double"
+    homes = base.mapInPandas(_into_cells(pivots), kind).checkpoint()
+    radius = {c: np.full(len(p), -1.0) for c, p in pivots.items()}
+    for r in homes.groupBy("label", "cell").agg(F.max("away").alias("away")).collect():
+        radius[r["label"]][r["cell"]] = r["away"]
+    return homes, pivots, radius
+
+
 def class_neighbors(pop: DataFrame, label: str = "label", key: str = "flow_id", occ: str | None = None,
                     k: int = 5, seed: int = 42) -> DataFrame:
     """Exact k = min(k, n_c - 1) nearest same-class rows by Euclidean distance.
 
     ``pop`` has ``label``, a key, an optional occurrence column and ``features``
-    (array<double>). Query rows are cut into blocks of QUERY_BLOCK; each block is
-    co-grouped with every candidate of its class, and a block computes its
-    distance tile with one matrix product, then re-checks the few candidates
-    that can still be in the top k with exact differences. Equal distances go to
-    the smaller key. Output: qid, qocc, rank, label, nid, nocc, distance.
+    (array<double>). Each class is parted into cells around pivots. A row first searches
+    its own cell; the k-th distance found there rules out most other cells, and it only visits
+    the rest. Equal distances go to the smaller key. Output: qid, qocc, rank, label, nid,
+    nocc, distance.
     """
     ship_package(pop.sparkSession)
+    ensure_checkpoint_dir(pop.sparkSession)
     base = pop.select(F.col(label).alias("label"), F.col(key).alias("cid"),
-                      (F.col(occ) if occ else F.lit(0)).cast("int").alias("cocc"), "features")
-    base = base.withColumn("__u", seeded_uniform(seed, "knn-block", "cid", "cocc"))
+                      (F.col(occ) if occ else F.lit(0)).cast("int").alias("cocc"), F.col("features").cast("array<double>").alias("features"))
     counts = group_counts(base, "label")
     k_of = {c: min(k, n - 1) for c, n in counts.items()}
-    ranked = rank_in_group(base, "label", "__u", ["cid", "cocc"], counts)
-    queries = ranked.withColumn("block", (F.col("idx") / QUERY_BLOCK).cast("long")).drop("__u", "idx")
-    blocks = queries.select(F.col("label").alias("label"), F.col("block").alias("block")).distinct()
-    cands = base.select(*[F.col(c).alias(c) for c in ("label", "cid", "cocc", "features")]).join(blocks, "label")
-    cands = cands.select(*[F.col(c).alias(c) for c in cands.columns])
-    schema = "qid long, qocc int, rank int, label string, nid long, nocc int, distance double"
-    return (queries.groupBy("label", "block")
-            .cogroup(cands.groupBy("label", "block"))
-            .applyInPandas(_knn_block(k_of, 0), schema))
+    homes, pivots, radius = _cells(base, counts, seed)
+    found = _search_cells(homes, homes, k_of)
+    if max(map(len, pivots.values()), default=0) > 1:
+        found = found.checkpoint()
+        elsewhere = _search_cells(visits(homes, found, pivots, radius, k), homes, k_of)
+        best = Window.partitionBy("label", "qid", "qocc").orderBy("distance", "nid", "nocc")
+        found = found.union(elsewhere).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return found
+
+
+def visits(homes: DataFrame, found: DataFrame, pivots: dict[str, np.ndarray], radius: dict[str, np.ndarray], k: int) -> DataFrame:
+    """Each row once for every other cell that may hold one of its k nearest."""
+    reach = found.where(F.col("rank") == k).select("label", F.col("qid").alias("cid"), F.col("qocc").alias("cocc"), F.col("distance").alias("reach"))
+    rows = homes.join(reach, ["label", "cid", "cocc"], "left").na.fill(float("inf"), ["reach"])
+    return rows.mapInPandas(_cells_in_reach(pivots, radius), "label string, cid long, cocc int, features array<double>, cell int")
 
 
 # --------------------------------------------------------------------------- SMOTE

@@ -72,6 +72,33 @@ def test_neighbours_match_brute_force(spark):
         assert mine["distance"].tolist() == pytest.approx([x for x, _ in d])
 
 
+def test_neighbours_across_cells_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(S, "CELL_ROWS", 40)
+    monkeypatch.setattr(S, "QUERY_BLOCK", 70)
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-50, 50, size=(12, 4)) * 1e6
+    spread = np.concatenate([centres[rng.integers(0, 12, 700)] + rng.integers(0, 6, size=(700, 4)),  # clusters, with many ties
+                             np.tile(centres[3], (90, 1)), rng.normal(size=(10, 4)) * 1e9]).astype(float)  # a crowd of equal rows, and outliers
+    labels = ["a" if i % 4 else "b" for i in range(len(spread))]
+    pop = spark.createDataFrame([(i, label, x.tolist()) for i, (label, x) in enumerate(zip(labels, spread))], "flow_id long, label string, features array<double>")
+    got = {(r.qid, r["rank"]): (r.distance, r.nid) for r in S.class_neighbors(pop, "label", "flow_id").collect()}
+    for c in "ab":
+        own = np.array([i for i, label in enumerate(labels) if label == c])
+        d = np.sqrt(((spread[own][:, None] - spread[own][None]) ** 2).sum(2))
+        np.fill_diagonal(d, np.inf)
+        for i, row in zip(own, d):
+            best = np.lexsort((own, row))[:5]
+            assert [got[i, rank] for rank in range(1, 6)] == [(row[j], own[j]) for j in best]
+    assert len(got) == 5 * len(spread)
+    # Rows of a cluster don't visit the cells of others.
+    base = pop.select("label", F.col("flow_id").alias("cid"), F.lit(0).alias("cocc"), "features")
+    counts = S.group_counts(base, "label")
+    homes, pivots, radius = S._cells(base, counts, 42)
+    found = S._search_cells(homes, homes, dict.fromkeys("ab", 5))
+    everywhere = sum(n * (len(pivots[c]) - 1) for c, n in counts.items())
+    assert S.visits(homes, found, pivots, radius, 5).count() < everywhere / 4
+
+
 def test_smote_rows_lie_on_neighbour_segments(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(30, 4))
