@@ -8,10 +8,12 @@ streaming plans.
 """
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import window_start
+from ..session import ship_package
 
 LATENCY_BOUNDS = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0)
 MICROS = 1_000_000
@@ -124,6 +126,24 @@ def _expand(slot_rows: DataFrame, step: int = STEP_SECONDS, lookback: int = LOOK
     return fanned.withColumn("e", F.col("slot") + F.col("__k") * F.lit(step * MICROS)).drop("__k")
 
 
+def request_slots(http: DataFrame, bounds=LATENCY_BOUNDS) -> DataFrame:
+    """Requests per instance and 30-second slot, named by the instant that ends it: all, errors, and scoring ones by latency."""
+    pred = F.col("handler") == LATENCY_HANDLER
+    return (http.withColumn("slot", _ceil_step(F.col("request_ts")))
+            .groupBy("instance", "slot")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status").between(500, 599)).alias("err"),
+                 *[F.count_if(pred & (F.col("duration_s") <= F.lit(b))).alias(f"c{i}") for i, b in enumerate(bounds)],
+                 F.count_if(pred).alias(f"c{len(bounds)}")))
+
+
+def gauge_slots(samples: DataFrame) -> DataFrame:
+    """The latest value of the alerting gauges per instance, metric and slot."""
+    return (samples.where(F.col("metric").isin("up", "drift_detected"))
+            .withColumn("slot", _ceil_step(F.col("sampled_at")))
+            .groupBy("instance", "metric", "slot")
+            .agg(F.max("sampled_at").alias("ts"), F.max_by("value", "sampled_at").alias("value")))
+
+
 def alert_conditions(http: DataFrame, samples: DataFrame, first_e: int, last_e: int,
                      bounds=LATENCY_BOUNDS) -> DataFrame:
     """True alert conditions per (e, alertname, instance), e in [first_e, last_e] (epoch micros).
@@ -131,12 +151,11 @@ def alert_conditions(http: DataFrame, samples: DataFrame, first_e: int, last_e:
     Events are pre-aggregated per 30-second slot before being fanned out to the
     ten instants that see them, so the fan-out multiplies slot aggregates, not rows.
     """
-    pred = F.col("handler") == LATENCY_HANDLER
-    req_slots = (http.withColumn("slot", _ceil_step(F.col("request_ts")))
-                 .groupBy("instance", "slot")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status").between(500, 599)).alias("err"),
-                      *[F.count_if(pred & (F.col("duration_s") <= F.lit(b))).alias(f"c{i}") for i, b in enumerate(bounds)],
-                      F.count_if(pred).alias(f"c{len(bounds)}")))
+    return slot_conditions(request_slots(http, bounds), gauge_slots(samples), first_e, last_e, bounds)
+
+
+def slot_conditions(req_slots: DataFrame, g_slots: DataFrame, first_e: int, last_e: int, bounds=LATENCY_BOUNDS) -> DataFrame:
+    """``alert_conditions`` from slots; a slot may come in several rows."""
     cnames = [f"c{i}" for i in range(len(bounds) + 1)]
     req = (_expand(req_slots).groupBy("instance", "e")
            .agg(F.sum("n").alias("n"), F.sum("err").alias("err"), *[F.sum(c).alias(c) for c in cnames]))
@@ -145,10 +164,6 @@ def alert_conditions(http: DataFrame, samples: DataFrame, first_e: int, last_e:
         F.when((F.col("n") > 0) & (F.col("err") > F.lit(ERROR_RATE_LIMIT) * F.col("n")), F.lit("APIHighErrorRate")),
         F.when((F.col(cnames[-1]) > 0) & (p95 > F.lit(LATENCY_LIMIT_S)), F.lit("HighPredictionLatency")))).alias("alertname"))
 
-    gauges = samples.where(F.col("metric").isin("up", "drift_detected"))
-    g_slots = (gauges.withColumn("slot", _ceil_step(F.col("sampled_at")))
-               .groupBy("instance", "metric", "slot")
-               .agg(F.max("sampled_at").alias("ts"), F.max_by("value", "sampled_at").alias("value")))
     g = (_expand(g_slots).groupBy("instance", "metric", "e").agg(F.max_by("value", "ts").alias("value")))
     g_alerts = g.select("e", "instance", F.when((F.col("metric") == "up") & (F.col("value") == 0), F.lit("APIDown"))
                         .when((F.col("metric") == "drift_detected") & (F.col("value") == 1), F.lit("DataDriftDetected"))
@@ -205,59 +220,76 @@ def inhibit(alerts: DataFrame) -> DataFrame:
 GROUP_WAIT_S = 30
 GROUP_INTERVAL_S = 300
 REPEAT_INTERVAL_S = 12 * 3600
-NOTICE_SCHEMA = ("alertname string, severity string, notify_ts timestamp, kind string, "
-                 "instances array<string>, n_alerts int")
-
-
-def _notify_timeline(key, pdf):
-    """Notification timers for one (alertname, severity) group over its firing sets."""
-    import pandas as pd
-    name, severity = key
-    step = STEP_SECONDS * MICROS
-    sets = {int(e): tuple(sorted(s)) for e, s in zip(pdf["e"], pdf["instances"])}
-    out = []
-    if not sets:
-        return pd.DataFrame(out, columns=["alertname", "severity", "notify_ts", "kind", "instances", "n_alerts"])
-    start, end = min(sets), max(sets) + GROUP_INTERVAL_S * MICROS + step
-    sent, last_ts, since = (), None, None
-    t = start
-    while t <= end:
-        cur = sets.get(t, ())
-        if cur and since is None and not sent:
-            since = t
-        if since is not None and not sent:
-            if not cur:
+#: A notice, or (without ``notified_at``) how a group stands at the end: instances last told of, when, and since when it waits.
+NOTICE_SCHEMA = ("notified_at timestamp, alertname string, severity string, firing array<string>, resolved array<string>, "
+                 "last bigint, since bigint")
+
+
+def firing_changes(firing: DataFrame, last_e: int | None = None) -> DataFrame:
+    """When an instance starts or stops firing (``begins``), by alert name and severity, up to ``last_e``."""
+    step = F.lit(STEP_SECONDS * MICROS)
+    own = Window.partitionBy("alertname", "severity", "instance").orderBy("e")
+    rows = firing.select("alertname", "severity", "instance", F.unix_micros("eval_ts").alias("e")).distinct()
+    rows = rows.withColumn("before", F.lag("e").over(own)).withColumn("after", F.lead("e").over(own))
+    begins = F.when(F.col("before").isNull() | (F.col("e") - F.col("before") > step), F.struct("e", F.lit(True).alias("begins")))
+    ends = F.when(F.col("after").isNull() | (F.col("after") - F.col("e") > step), F.struct((F.col("e") + step).alias("e"), F.lit(False).alias("begins")))
+    changes = rows.select("alertname", "severity", "instance", F.explode(F.array_compact(F.array(begins, ends))).alias("c")).select(
+        "alertname", "severity", "instance", "c.e", "c.begins")
+    return changes if last_e is None else changes.where(F.col("e") <= last_e)
+
+
+def _notices(first_e: int, last_e: int):
+    """The notices of one group from its changes, going from one change or timer to the next."""
+    wait, interval, repeat = (s * MICROS for s in (GROUP_WAIT_S, GROUP_INTERVAL_S, REPEAT_INTERVAL_S))
+
+    def run(key, changes: pd.DataFrame, stands: pd.DataFrame) -> pd.DataFrame:
+        told, last, since, firing, out = set(), None, None, set(), []
+        for row in stands.itertuples():
+            told, last, since = set(row.firing), *(None if pd.isna(x) else int(x) for x in (row.last, row.since))
+        at = {first_e: []}
+        for row in changes.itertuples():
+            at.setdefault(row.e, []).append((row.begins, row.instance))
+        times = sorted(at)
+        for now, until in zip(times, [*times[1:], last_e + 1]):
+            for begins, instance in at[now]:
+                (firing.add if begins else firing.discard)(instance)
+            while firing or last is not None:
+                if last is None:
+                    since = now if since is None else since
+                due = max(now, since + wait if last is None else last + (repeat if firing == told else interval))
+                if due >= until:
+                    break
+                out.append((due, sorted(firing), sorted(told - firing), None, None))
+                told, last, since = set(firing), due if firing else None, None
+            if not firing and last is None:
                 since = None
-            elif t - since >= GROUP_WAIT_S * MICROS:
-                out.append((name, severity, t, "firing", list(cur), len(cur)))
-                sent, last_ts = cur, t
-        elif sent:
-            due = t - last_ts >= GROUP_INTERVAL_S * MICROS
-            if cur != sent and due:
-                if cur:
-                    out.append((name, severity, t, "firing", list(cur), len(cur)))
-                    sent, last_ts = cur, t
-                else:
-                    out.append((name, severity, t, "resolved", list(sent), len(sent)))
-                    sent, last_ts, since = (), None, None
-            elif cur == sent and cur and t - last_ts >= REPEAT_INTERVAL_S * MICROS:
-                out.append((name, severity, t, "firing", list(cur), len(cur)))
-                last_ts = t
-        t += step
-    res = pd.DataFrame(out, columns=["alertname", "severity", "notify_ts", "kind", "instances", "n_alerts"])
-    res["notify_ts"] = pd.to_datetime(res["notify_ts"], unit="us", utc=True)
-    return res
-
-
-def group_notifications(firing: DataFrame) -> DataFrame:
-    """Grouped notifications from firing alerts: first notice after the group wait, changes
-    at most every group interval, repeats after the repeat interval, and resolution notices.
-
-    Firing instances are collected per (group, instant) first, so a group's
-    timeline holds one small row per evaluation instant, never one row per alert.
+        out.append((None, sorted(told), [], last, since))
+        notices = pd.DataFrame(out, columns=["notified_at", "firing", "resolved", "last", "since"]).astype({"last": "Int64", "since": "Int64"})
+        notices["notified_at"] = pd.to_datetime(notices["notified_at"], unit="us", utc=True)
+        return notices.assign(alertname=key[0], severity=key[1])[[f.split()[0] for f in NOTICE_SCHEMA.split(", ")]]
+    return run
+
+
+def notify_groups(changes: DataFrame, first_e: int, last_e: int, stands: DataFrame | None = None) -> DataFrame:
+    """Notices of each (alertname, severity) at the instants from ``first_e`` to ``last_e``, and how each group stands then.
+
+    ``stands`` continues an earlier range. A group's task only reads changes, not instants.
+    """
+    ship_package(changes.sparkSession)
+    stands = changes.sparkSession.createDataFrame([], NOTICE_SCHEMA) if stands is None else stands
+    return changes.groupBy("alertname", "severity").cogroup(stands.groupBy("alertname", "severity")).applyInPandas(_notices(first_e, last_e), NOTICE_SCHEMA)
+
+
+def group_notifications(firing: DataFrame, first_e: int | None = None, last_e: int | None = None) -> DataFrame:
+    """Grouped notifications from firing alerts: the first notice after the group wait, changes at most
+    every group interval, repeats after the repeat interval. A notice lists the instances
+    that fire, and those that no longer do since the notice before.
+
+    Without a range, groups are followed until all is resolved.
     """
-    from ..session import ship_package
-    ship_package(firing.sparkSession)
-    per_instant = (firing.groupBy("alertname", "severity", F.unix_micros("eval_ts").alias("e"))
-                   .agg(F.sort_array(F.collect_set("instance")).alias("instances")))
-    return per_instant.groupBy("alertname", "severity").applyInPandas(_notify_timeline, NOTICE_SCHEMA)
+    ends = firing.agg(F.min(F.unix_micros("eval_ts")), F.max(F.unix_micros("eval_ts"))).first()
+    if ends[0] is None:
+        return firing.sparkSession.createDataFrame([], NOTICE_SCHEMA).drop("last", "since")
+    first_e = ends[0] if first_e is None else first_e
+    end = ends[1] + (GROUP_INTERVAL_S + STEP_SECONDS) * MICROS if last_e is None else last_e
+    return notify_groups(firing_changes(firing, last_e), first_e, end).where("notified_at IS NOT NULL").drop("last", "since")

@@ -147,4 +147,5 @@ SELECT * FROM f WHERE alertname NOT IN ('APIHighErrorRate', 'HighPredictionLaten
 
 def group_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications per (alertname, severity) group from the firing, non-inhibited alerts."""
-    return M.group_notifications(M.inhibit(alert_rules(spark, tables_dir)))
+    span = M.evaluation_range(_http(spark, tables_dir), _samples(spark, tables_dir))
+    return M.group_notifications(inhibit_alerts(spark, tables_dir), *(span or ()))

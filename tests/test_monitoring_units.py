@@ -1,5 +1,6 @@
 """Bucketed quantiles and notification timers on rows built here."""
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,11 +37,10 @@ def test_notifications_wait_group_and_resolve(spark):
     for k in range(4, 20):                     # b joins at 0:02
         rows.append((base + dt.timedelta(seconds=30 * k), "APIDown", "b", "critical"))
     df = spark.createDataFrame(rows, "eval_ts timestamp, alertname string, instance string, severity string")
-    out = M.group_notifications(df).orderBy("notify_ts").collect()
-    kinds = [(r["kind"], r["instances"], r["notify_ts"]) for r in out]
-    assert kinds[0] == ("firing", ["a"], base + dt.timedelta(seconds=30))
-    assert kinds[1] == ("firing", ["a", "b"], base + dt.timedelta(seconds=330))
-    assert kinds[-1][0] == "resolved"
+    out = M.group_notifications(df).orderBy("notified_at").collect()
+    assert [(r["firing"], r["resolved"], r["notified_at"]) for r in out] == [
+        (["a"], [], base + dt.timedelta(seconds=30)), (["a", "b"], [], base + dt.timedelta(seconds=330)),
+        ([], ["a", "b"], base + dt.timedelta(seconds=630))]
 
 
 def test_gap_resets_hold(spark):
@@ -64,7 +64,32 @@ def test_unchanged_group_repeats_after_twelve_hours(spark):
     base = dt.datetime(2026, 3, 2, 0, 0, 0)
     rows = [(base + dt.timedelta(seconds=30 * k), "DataDriftDetected", "a", "warning") for k in range(13 * 120)]
     df = spark.createDataFrame(rows, "eval_ts timestamp, alertname string, instance string, severity string")
-    out = M.group_notifications(df).orderBy("notify_ts").collect()
-    firing = [r["notify_ts"] for r in out if r["kind"] == "firing"]
+    out = M.group_notifications(df).orderBy("notified_at").collect()
+    firing = [r["notified_at"] for r in out if r["firing"]]
     assert firing == [base + dt.timedelta(seconds=30), base + dt.timedelta(seconds=30, hours=12)]
-    assert out[-1]["kind"] == "resolved"
+    assert out[-1]["resolved"] == ["a"] and len(out) == 3
+
+
+def test_notices_equal_a_step_by_step_replay(spark):
+    rng = random.Random(6)
+    base, step = 1_772_409_600, 30
+    sets, now = [], set()
+    for _ in range(900):
+        if rng.random() < 0.06:
+            now = now ^ {rng.choice("abcd")}
+        sets.append(set(now))
+    rows = [(dt.datetime.fromtimestamp(base + k * step, dt.timezone.utc), "APIDown", i, "critical") for k, s in enumerate(sets) for i in s]
+    df = spark.createDataFrame(rows + rows[:50], "eval_ts timestamp, alertname string, instance string, severity string")
+    got = M.group_notifications(df, base * M.MICROS, (base + 899 * step) * M.MICROS).orderBy("notified_at").collect()
+    told, last, since, want = set(), None, None, []
+    for k, s in enumerate(sets):
+        t = k * step
+        if last is None:
+            since = None if not s else t if since is None else since
+            due = since is not None and t - since >= 30
+        else:
+            due = t - last >= (300 if s != told else 12 * 3600)
+        if due:
+            want.append((t, sorted(s), sorted(told - s)))
+            told, last, since = s, t if s else None, None
+    assert [(round(r.notified_at.replace(tzinfo=dt.timezone.utc).timestamp()) - base, r.firing, r.resolved) for r in got] == want
