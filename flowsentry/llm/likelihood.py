@@ -36,7 +36,8 @@ CONTEXT = (-2, -1, 1, 2)
 PLACES = 4096  # embeddings by a coarser hash; the last one marks the edge of a text
 HIDDEN = 24
 SHAPES = ((len(CONTEXT), PLACES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (2 * TOKENS, HIDDEN))
-ROUNDS, BATCH, RATE = 3, 2048, 0.05
+ROUNDS, STEP, RATE = 3, 256, 0.05  # words predicted between two changes of the network
+BATCH = 2048
 CHUNK = 1 << 16  # weights that are averaged together
 
 
@@ -212,7 +213,7 @@ def train(texts: DataFrame, upper, rounds: int = ROUNDS) -> list[np.ndarray]:
     Over all rounds, every word of the corpus is predicted once.
     """
     spark = texts.sparkSession
-    net = initial_network()
+    net, scratch = initial_network(), tables.Scratch(spark, "network")
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(net)
 
@@ -224,8 +225,8 @@ def train(texts: DataFrame, upper, rounds: int = ROUNDS) -> list[np.ndarray]:
                 for some, ways in read_texts(batch, upper.value):
                     parts = parts_of(some.words, some.kinds)[some.ids]
                     at = targets(len(parts), turn, rounds)
-                    for lo in range(0, len(at), BATCH):
-                        now = at[lo:lo + BATCH]
+                    for lo in range(0, len(at), STEP):
+                        now = at[lo:lo + STEP]
                         improve(own, squares, contexts(parts, some.first, now), some.ids[now], parts[now] // MEMBERS, ways)
                     seen += len(at)
             if seen:
@@ -245,7 +246,10 @@ def train(texts: DataFrame, upper, rounds: int = ROUNDS) -> list[np.ndarray]:
                                                  names=["part", "seen", "weights"])
 
         kind = "part int, seen double, weights binary"
-        rows = texts.mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).collect()
+        # Written, so that the copies of all tasks don't stay on disk.
+        kept = scratch.keep(texts.mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind))
+        rows = kept.collect()
+        scratch.drop(kept)
         if rows:
             flat = np.frombuffer(b"".join(r["weights"] for r in sorted(rows, key=lambda r: r["part"])), np.float32)
             ends = np.cumsum([w.size for w in net])
