@@ -98,7 +98,7 @@ def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str
     fill, then they are scaled); otherwise features are already scaled.
     Adds probabilities array<double>, prediction_id int, prediction string and,
     with ``explain``, base_value double and shap array<double> for the predicted class.
-    With ``or_null``, a batch that the model fails on gets nulls instead of failing the job.
+    With ``or_null``, a row that the model fails on gets nulls instead of failing the job.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -115,11 +115,17 @@ def score(bundle: ModelBundle, df: DataFrame, keep: list[str], features_col: str
                 yield from predict([batch])
                 continue
             try:
-                results = list(predict([batch]))
+                yield from list(predict([batch]))
             except Exception:  # whatever a broken model raises, its rows stay
-                nulls = [pa.array([None] * batch.num_rows, _arrow_type(f.dataType)) for f in extra]
-                results = [pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *nulls], names=schema.names)]
-            yield from results
+                for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                    yield from predict_or_null(row)
+
+    def predict_or_null(row):
+        try:
+            return list(predict([row]))
+        except Exception:
+            nulls = [pa.array([None], _arrow_type(f.dataType)) for f in extra]
+            return [pa.RecordBatch.from_arrays([*(row.column(c) for c in keep), *nulls], names=schema.names)]
 
     def predict(batches):
         from .shap import explain as shap_explain

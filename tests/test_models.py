@@ -12,6 +12,7 @@ from flowsentry.models.ensemble import Ensemble, Tree
 from flowsentry.models.forest import fit_forest
 from flowsentry.models.shap import explain, tree_shap
 from flowsentry.plans import preparation as PP
+from flowsentry.plans.scoring import shadowed
 from flowsentry.session import work_path
 
 
@@ -74,6 +75,22 @@ def test_a_failing_model_can_leave_nulls(spark):
         score(broken, df, ["flow_id"]).collect()
 
 
+def test_shadow_answers_are_null_only_where_the_challenger_fails(spark):
+    leaf = Tree(-1, np.array([-1]), np.zeros(1), np.array([-1]), np.array([-1]), np.ones(1), np.array([[0.4, 0.6]]))
+    names = [f"f{i}" for i in range(32)]
+    rest = ([0.0] * 32, [0.0] * 32, [1.0] * 32, ["a", "b"])
+    champion = ModelBundle("random_forest", Ensemble("forest", 2, 32, [leaf]), names, *rest)
+    # Broken on purpose: the leaf for values above 10 has no entry in the table of values.
+    broken = Tree(-1, np.array([0, -1, -1]), np.array([10.0, 0, 0]), np.array([1, -1, -1]), np.array([2, -1, -1]), np.ones(3), np.array([[0, 0], [0.75, 0.25]]))
+    challenger = ModelBundle("random_forest", Ensemble("forest", 2, 32, [broken]), names, *rest)
+    flows = spark.createDataFrame([(i, 0, [float(i)] * 32) for i in range(20)], "request_id long, position int, features array<double>").coalesce(1)
+    levels = spark.createDataFrame([("b", "LOW")], "class_name string, threat_level string")
+    for model, answered in ((challenger, 11), (None, 0)):
+        rows = shadowed(champion, model, flows, levels).orderBy("request_id").collect()
+        assert [(r.prediction, r.confidence, r.threat_level) for r in rows] == [("b", 0.6, "LOW")] * 20
+        assert [(r.challenger_prediction, r.challenger_confidence) for r in rows] == [("a", 0.75)] * answered + [(None, None)] * (20 - answered)
+
+
 def _brute_shap(tree: Tree, x: np.ndarray, out: int) -> np.ndarray:
     n = len(x)
 
