@@ -12,6 +12,7 @@ import hashlib
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..session import path_exists, work_path
@@ -40,29 +41,35 @@ RULES = (
 )
 
 
-def match_spans(text: Column, rule: Rule) -> Column:
-    """Start and end (exclusive, in characters) of each match that is long enough.
+def match_pieces(text: Column, rule: Rule) -> Column:
+    """The text between matches, and each match that follows it: their lengths in characters, which add up to positions.
 
-    The text between matches and the matches themselves alternate, so their lengths
-    add up to the positions.
+    ``kept`` is the length of the rule's group; null without a match.
     """
     pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(
+    return F.when(text.rlike(rule.pattern), F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("kept"))
-    span = "struct<start:int,end:int>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("out"))
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("kept")))
 
-    def add(done: Column, piece: Column) -> Column:
-        begin = done["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["size"], F.lit(0))
-        found = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"),
-                        F.when(piece["kept"] >= rule.least, F.concat(done["out"], found)).otherwise(done["out"]).alias("out"))
 
-    found = F.aggregate(pieces, start, add, lambda done: done["out"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{span}>"))
+def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Ledger rows for blobs (blob, text, seen) and those rules whose version is not in ``seen``.
+
+    Running sums over the pieces of a text give the positions, however many findings it has.
+    """
+    scans = F.array(*[
+        F.when(~F.coalesce(F.array_contains("seen", r.version), F.lit(False)),
+               F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"), F.lit(r.least).alias("least"),
+                        match_pieces(F.col("text"), r).alias("pieces"))) for r in rules])
+    pieces = (blobs.select("blob", F.explode(scans).alias("r")).where("r is not null")
+              .select("blob", "r.rule", "r.version", "r.least", F.posexplode_outer("r.pieces").alias("n", "piece")))
+    so_far = W.partitionBy("blob", "rule", "version").orderBy("n").rowsBetween(W.unboundedPreceding, 0)
+    size = F.coalesce("piece.size", F.lit(0))
+    end = F.sum(F.col("piece.gap") + size).over(so_far).cast("int")
+    spans = pieces.select("blob", "rule", "version", F.when(
+        F.col("piece.kept") >= F.col("least"), F.struct((end - size).alias("start"), end.alias("end"))).alias("span"))
+    return spans.groupBy("blob", "rule", "version").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def update_ledger(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -76,12 +83,7 @@ def update_ledger(docs: DataFrame, ledger: str, text: str = "text", rules: tuple
         blobs = blobs.join(seen, "blob", "left").where(F.coalesce(F.size("seen"), F.lit(0)) < len({r.version for r in rules}))
     else:
         blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
-    results = F.array(*[
-        F.when(~F.coalesce(F.array_contains("seen", r.version), F.lit(False)),
-               F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"),
-                        match_spans(F.col("text"), r).alias("spans"))) for r in rules])
-    new = blobs.select("blob", F.explode(results).alias("r")).where("r is not null").select("blob", "r.*")
-    new.write.mode("append").parquet(ledger)
+    scan_blobs(blobs, rules).write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
