@@ -175,19 +175,30 @@ def predict(model: Model, column: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def train(docs: DataFrame, learn: F.Column, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-          per_language: int = 600, characters: int = 1500) -> Model | None:
-    """Fit on at most ``per_language`` labelled documents of each language, drawn by a hash.
+          per_language: int = 400, characters: int = 1_000_000) -> Model | None:
+    """Fit on whole texts of at most ``per_language`` labelled documents of each language, drawn by a hash.
 
-    A stretch of ``characters`` characters is taken from each, starting anywhere in it.
-    These bounds hold for fitting only. None if no row has a language and a text.
+    Of these, as many are taken as have ``characters`` characters together, but one at
+    least; a text with over a hundredth of that is only drawn where a language has no
+    shorter ones. These bounds hold for fitting only. None if no row has a language and a text.
     """
     draw = F.xxhash64(F.col(doc_id), F.col(text))
-    body = F.col(text).substr((F.pmod(draw, F.greatest(F.char_length(text) - characters, F.lit(1))) + 1).cast("int"), F.lit(characters))
-    rows = (docs.where(learn & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-            .select(F.col(lang).alias("lang"), draw.alias("draw"), body.alias("text"))
-            .withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy("draw")))
-            .where(F.col("n") <= per_language).orderBy("lang", "n").toArrow())
-    return fit(rows["text"].to_pylist(), rows["lang"].to_pylist()) if rows.num_rows else None
+    known = (docs.where(learn & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+             .select(F.col(lang).alias("lang"), draw.alias("draw"), F.char_length(text).alias("size"), F.col(text).alias("text"))
+             .withColumn("long", F.col("size") > characters // 100))
+    counts = known.groupBy("lang", "long").agg(F.count("*").alias("n")).collect()
+    if not counts:
+        return None
+    # A share of the draws holds enough rows of each language; only these few are ranked.
+    short = {r["lang"] for r in counts if not r["long"]}
+    share = F.coalesce(*[F.when((F.col("lang") == r["lang"]) & (F.col("long") == r["long"]), F.lit(min(1.0, (2 * per_language + 100) / r["n"])))
+                         for r in counts if not r["long"] or r["lang"] not in short], F.lit(0.0))
+    order = W.partitionBy("lang").orderBy("draw", "text")
+    rows = (known.where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
+            .withColumns({"n": F.row_number().over(order), "sum": F.sum("size").over(order.rowsBetween(W.unboundedPreceding, 0))})
+            .where((F.col("n") <= per_language) & ((F.col("sum") <= characters) | (F.col("n") == 1)))
+            .select("lang", "n", "text").orderBy("lang", "n").toArrow())
+    return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
@@ -215,7 +226,12 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
 
 
 def keep_identified(docs: DataFrame, model: Model | None, text: str = "text", least: float = 0.5) -> DataFrame:
-    """Documents with a language that covers at least the share ``least`` of their words; all columns stay."""
+    """Documents with a language that covers at least the share ``least`` of their words; all columns stay.
+
+    Null texts and texts without a letter go. Without a model no language is known, so nothing is rejected.
+    """
+    if model is None:
+        return docs
     found = identify(docs, model, text).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return tables.whole_rows(found, docs, text)
 
