@@ -106,7 +106,10 @@ def number_of_searches(similarity: float, recall: float, splits: int = DEPTH - 1
 
 
 def candidate_links(items: DataFrame, scratch: tables.Scratch, similarity: float, recall: float) -> DataFrame:
-    """Chosen-path search over items (key, sketch): links within groups of likely partners."""
+    """Chosen-path search over items (key, sketch): links within groups of likely partners.
+
+    Items wander through the buckets by key alone; their sketches join them where elements are drawn or compared.
+    """
     searches = number_of_searches(similarity, recall)
     # The share of equal sketch entries strays by its standard deviation; four of them are allowed.
     share = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
@@ -114,26 +117,32 @@ def candidate_links(items: DataFrame, scratch: tables.Scratch, similarity: float
     def element(n: str) -> F.Column:
         return F.expr(f"substring(sketch, 4 * ({n}) + 1, 4)")
 
-    live = items.select("key", "sketch", F.explode(F.sequence(F.lit(0), F.lit(searches - 1))).alias("search"))
-    live = live.select("key", "sketch", F.xxhash64("search", element("search")).alias("path"))
-    found = None
+    live = items.select("key", F.explode(F.array(*[F.xxhash64(F.lit(n), element(str(n))) for n in range(searches)])).alias("path"))
+    found, steps = None, []
     for depth in range(DEPTH):
         sizes = live.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         live = scratch.keep(live.join(sizes, "path"))
-        crowded = depth < DEPTH - 1 and not live.where(F.col("n") > BUCKET).isEmpty()
-        leaves = live.where(F.col("n") <= BUCKET) if crowded else live
-        found = leaves.drop("n") if found is None else found.union(leaves.drop("n"))
-        if not crowded:
+        steps.append(live)
+        both = F.lit(True)
+        leaves = live.where(F.col("n") <= BUCKET).select(F.col("path").alias("task"), "key", both.alias("left"), both.alias("right"))
+        found = leaves if found is None else found.union(leaves)
+        live = live.where(F.col("n") > BUCKET)
+        if live.isEmpty():
+            break
+        if depth == DEPTH - 1:
+            found = found.union(block_pairs(live.select("path", "key"), "path", "key", 2 * BUCKET).select("task", "key", "left", "right"))
             break
         # A crowded bucket samples its next elements: one, and sometimes a second one.
         second = round(1000 * second_draws(similarity))
-        live = live.where(F.col("n") > BUCKET).withColumn("draw", F.explode(F.expr(
+        live = live.join(items.select("key", "sketch"), "key").withColumn("draw", F.explode(F.expr(
             f"if(pmod(xxhash64(path, {depth}), 1000) < {second}, array(1, 2), array(1))")))
-        live = live.select("key", "sketch", F.xxhash64(
+        live = live.select("key", F.xxhash64(
             "path", "draw", element(f"pmod(xxhash64(path, draw), {SKETCH})")).alias("path"))
-    tasks = block_pairs(found, "path", "key", 2 * BUCKET).select("task", "key", "sketch", "left", "right")
-    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(
-        by_group(_candidates(share), "task"), "a long, b long").where("a != b").distinct()
+    tasks = found.join(items.select("key", "sketch"), "key")
+    links = scratch.keep(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(
+        by_group(_candidates(share), "task"), "a long, b long").where("a != b").distinct())
+    scratch.drop(*steps)
+    return links
 
 
 def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
@@ -158,6 +167,8 @@ def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, columns
 def _verify(similarity: float):
     """Exact links within a task: per item the number of linked documents and the lowest linked item."""
     def compare(group: pa.Table) -> pa.RecordBatch:
+        # Rows that repeat an id may come from several tasks, each with the same set.
+        group = group.take(np.unique(group["key"].to_numpy(), return_index=True)[1])
         keys, copies = group["key"].to_numpy(), group["copies"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group["runs"].to_pylist()]
         left, right = (np.flatnonzero(group[c].to_numpy(zero_copy_only=False)) for c in ("left", "right"))
@@ -174,12 +185,20 @@ def _verify(similarity: float):
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each item, once for all rows that repeat its id, and never from another text of that id."""
+    told: set[int] = set()
     for whole in batches:
         for batch in slices(whole, "text"):
             runs, first = shingle_sets(batch.column("text"))
-            body = [runs[a:b].tobytes() for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("root", "key", "copies")), pa.array(body, pa.binary())],
-                                             names=["root", "key", "copies", "runs"])
+            keys = batch.column("key").to_numpy()
+            rows = []
+            for i in np.flatnonzero(set_keys(runs, first) == keys).tolist():
+                if keys[i] not in told:
+                    told.add(keys[i])
+                    rows.append(i)
+            body = [runs[first[i]:first[i + 1]].tobytes() for i in rows]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("root", "key", "copies")),
+                                              pa.array(body, pa.binary())], names=["root", "key", "copies", "runs"])
 
 
 def similarity_classes(docs: DataFrame, scratch: tables.Scratch, doc_id: str, text: str, similarity: float,
@@ -188,9 +207,11 @@ def similarity_classes(docs: DataFrame, scratch: tables.Scratch, doc_id: str, te
     ship_package(docs.sparkSession)
     chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
-    keys = scratch.keep(chosen.mapInArrow(_sketch_batches, f"id {kind}, key long, sketch binary"))
-    items = scratch.keep(keys.where("key != 0").groupBy("key").agg(
+    sketched = scratch.keep(chosen.mapInArrow(_sketch_batches, f"id {kind}, key long, sketch binary"))
+    items = scratch.keep(sketched.where("key != 0").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")))
+    keys = scratch.keep(sketched.select("id", "key"))
+    scratch.drop(sketched)
     groups = components(candidate_links(items.select("key", "sketch"), scratch, similarity, recall), scratch)
     # One text of each item in a candidate group: any copy of it has the same set.
     members = items.join(groups, items["key"] == groups["node"]).select("id", "key", "copies", "root")
