@@ -3,7 +3,7 @@
 Lines with the same set of words are one item. The words of every item are ordered from
 rare to frequent. Two sets can only reach the similarity if their first few words in
 that order share one (prefix filter), if the shared word leaves enough words behind it
-(positional filter), and if their sizes are close (length filter). A bitmap of the words
+(positional filter), and if their sizes are close (length filter). A signature of the words
 bounds the overlap of the pairs that remain; the rest are checked on the full sets. A line
 is removed when an earlier one is similar.
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,10 @@ SIMILARITY = 0.8
 MIN_WORDS = 3
 #: Words are counted by hash in so many places. A task counts to 255, which only the most frequent words reach.
 COUNTS, CHUNK = 1 << 24, 1 << 16
+#: Words' groups are compared in so many turns, so that only that share of the dealt words is on disk at once.
+TURNS = 4
+#: Bits of a set's signature, in 64-bit columns.
+SIGNATURE = [f"bits{i}" for i in range(4)]
 _HASH = 34  # bits of a word's hash; the six above them hold its frequency class
 #: From this class on (some thousand uses), a word's sets are dealt by their size too.
 FREQUENT = 36
@@ -164,20 +169,31 @@ def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
 
 
-def _postings(similarity: float, tasks=None, keys=None):
+def signatures(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Parities of how many words of each set fall on each of 256 places.
+
+    Two sets differ in at least as many words as their signatures do in bits; parities
+    still tell sets of some hundred words apart, where a plain bitmap would be full.
+    """
+    n = len(first) - 1
+    place = (mix(token) >> np.uint64(56)).astype(np.int64) + np.repeat(np.arange(n), np.diff(first)) * 256
+    odd = (np.bincount(place, minlength=256 * n) & 1).astype(np.uint8).reshape(n, 256)
+    return np.packbits(odd, axis=1).view(">i8").astype(np.int64)
+
+
+def _postings(similarity: float, turn: int, tasks=None, keys=None):
     """The prefix words of each set that occur elsewhere, with what the filters need.
 
     Frequent words are dealt by the size of the set too: a set also visits the band above
     its own, where sets of similar size may lie. A visit has the complement of ``at``.
-    With ``tasks`` and ``keys``, only some tasks are dealt, and some sets marked ``open``.
+    Each turn deals its share of the tasks. With ``tasks`` and ``keys``, only some tasks are
+    dealt, and some sets marked ``open``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             token, first = unpack_tokens(batch.column("tokens"))
             size = np.diff(first)
-            bits = np.zeros((len(size), 128), np.uint8)
-            bits[np.repeat(np.arange(len(size)), size), (mix(token) >> np.uint64(57)).astype(np.int64)] = 1
-            bitmap = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
+            signature = signatures(token, first)
             prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             item, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
             use = token[at] >> np.uint64(_HASH) > 1
@@ -189,15 +205,16 @@ def _postings(similarity: float, tasks=None, keys=None):
             task = mix(token[at] + ((band + visit).astype(np.uint64) << np.uint64(40)))
             at = np.where(visit, ~(at - first[item]), at - first[item])
             key = batch.column("key").to_numpy()
+            use = task % np.uint64(TURNS) == turn
             if tasks is not None:
-                use = among(task, tasks.value)
-                item, at, task = item[use], at[use], task[use]
+                use &= among(task, tasks.value)
+            item, at, task = item[use], at[use], task[use]
             marked = among(key, keys.value) if keys is not None else np.ones(len(key), bool)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(task.view(np.int64)), batch.column("id").take(pa.array(item)), batch.column("line").take(pa.array(item)),
                  pa.array(key[item]), pa.array(size[item], pa.int32()), pa.array(at, pa.int32()), pa.array(marked[item]),
-                 pa.array(bitmap[item, 0]), pa.array(bitmap[item, 1])],
-                names=["task", "id", "line", "key", "size", "at", "open", "low", "high"])
+                 *(pa.array(signature[item, i]) for i in range(len(SIGNATURE)))],
+                names=["task", "id", "line", "key", "size", "at", "open", *SIGNATURE])
     return run
 
 
@@ -212,14 +229,14 @@ def _pairs(similarity: float, every: bool):
         size, at = (groups[c].to_numpy().astype(np.int64) for c in ("size", "at"))
         visit = at < 0
         at = np.where(visit, ~at, at)
-        low, high = (groups[c].to_numpy().view(np.uint64) for c in ("low", "high"))  # bits are counted without a sign
+        signature = [groups[c].to_numpy().view(np.uint64) for c in SIGNATURE]  # bits are counted without a sign
         starts = np.concatenate([[0], np.flatnonzero(task[1:] != task[:-1]) + 1])
         start = np.repeat(starts, np.diff(np.concatenate([starts, [len(task)]])))
         partner, partners = np.zeros(len(task), np.int64), np.zeros(len(task), np.int64)
         y = np.flatnonzero(groups["open"].to_numpy())
         step, left, right = 1, [], []
         while len(y := y[y - step >= start[y]]):
-            # The cheap filters come first, so that few pairs reach the bitmaps.
+            # The cheap filters come first, so that few pairs reach the signatures.
             near = np.minimum(size[y], size[y - step]) >= similarity * np.maximum(size[y], size[y - step]) - 1e-9
             b = y[near]
             a = b - step
@@ -227,7 +244,7 @@ def _pairs(similarity: float, every: bool):
             needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
             good = (np.minimum(size[b] - at[b], size[a] - at[a]) + np.minimum(at[b], at[a]) >= needed) & ~(visit[b] & visit[a])
             b, a, total, needed = b[good], a[good], total[good], needed[good]
-            good = (total - np.bitwise_count(low[b] ^ low[a]) - np.bitwise_count(high[b] ^ high[a]).astype(np.int64)) / 2 >= needed
+            good = (total - sum(np.bitwise_count(s[b] ^ s[a]).astype(np.int64) for s in signature)) / 2 >= needed
             if every:
                 left.append(b[good])
                 right.append(a[good])
@@ -274,10 +291,13 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
     placed = sets.where(F.octet_length("tokens") >= 5 * least).select("key", "place.id", "place.line", "tokens")
 
     def candidates(tasks=None, keys=None) -> DataFrame:
-        dealt = placed.mapInArrow(_postings(similarity, tasks, keys),
-                                  f"task long, id {kind}, line int, key long, size int, at int, open boolean, low long, high long")
-        ordered = dealt.repartition("task").sortWithinPartitions("task", "id", "line", "key").drop("id", "line")
-        return scratch.keep(ordered.mapInArrow(by_chunk(_pairs(similarity, keys is not None), "task"), "task long, key long, other long, more boolean"))
+        def deal(turn: int) -> DataFrame:
+            dealt = placed.mapInArrow(_postings(similarity, turn, tasks, keys), f"task long, id {kind}, line int, key long, size int, at int, "
+                                      "open boolean, " + ", ".join(f"{c} long" for c in SIGNATURE))
+            ordered = dealt.repartition("task").sortWithinPartitions("task", "id", "line", "key").drop("id", "line")
+            return scratch.keep(ordered.mapInArrow(by_chunk(_pairs(similarity, keys is not None), "task"), "task long, key long, other long, more boolean"))
+
+        return reduce(DataFrame.union, [deal(turn) for turn in range(TURNS)])
 
     def later_of(found: DataFrame) -> DataFrame:
         pairs = scratch.keep(found.select("key", "other").distinct())

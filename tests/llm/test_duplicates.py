@@ -3,7 +3,7 @@ import math
 import random
 
 import numpy as np
-from flowsentry.llm.lines import document_repeated_lines, drop_repeated_lines, find_repeated_lines
+from flowsentry.llm.lines import document_repeated_lines, drop_repeated_lines, find_repeated_lines, signatures
 from flowsentry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from flowsentry.llm import near_duplicates, tables, vectors
 from invented import documents, words
@@ -73,6 +73,13 @@ def test_pairs_in_crowded_buckets_are_found_with_the_wanted_recall(spark, monkey
     assert len({r.a for r in links if r.a == r.b + 1 and r.b % 2}) >= 900
 
 
+def test_repeated_rows_count_once_as_texts_and_each_as_links(spark):
+    text = " ".join(words(random.Random(8), 60))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, "quite another text of six words"), (3, text + " more")]
+    got = sorted(tuple(r) for r in find_near_duplicates(documents(spark, rows)).collect())
+    assert got == [(1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 1, 3), (3, 3, 0)]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "x"), (1, "x"), (2, None), (2, None)]
     got = sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in find_near_duplicates(documents(spark, rows)).collect())
@@ -102,6 +109,15 @@ def test_repeated_lines(spark):
     assert {60, 61, 62} <= set(left)
 
 
+def test_signatures_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.integers(0, 1 << 12, n).astype(np.uint64)) for n in (0, 1, 30, 300, 900, 2000)]
+    bits = signatures(np.concatenate(sets), np.cumsum([0, *(len(s) for s in sets)])).view(np.uint64)
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_short_lines_are_reported(spark, tmp_path):
     rows = [(1, "Read more\nLog in\nHome"), (2, "x\nread more!\nhome sweet"), (3, "Home\nmore read\nlog out\na b c d\n..."), (4, "a b c d e\nLog in")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
