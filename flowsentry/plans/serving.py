@@ -8,7 +8,9 @@ from ..functions.columns import window_start
 from ..operators import cleaning as C
 from ..operators import serving as S
 from ..sources.tables import read_table
+from ..sources.payloads import N_FEATURES, validate_requests
 from .common import class_order, distinct_flows, load_class_levels, with_threat_level
+from .drift import VALIDATE_FLOWS_SQL, unique_requests
 from .evaluation import unique_log
 
 UNIQUE_LOG_SQL = "(SELECT DISTINCT ON (log_id) * FROM prediction_log)"
@@ -139,3 +141,36 @@ SELECT src_addr, min(captured_at) AS started_at, max(captured_at) AS ended_at, c
   count(DISTINCT dst_port)::BIGINT AS ports, list_sort(list(DISTINCT prediction)) AS predictions,
   ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(rank)] AS threat_level
 FROM numbered JOIN attacks USING (flow_id) GROUP BY src_addr, incident"""
+
+
+def request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose flows were not all answered exactly once: which positions to replay, and surplus answers.
+
+    A rejected request has no flows, so every answer to it is surplus. Requests known
+    only from the prediction log are listed too.
+    """
+    requests = validate_requests(unique_requests(spark, tables_dir), N_FEATURES, "received_at").select(
+        "request_id", "endpoint", "received_at", F.when(F.col("valid"), F.col("n_flows")).otherwise(0).alias("flows"))
+    complete = F.col("served") & F.col("request_id").isNotNull() & F.col("flow_index").isNotNull() & F.col("prediction").isNotNull()
+    answers = (unique_log(spark, tables_dir, complete).groupBy("request_id", "flow_index").agg(F.count("*").alias("n"))
+               .groupBy("request_id").agg(F.sum("n").alias("answers"), F.collect_list("flow_index").alias("answered")))
+    flows = F.coalesce("flows", F.lit(0))
+    none = F.array().cast("array<int>")
+    positions = F.when(flows > 0, F.sequence(F.lit(0), flows - 1)).otherwise(none)
+    missing = F.array_except(positions, F.coalesce("answered", none))
+    surplus = F.coalesce("answers", F.lit(0)) - flows + F.size("missing")
+    return (requests.join(answers, "request_id", "full").withColumn("missing", missing)
+            .select("request_id", "endpoint", "received_at", flows.alias("flows"), "missing", surplus.cast("long").alias("surplus"))
+            .where((F.size("missing") > 0) | (F.col("surplus") > 0)))
+
+
+REQUEST_AUDIT_SQL = f"""WITH v AS ({VALIDATE_FLOWS_SQL}),
+r AS (SELECT v.request_id, v.endpoint, q.received_at, CASE WHEN valid THEN n_flows ELSE 0 END AS flows
+      FROM v JOIN (SELECT DISTINCT ON (request_id) request_id, received_at FROM flow_requests) q USING (request_id)),
+a AS (SELECT request_id, list(DISTINCT flow_index) AS answered, count(*) AS answers FROM {UNIQUE_LOG_SQL}
+      WHERE served AND request_id IS NOT NULL AND flow_index IS NOT NULL AND prediction IS NOT NULL GROUP BY request_id),
+j AS (SELECT request_id, endpoint, received_at, coalesce(flows, 0)::INTEGER AS flows, coalesce(answers, 0) AS answers,
+             list_filter(range(coalesce(flows, 0)), lambda i: NOT list_contains(coalesce(answered, []), i))::INTEGER[] AS missing
+      FROM r FULL JOIN a USING (request_id))
+SELECT request_id, endpoint, received_at, flows, missing, (answers - flows + len(missing))::BIGINT AS surplus
+FROM j WHERE len(missing) > 0 OR answers - flows + len(missing) > 0"""

@@ -9,6 +9,9 @@ from its own header and unions the files by name; values are typed in one pass.
 """
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,46 +45,52 @@ def _split_header(line: str) -> list[str]:
     return next(csv.reader([line])) if line else []
 
 
-def header_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (file, position): raw header name and its normalised unique name."""
-    rows = []
-    for path in list_csv_files(spark, folder):
-        base = path.rsplit("/", 1)[-1]
-        for i, raw in enumerate(_split_header(_first_line(spark, path))):
-            rows.append((base, i + 1, raw))
-    df = spark.createDataFrame(rows, "file string, position int, raw_name string")
+def _headers(spark: SparkSession, files: list[str]) -> DataFrame:
+    with ThreadPoolExecutor(16) as pool:
+        lines = list(pool.map(lambda path: _first_line(spark, path), files))
+    rows = [(path, i + 1, raw) for path, line in zip(files, lines) for i, raw in enumerate(_split_header(line))]
+    df = spark.createDataFrame(rows, "path string, position int, raw_name string")
     trimmed = df.withColumn("trimmed", ustrip("raw_name"))
-    k = F.row_number().over(Window.partitionBy("file", "trimmed").orderBy("position")) - 1
-    return trimmed.select("file", "position", "raw_name",
+    k = F.row_number().over(Window.partitionBy("path", "trimmed").orderBy("position")) - 1
+    return trimmed.select("path", "position", "raw_name",
                           F.when(k == 0, F.col("trimmed")).otherwise(F.concat("trimmed", F.lit("."), k.cast("string")))
                           .alias("name"))
 
 
-def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All CSV files of ``folder`` as one table, aligned on normalised header names.
+def header_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (file, position): raw header name and its normalised unique name."""
+    return _headers(spark, list_csv_files(spark, folder)).select(
+        F.element_at(F.split("path", "/"), -1).alias("file"), "position", "raw_name", "name")
+
+
+def read_exports(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of some CSV files as text columns, aligned on normalised header names.
 
     Files sharing a header are read together with that header's names; the
     groups are unioned by name, a column absent from a file becoming null.
-    Columns whose every non-empty value is a whole number become bigint, those of
-    numbers double (``Infinity`` and ``NaN`` included, and columns without values); the
-    rest stay strings.
     """
-    names = header_table(spark, folder).collect()
     by_file: dict[str, list[tuple[int, str]]] = {}
-    for r in names:
-        by_file.setdefault(r["file"], []).append((r["position"], r["name"]))
+    for r in _headers(spark, files).collect():
+        by_file.setdefault(r["path"], []).append((r["position"], r["name"]))
     groups: dict[tuple, list[str]] = {}
-    base_of = {p.rsplit("/", 1)[-1]: p for p in list_csv_files(spark, folder)}
-    for f, cols in by_file.items():
-        groups.setdefault(tuple(n for _, n in sorted(cols)), []).append(base_of[f])
+    for path, cols in by_file.items():
+        groups.setdefault(tuple(n for _, n in sorted(cols)), []).append(path)
     frames = []
-    for cols, files in groups.items():
+    for cols, paths in groups.items():
         schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(cols))])
-        df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(files)
+        df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(paths)
         frames.append(df.toDF(*cols))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files of ``folder`` as one table, aligned on normalised header names.
+
+    Columns whose every non-empty value is a whole number become bigint, those of
+    numbers double (``Infinity`` and ``NaN`` included, and columns without values); the
+    rest stay strings.
+    """
+    out = read_exports(spark, list_csv_files(spark, folder))
     values = {c: F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")) for c in out.columns}
     kinds = {"bigint": lambda v: v.rlike("^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(), "double": lambda v: v.try_cast("double").isNotNull()}
     # Per column and type: whether every value that is there has that type; null without values.

@@ -111,15 +111,15 @@ def _checked(requests: DataFrame, n_features: int) -> DataFrame:
     return v.withColumn("reason", F.explode_outer(F.array(reason)))
 
 
-def validate_requests(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """One row per request: endpoint, n_flows, valid, reason (null when valid).
+def validate_requests(requests: DataFrame, n_features: int = N_FEATURES, *keep: str) -> DataFrame:
+    """One row per request: endpoint, n_flows, valid, reason (null when valid), and ``keep`` (received_at).
 
     The first reason that applies over the whole request, in this order:
     malformed_json, missing_features, wrong_length, non_numeric, non_finite.
     """
     n_flows = F.when(F.col("body").isNull() | ~F.col("has_key"), 0).otherwise(F.size("arrays"))
     return _checked(requests, n_features).select("request_id", "endpoint", n_flows.cast("int").alias("n_flows"),
-                                                 F.col("reason").isNull().alias("valid"), "reason")
+                                                 F.col("reason").isNull().alias("valid"), "reason", *keep)
 
 
 def valid_flows(requests: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
