@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ship_package
 from . import tables
@@ -38,6 +39,8 @@ SIGNATURE = [f"bits{i}" for i in range(4)]
 _HASH = 34  # bits of a word's hash; the six above them hold its frequency class
 #: From this class on (some thousand uses), a word's sets are dealt by their size too.
 FREQUENT = 36
+#: So many pairs are looked at together.
+PAIRS = 1 << 19
 
 
 class Lines:
@@ -181,6 +184,17 @@ def signatures(token: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd, axis=1).view(">i8").astype(np.int64)
 
 
+def with_signatures(sets: DataFrame) -> DataFrame:
+    """The sets with their signatures, so that no turn has to make them again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = signatures(*unpack_tokens(batch.column("tokens")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(bits[:, i]) for i in range(len(SIGNATURE)))],
+                                             names=[*batch.schema.names, *SIGNATURE])
+
+    return sets.mapInArrow(run, T.StructType([*sets.schema, *(T.StructField(c, T.LongType()) for c in SIGNATURE)]))
+
+
 def _postings(similarity: float, turn: int, tasks=None, keys=None):
     """The prefix words of each set that occur elsewhere, with what the filters need.
 
@@ -193,7 +207,6 @@ def _postings(similarity: float, turn: int, tasks=None, keys=None):
         for batch in batches:
             token, first = unpack_tokens(batch.column("tokens"))
             size = np.diff(first)
-            signature = signatures(token, first)
             prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             item, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
             use = token[at] >> np.uint64(_HASH) > 1
@@ -213,7 +226,7 @@ def _postings(similarity: float, turn: int, tasks=None, keys=None):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(task.view(np.int64)), batch.column("id").take(pa.array(item)), batch.column("line").take(pa.array(item)),
                  pa.array(key[item]), pa.array(size[item], pa.int32()), pa.array(at, pa.int32()), pa.array(marked[item]),
-                 *(pa.array(signature[item, i]) for i in range(len(SIGNATURE)))],
+                 *(batch.column(c).take(pa.array(item)) for c in SIGNATURE)],
                 names=["task", "id", "line", "key", "size", "at", "open", *SIGNATURE])
     return run
 
@@ -223,35 +236,42 @@ def _pairs(similarity: float, every: bool):
 
     Each set is paired with the first such one; ``more`` tells that there are others. With
     ``every``, the sets marked ``open`` are paired with all of them.
+
+    Similar sets are found in the task of the first word that they share. All that they share
+    stands from there on, which bounds how large a partner may be. The sets of a task are
+    therefore sorted by size, and each only meets the larger ones within its bound.
     """
     def compare(groups: pa.Table) -> pa.RecordBatch:
         task, key = groups["task"].to_numpy(), groups["key"].to_numpy()
         size, at = (groups[c].to_numpy().astype(np.int64) for c in ("size", "at"))
-        visit = at < 0
-        at = np.where(visit, ~at, at)
-        signature = [groups[c].to_numpy().view(np.uint64) for c in SIGNATURE]  # bits are counted without a sign
-        starts = np.concatenate([[0], np.flatnonzero(task[1:] != task[:-1]) + 1])
-        start = np.repeat(starts, np.diff(np.concatenate([starts, [len(task)]])))
-        partner, partners = np.zeros(len(task), np.int64), np.zeros(len(task), np.int64)
-        y = np.flatnonzero(groups["open"].to_numpy())
-        step, left, right = 1, [], []
-        while len(y := y[y - step >= start[y]]):
-            # The cheap filters come first, so that few pairs reach the signatures.
-            near = np.minimum(size[y], size[y - step]) >= similarity * np.maximum(size[y], size[y - step]) - 1e-9
-            b = y[near]
-            a = b - step
+        visit, opened = at < 0, groups["open"].to_numpy()
+        signature = np.stack([groups[c].to_numpy().view(np.uint64) for c in SIGNATURE], axis=1)  # bits are counted without a sign
+        largest = np.floor((size - np.where(visit, ~at, at)) * ((1 + similarity) / similarity) + 1e-6).astype(np.int64) - size
+        group = np.cumsum(np.concatenate([[False], task[1:] != task[:-1]])) << 32
+        order = np.argsort(group + size, kind="stable")
+        end = np.searchsorted((group + size)[order], (group + np.maximum(largest, 0))[order], "right")
+        meets = np.maximum(end - np.arange(1, len(task) + 1), 0)
+        partner, partners = np.full(len(task), len(task)), np.zeros(len(task), np.int64)
+        left, right = [], []
+        cuts = np.unique(np.searchsorted(np.cumsum(meets), np.arange(0, meets.sum() + PAIRS, PAIRS)))
+        for low, high in zip(cuts, [*cuts[1:], len(task)]):
+            small = np.repeat(np.arange(low, high), meets[low:high])
+            large = order[ranges(np.arange(low + 1, high + 1), meets[low:high])]
+            small = order[small]
+            good = (size[small] <= largest[large]) & ~(visit[small] & visit[large])
+            small, large = small[good], large[good]
+            b, a = np.maximum(small, large), np.minimum(small, large)
+            good = opened[b]
+            b, a = b[good], a[good]
             total = size[b] + size[a]
-            needed = np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-            good = (np.minimum(size[b] - at[b], size[a] - at[a]) + np.minimum(at[b], at[a]) >= needed) & ~(visit[b] & visit[a])
-            b, a, total, needed = b[good], a[good], total[good], needed[good]
-            good = (total - sum(np.bitwise_count(s[b] ^ s[a]).astype(np.int64) for s in signature)) / 2 >= needed
+            good = total - np.bitwise_count(signature[b] ^ signature[a]).sum(1, dtype=np.int64) >= 2 * np.ceil(total * (similarity / (1 + similarity)) - 1e-9)
+            b, a = b[good], a[good]
             if every:
-                left.append(b[good])
-                right.append(a[good])
+                left.append(b)
+                right.append(a)
             else:
-                partner[b[good]] = a[good]
-                partners[b[good]] += 1
-            step += 1
+                np.minimum.at(partner, b, a)
+                np.add.at(partners, b, 1)
         if every:
             later, earlier = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (left, right))
         else:
@@ -288,7 +308,7 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
     kind = sets.schema["place"].dataType["id"].dataType.simpleString()
     # Smaller sets can only be similar to equal ones, which are one item already.
     least = math.ceil((similarity - 1e-9) / (1 - similarity + 1e-9))
-    placed = sets.where(F.octet_length("tokens") >= 5 * least).select("key", "place.id", "place.line", "tokens")
+    placed = sets.where(F.octet_length("tokens") >= 5 * least).select("key", "place.id", "place.line", "tokens", *SIGNATURE)
 
     def candidates(tasks=None, keys=None) -> DataFrame:
         def deal(turn: int) -> DataFrame:
@@ -349,7 +369,7 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                      pa.concat_arrays([n_lines, pa.array(found.key)])], names=["id", "text_hash", "line", "key"])
 
     lines = scratch.keep(chosen.mapInArrow(keys, f"id {kind}, text_hash long, line int, key long"))
-    sets = scratch.keep(distinct_sets(chosen.select("id", "text"), frequency, min_words))
+    sets = scratch.keep(with_signatures(distinct_sets(chosen.select("id", "text"), frequency, min_words)))
     later = similar_to_earlier(sets, scratch, similarity).withColumn("later", F.lit(True))
     marks = sets.select("key", "place", "uses").join(later, "key", "left").where("later OR uses > 1")
     again = lines.where("line > 0").join(marks, "key").where(F.coalesce("later", F.lit(False)) | (F.col("place") < F.struct("id", "line")))

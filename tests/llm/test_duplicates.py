@@ -3,9 +3,10 @@ import math
 import random
 
 import numpy as np
-from flowsentry.llm.lines import document_repeated_lines, drop_repeated_lines, find_repeated_lines, signatures
+import pyarrow as pa
+from flowsentry.llm.lines import SIGNATURE, document_repeated_lines, drop_repeated_lines, find_repeated_lines, signatures
 from flowsentry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from flowsentry.llm import near_duplicates, tables, vectors
+from flowsentry.llm import lines, near_duplicates, tables, vectors
 from invented import documents, words
 from pyspark.sql import types as T
 from test_contamination import split
@@ -118,6 +119,14 @@ def test_signatures_never_differ_more_than_the_sets():
             assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
 
 
+def test_sets_only_meet_at_the_first_word_they_may_share():
+    sizes, at = [60, 60, 60, 60, 30, 75], [10, 10, 2, 3, 0, 1]
+    rows = {"task": [7] * 6, "key": list(range(6)), "size": sizes, "at": at, "open": [True] * 6, **{c: [0] * 6 for c in SIGNATURE}}
+    # 60 words need 54 in common with 60 others, so the shared word is one of the first seven of both.
+    found = lines._pairs(0.8, True)(pa.table(rows))
+    assert sorted(zip(found["key"].to_pylist(), found["other"].to_pylist())) == [(3, 2)]
+
+
 def test_short_lines_are_reported(spark, tmp_path):
     rows = [(1, "Read more\nLog in\nHome"), (2, "x\nread more!\nhome sweet"), (3, "Home\nmore read\nlog out\na b c d\n..."), (4, "a b c d e\nLog in")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
