@@ -4,13 +4,14 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsentry.models.boosting import DEPTHWISE, LEAFWISE, BoostParams, fit_boosted
-from flowsentry.models.bundle import ModelBundle, load_bundle, save_bundle, score
+from flowsentry.models.bundle import ModelBundle, load_bundle, merged, save_bundle, score
 from flowsentry.models.ensemble import Ensemble, Tree
 from flowsentry.models.forest import fit_forest
-from flowsentry.models.shap import explain, tree_shap
+from flowsentry.models.shap import deep_shap, explain, shallow_shap, tree_shap
 from flowsentry.plans import preparation as PP
 from flowsentry.plans.scoring import shadowed
 from flowsentry.session import work_path
@@ -161,3 +162,35 @@ def test_attribution_summary_matches_pandas(spark):
     assert np.allclose(merged.mean_abs_shap, merged.mean_abs_shap_w) and (merged.flows == merged.flows_w).all()
     for _, part in got.groupby("prediction"):
         assert part.sort_values("rank").mean_abs_shap.is_monotonic_decreasing
+
+
+def test_rows_find_the_same_leaves_by_rank_and_by_walking():
+    rng = np.random.default_rng(5)
+    X = np.round(rng.normal(size=(500, 3)), 1)
+    X[0, 0], X[1, 1] = np.nan, np.inf
+    node = np.arange(127)
+    inner = node < 63
+    tree = Tree(0, np.where(inner, node % 3, -1), np.where(inner, np.round(rng.normal(size=127), 1), 0.0), np.where(inner, 2 * node + 1, -1),
+                np.where(inner, 2 * node + 2, -1), np.ones(127), rng.normal(size=(127, 1)))
+    cuts, ranks = Ensemble("boosted", 1, 3, [tree]).ranks(X)
+    assert (tree.leaf_of_ranks(ranks, cuts) == tree.leaf_index(X)).all()
+
+
+def test_shallow_and_deep_attributions_agree():
+    rng = np.random.default_rng(6)
+    node = np.arange(31)
+    inner = node < 15
+    cover = np.ones(31)
+    for j in range(14, -1, -1):
+        cover[j] = cover[2 * j + 1] + cover[2 * j + 2]
+    tree = Tree(0, np.where(inner, node % 4, -1), np.where(inner, rng.normal(size=31), 0.0), np.where(inner, 2 * node + 1, -1),
+                np.where(inner, 2 * node + 2, -1), cover, rng.normal(size=(31, 1)))
+    X = rng.normal(size=(200, 5))
+    assert np.allclose(shallow_shap(tree, X, tree.value[:, 0]), deep_shap(tree, X, tree.value[:, 0]), atol=1e-12)
+
+
+def test_models_take_small_batches_together():
+    batches = [pa.RecordBatch.from_pydict({"x": list(range(k, k + n))}, schema=pa.schema({"x": pa.int64()})) for k, n in ((0, 3), (3, 0), (3, 4), (7, 2))]
+    got = [b.column("x").to_pylist() for b in merged(batches, 5)]
+    assert got == [[0, 1, 2, 3, 4, 5, 6], [7, 8]]
+    assert list(merged([], 5)) == []
