@@ -50,6 +50,22 @@ def test_exact_median_with_narrowing(spark, n):
     assert got == pytest.approx(float(np.median(vals)), abs=0, rel=1e-15)
 
 
+@pytest.mark.parametrize("guess_rows", [3, 40, 400])
+def test_exact_median_from_a_guess_on_few_rows(spark, guess_rows):
+    rng = np.random.default_rng(guess_rows)
+    table = {"x": rng.normal(size=4001), "rare": np.where(rng.random(4001) < 0.01, rng.random(4001), np.nan),
+             "flag": (rng.random(4001) < 0.2).astype(float)}
+    df = C.nonfinite_to_null(spark.createDataFrame(list(zip(*(v.tolist() for v in table.values()))), "x double, rare double, flag double"))
+    assert C.exact_medians(df, list(table), max_inside=20, guess_rows=guess_rows) == {c: np.nanmedian(v) for c, v in table.items()}
+
+
+def test_trim_takes_all_white_space_and_nothing_else(spark):
+    spaces = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
+    rows = [(i, text) for i, text in enumerate([f"{spaces}a{spaces}b{spaces}", spaces, "", None, "\u200bx\ufeff"])]
+    got = C.normalize_label(spark.createDataFrame(rows, "flow_id int, label string")).orderBy("flow_id").collect()
+    assert [r["label"] for r in got] == [None if text is None else text.strip() for _, text in rows]
+
+
 @pytest.mark.parametrize("ties", [0.5, 0.8, 1.0])
 def test_exact_median_of_a_value_that_most_rows_share(spark, ties):
     vals = [3.0] * int(1000 * ties) + [float(i % 7 + 3) for i in range(1000 - int(1000 * ties))]
