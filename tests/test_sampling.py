@@ -99,6 +99,14 @@ def test_neighbours_across_cells_match_brute_force(spark, monkeypatch):
     assert S.visits(homes, found, pivots, radius, 5).count() < everywhere / 4
 
 
+def test_smote_draws_once_for_each_row(spark, capsys):
+    pop = spark.createDataFrame([("ab"[i % 2], i, [float(i)]) for i in range(8)], "label string, flow_id long, features array<double>")
+    syn = S.smote(pop, S.class_neighbors(pop), ["x"], target=9)
+    assert syn.groupBy("label").count().orderBy("label").collect() == [("a", 5), ("b", 5)]
+    syn.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
 def test_smote_rows_lie_on_neighbour_segments(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(30, 4))
