@@ -66,7 +66,7 @@ class FlowPreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             if name not in dataset.columns:
                 return F.lit(median)
             x = F.col(f"`{name}`").try_cast("double")
-            return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x).otherwise(median)
+            return F.when(F.abs(x) < float("inf"), x).otherwise(median)  # Spark orders NaN above infinity
 
         scaled = [(value(n, m) - mean) / scale for n, m, mean, scale in zip(names, medians, means, scales)]
         others = [F.col(f"`{c}`") for c in dataset.columns if c not in names and c != FEATURES]
