@@ -50,8 +50,9 @@ class Lines:
         data, offsets = buffers(column)
         words = hash_words(data, offsets)
         text = np.repeat(np.arange(len(column)), np.diff(words.first))
-        feeds = np.concatenate([[0], np.cumsum(data == 10)])
-        line = feeds[words.starts] - feeds[offsets[text]] + 1
+        feeds = np.flatnonzero(data == 10)
+        before = np.bincount(np.searchsorted(words.starts, feeds), minlength=len(text) + 1)[:len(text)]
+        line = np.cumsum(before) - np.searchsorted(feeds, offsets[:-1])[text] + 1
         opens = np.ones(len(text), bool)
         opens[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
         at = np.flatnonzero(opens)
@@ -195,28 +196,45 @@ def with_signatures(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, T.StructType([*sets.schema, *(T.StructField(c, T.LongType()) for c in SIGNATURE)]))
 
 
+def _tasks_of(sets: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tasks in which sets meet others: set, place of the shared word, task; and the size of every set.
+
+    A set goes to the tasks of its prefix words that occur elsewhere. Frequent words are dealt
+    by the size of the set too: a set also visits the band above its own, where sets of
+    similar size may lie. A visit has the complement of the place.
+    """
+    token, first = unpack_tokens(sets.column("tokens"))
+    size = np.diff(first)
+    prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+    item, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
+    use = token[at] >> np.uint64(_HASH) > 1
+    item, at = item[use], at[use]
+    frequent = token[at] >> np.uint64(_HASH) >= FREQUENT
+    band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
+    visit = np.repeat([False, True], [len(item), frequent.sum()])
+    item, at, band = (np.concatenate([v, v[frequent]]) for v in (item, at, band))
+    task = mix(token[at] + ((band + visit).astype(np.uint64) << np.uint64(40)))
+    return item, np.where(visit, ~(at - first[item]), at - first[item]), task, size
+
+
+def _dealt_to(similarity: float, tasks):
+    """The sets that go to some of the tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item, _, task, _ = _tasks_of(batch, similarity)
+            yield batch.take(pa.array(np.unique(item[among(task, tasks.value)])))
+    return run
+
+
 def _postings(similarity: float, turn: int, tasks=None, keys=None):
-    """The prefix words of each set that occur elsewhere, with what the filters need.
+    """The sets of each task, with what the filters need.
 
-    Frequent words are dealt by the size of the set too: a set also visits the band above
-    its own, where sets of similar size may lie. A visit has the complement of ``at``.
     Each turn deals its share of the tasks. With ``tasks`` and ``keys``, only some tasks are
     dealt, and some sets marked ``open``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, first = unpack_tokens(batch.column("tokens"))
-            size = np.diff(first)
-            prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-            item, at = np.repeat(np.arange(len(size)), prefix), ranges(first[:-1], prefix)
-            use = token[at] >> np.uint64(_HASH) > 1
-            item, at = item[use], at[use]
-            frequent = token[at] >> np.uint64(_HASH) >= FREQUENT
-            band = np.where(frequent, np.floor(np.log(size[item]) / -np.log(similarity - 1e-6)).astype(np.int64), 0)
-            visit = np.repeat([False, True], [len(item), frequent.sum()])
-            item, at, band = (np.concatenate([v, v[frequent]]) for v in (item, at, band))
-            task = mix(token[at] + ((band + visit).astype(np.uint64) << np.uint64(40)))
-            at = np.where(visit, ~(at - first[item]), at - first[item])
+            item, at, task, size = _tasks_of(batch, similarity)
             key = batch.column("key").to_numpy()
             use = task % np.uint64(TURNS) == turn
             if tasks is not None:
@@ -310,7 +328,7 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
     least = math.ceil((similarity - 1e-9) / (1 - similarity + 1e-9))
     placed = sets.where(F.octet_length("tokens") >= 5 * least).select("key", "place.id", "place.line", "tokens", *SIGNATURE)
 
-    def candidates(tasks=None, keys=None) -> DataFrame:
+    def candidates(placed: DataFrame, tasks=None, keys=None) -> DataFrame:
         def deal(turn: int) -> DataFrame:
             dealt = placed.mapInArrow(_postings(similarity, turn, tasks, keys), f"task long, id {kind}, line int, key long, size int, at int, "
                                       "open boolean, " + ", ".join(f"{c} long" for c in SIGNATURE))
@@ -331,12 +349,15 @@ def similar_to_earlier(sets: DataFrame, scratch: tables.Scratch, similarity: flo
         both = pairs.join(full, "key").join(full.select(F.col("key").alias("other"), F.col("tokens").alias("others")), "other")
         return scratch.keep(both.select("key", "tokens", "others").mapInArrow(_similar(similarity), "key long").distinct())
 
-    first = candidates()
+    first = candidates(placed)
     settled = later_of(first)
     left = scratch.keep(first.where("more").join(settled, "key", "left_anti").select("task", "key"))
     if left.isEmpty():
         return settled
-    return settled.union(later_of(candidates(context.broadcast(members(left, "task")), context.broadcast(members(left, "key"))))).distinct()
+    tasks, keys = context.broadcast(members(left, "task")), context.broadcast(members(left, "key"))
+    # Few sets meet again; they are picked once, so that the turns don't read all sets.
+    again = scratch.keep(placed.mapInArrow(_dealt_to(similarity, tasks), placed.schema))
+    return settled.union(later_of(candidates(again, tasks, keys))).distinct()
 
 
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,

@@ -20,7 +20,8 @@ class Alphabet(NamedTuple):
     values: np.ndarray
 
 
-BLOCK_BYTES = 1 << 20
+#: Texts are hashed in blocks whose arrays stay in the processor's cache.
+BLOCK_BYTES = 1 << 16
 SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -95,31 +96,33 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = WORDS
     whatever the length of a text. Words never span two texts.
     """
     hashes, starts, ends = [], [], []
-    inverse = pow(_BASE, -1, 1 << 64)
+    inverse, table = pow(_BASE, -1, 1 << 64), alphabet.inside.tobytes()
+    total, places = np.zeros(1, np.uint64), np.zeros(0, np.intp)
     lo, n = 0, len(data)
     while lo < n:
-        hi = min(lo + BLOCK_BYTES, n)
-        while hi < n:
-            gap = np.flatnonzero(~alphabet.inside[data[lo:hi]])
-            if len(gap):
-                hi = lo + int(gap[-1]) + 1
-                break
-            hi = min(hi + BLOCK_BYTES, n)
-        inside = alphabet.inside[data[lo:hi]]
-        opens = inside.copy()
-        opens[1:] &= ~inside[:-1]
-        closes = inside.copy()
-        closes[:-1] &= ~inside[1:]
-        cuts = offsets[np.searchsorted(offsets, lo, "right"):np.searchsorted(offsets, hi, "left")] - lo
-        opens[cuts] = inside[cuts]
-        closes[cuts - 1] = inside[cuts - 1]
-        s, e = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(alphabet.values[data[lo:hi]] * powers(_BASE, hi - lo), out=total[1:])
-        hashes.append(mix((total[e] - total[s]) * powers(inverse, hi - lo)[s]))
+        size, end = BLOCK_BYTES, 0
+        while not end:  # a word longer than the block takes a larger one
+            marks = data[lo:lo + size].tobytes().translate(table)
+            end = len(marks) if lo + size >= n else marks.rfind(0) + 1
+            size *= 2
+        inside = np.frombuffer(marks, bool, end)
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        s, e = edges[::2], edges[1::2]
+        cuts = offsets[np.searchsorted(offsets, lo, "right"):np.searchsorted(offsets, lo + end, "left")] - lo
+        cuts = np.unique(cuts[inside[cuts] & inside[cuts - 1]])
+        if len(cuts):
+            s, e = np.insert(s, np.searchsorted(s, cuts), cuts), np.insert(e, np.searchsorted(e, cuts), cuts)
+        if len(places) < end:
+            total, places = np.zeros(end + 1, np.uint64), np.zeros(end, np.intp)
+        places[:end] = data[lo:lo + end]
+        upto = total[1:end + 1]
+        np.take(alphabet.values, places[:end], out=upto, mode="clip")
+        upto *= powers(_BASE, end)
+        np.cumsum(upto, out=upto)
+        hashes.append(mix((total[e] - total[s]) * powers(inverse, end)[s]))
         starts.append(s + lo)
         ends.append(e + lo)
-        lo = hi
+        lo += end
     if not hashes:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))

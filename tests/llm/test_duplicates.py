@@ -7,6 +7,8 @@ import pyarrow as pa
 from flowsentry.llm.lines import SIGNATURE, document_repeated_lines, drop_repeated_lines, find_repeated_lines, signatures
 from flowsentry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from flowsentry.llm import lines, near_duplicates, tables, vectors
+from flowsentry.llm import words as word_hashes
+from flowsentry.llm.words import hash_column
 from invented import documents, words
 from pyspark.sql import types as T
 from test_contamination import split
@@ -110,6 +112,15 @@ def test_repeated_lines(spark):
     assert {60, 61, 62} <= set(left)
 
 
+def test_words_are_the_same_in_blocks_of_any_size(monkeypatch):
+    texts = pa.array(["one two", "three", None, "", "x" * 300 + " four", "five\n\nsix", "seven"])
+    whole = hash_column(texts)
+    assert np.diff(whole.first).tolist() == [2, 1, 0, 0, 2, 2, 1]
+    for size in (1, 7, 64):
+        monkeypatch.setattr(word_hashes, "BLOCK_BYTES", size)
+        assert all(np.array_equal(a, b) for a, b in zip(hash_column(texts), whole))
+
+
 def test_signatures_never_differ_more_than_the_sets():
     rng = np.random.default_rng(9)
     sets = [np.unique(rng.integers(0, 1 << 12, n).astype(np.uint64)) for n in (0, 1, 30, 300, 900, 2000)]
@@ -127,6 +138,17 @@ def test_sets_only_meet_at_the_first_word_they_may_share():
     assert sorted(zip(found["key"].to_pylist(), found["other"].to_pylist())) == [(3, 2)]
 
 
+def test_only_sets_of_the_chosen_tasks_meet_again():
+    token = np.concatenate([np.arange(10) + 100 * i for i in range(5)]).astype(np.uint64) | np.uint64(5 << 34)
+    sets = pa.RecordBatch.from_arrays([pa.array(range(5)), lines.pack_tokens(token, np.arange(0, 51, 10))], names=["key", "tokens"])
+    item, _, task, _ = lines._tasks_of(sets, 0.8)
+    place = (task[item == 3] >> np.uint64(40)).astype(np.int64)
+    bits = np.zeros(lines.COUNTS // 8, np.uint8)
+    np.bitwise_or.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+    chosen = type("Shared", (), {"value": bits})
+    assert [b.column("key").to_pylist() for b in lines._dealt_to(0.8, chosen)([sets])] == [[3]]
+
+
 def test_short_lines_are_reported(spark, tmp_path):
     rows = [(1, "Read more\nLog in\nHome"), (2, "x\nread more!\nhome sweet"), (3, "Home\nmore read\nlog out\na b c d\n..."), (4, "a b c d e\nLog in")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
