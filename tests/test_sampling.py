@@ -152,6 +152,13 @@ def test_select_smallest_with_many_buckets(spark, monkeypatch):
         assert set(part[part["selected"]]["id"]) == want
 
 
+def test_the_smallest_are_marked_without_a_shuffle_of_the_rows(spark):
+    df = spark.range(1000).select("id", (F.col("id") % 2).cast("string").alias("g"), (F.col("id") / 1000).alias("u"))
+    out = S.select_smallest(df, "g", "u", ["id"], {"0": 10, "1": 500})
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"] for r in out.where("selected").collect()} == {*range(0, 20, 2), *range(1, 1000, 2)}
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     from flowsentry.operators import cleaning as C
     tables = os.path.join(data_root, "odd")
