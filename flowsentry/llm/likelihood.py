@@ -17,6 +17,7 @@ documents, and the copies are averaged by the words they have seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from . import tables
-from .groups import by_chunk, by_group
+from .groups import by_group
 from .words import WORDS, buffers, hash_words, mix, ranges, slices
 
 CLASSES, MEMBERS = 128, 512
@@ -39,6 +40,8 @@ SHAPES = ((len(CONTEXT), PLACES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLA
 ROUNDS, STEP, RATE = 3, 256, 0.05  # words predicted between two changes of the network
 BATCH = 2048
 CHUNK = 1 << 16  # weights that are averaged together
+BLOCK_BYTES = 4 << 20  # text that shares one list of distinct words
+TURNS = 4
 
 
 class Texts(NamedTuple):
@@ -139,9 +142,9 @@ def contexts(tokens: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarra
 
 
 def hidden(net: list[np.ndarray], around: np.ndarray) -> np.ndarray:
-    h = net[0][0][around[0]]
+    h = net[0][0].take(around[0], 0)
     for k in range(1, len(CONTEXT)):
-        h += net[0][k][around[k]]
+        h += net[0][k].take(around[k], 0)
     h += net[1]
     return np.tanh(h, out=h)
 
@@ -149,56 +152,102 @@ def hidden(net: list[np.ndarray], around: np.ndarray) -> np.ndarray:
 def forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden values and log-probabilities of the classes."""
     h = hidden(net, around)
-    z = h @ net[2] + net[3]
+    z = h @ net[2]
+    z += net[3]
     z -= z.max(1, keepdims=True)
-    return h, z - np.log(np.exp(z).sum(1, keepdims=True))
+    z -= np.log(np.exp(z).sum(1, keepdims=True))
+    return h, z
 
 
 def chosen(net: list[np.ndarray], h: np.ndarray, ways: Choices, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The choices that lead to the target words: row of ``h``, place in ``ways``, weights and log-odds."""
-    n = ways.first[target + 1] - ways.first[target]
-    owner, at = np.repeat(np.arange(len(target)), n), ranges(ways.first[target], n)
-    weights = net[4][ways.node[at]]
-    return owner, at, weights, np.einsum("ij,ij->i", h[owner], weights) * ways.sign[at] + ways.odds[at]
+    first = ways.first.take(target)
+    n = ways.first.take(target + 1) - first
+    owner, at = np.repeat(np.arange(len(target)), n), ranges(first, n)
+    weights = net[4].take(ways.node.take(at), 0)
+    odds = np.einsum("ij,ij->i", h.take(owner, 0), weights)
+    odds *= ways.sign.take(at)
+    odds += ways.odds.take(at)
+    return owner, at, weights, odds
+
+
+def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, copying each row as one item."""
+    kind = f"V{table.shape[1] * table.itemsize}"
+    table.view(kind)[:, 0].put(rows, values.view(kind)[:, 0])
+
+
+def sum_runs(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows; ``values`` is overwritten. Rows are added in pairs, then pairs in pairs, and so on."""
+    place = np.arange(len(values)) - np.repeat(start, np.concatenate([start[1:], [len(values)]]) - start)
+    step, live = 1, np.flatnonzero(place)
+    while len(live):
+        second = place.take(live) & step > 0
+        add = live[second]
+        to = add - step
+        put_rows(values, to, values.take(to, 0) + values.take(add, 0))
+        live, step = live[~second], step * 2
+    return values.take(start, 0)
 
 
 def add_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows, and the sum of the values of each."""
-    order = np.argsort(rows, kind="stable")
-    ordered = rows[order]
-    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(rows) else order
-    return ordered[start], np.add.reduceat(values[order], start, axis=0) if len(rows) else values
+    if not len(rows):
+        return rows, values
+    bits = np.uint64(len(rows).bit_length())
+    ordered = np.sort(rows.astype(np.uint64) << bits | np.arange(len(rows), dtype=np.uint64))  # numbers sort faster than places
+    order, ordered = (ordered & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), (ordered >> bits).astype(np.int64)
+    start = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+    return ordered.take(start), sum_runs(values.take(order, 0), start)
 
 
 def improve(net: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray, kind: np.ndarray, ways: Choices) -> None:
     """One step of gradient descent with a rate of its own for each weight."""
-    h, logp = forward(net, around)
-    error = np.exp(logp)
+    h, error = forward(net, around)
+    np.exp(error, out=error)
     error[np.arange(len(target)), kind] -= 1
     error /= len(target)
     back = error @ net[2].T
     owner, at, weights, z = chosen(net, h, ways, target)
-    miss = (-ways.sign[at] / (1 + np.exp(np.minimum(z, 80))) / len(target))[:, None]
-    start = np.flatnonzero(np.diff(owner, prepend=-1))
-    if len(start):
-        back[owner[start]] += np.add.reduceat(miss * weights, start, axis=0)
+    miss = (-ways.sign.take(at) / (1 + np.exp(np.minimum(z, 80))) / len(target))[:, None]
+    if len(owner):
+        start = np.concatenate([[0], np.flatnonzero(owner[1:] != owner[:-1]) + 1])
+        weights *= miss
+        back[owner[start]] += np.add.reduceat(weights, start, axis=0)
     back *= 1 - h * h
-    tables_of = [(net[4], squares[4], *add_rows(ways.node[at], miss * h[owner]))]
+    moves = h.take(owner, 0)
+    moves *= miss
+    tables_of = [(net[4], squares[4], *add_rows(ways.node.take(at), moves))]
     tables_of += [(net[0][k], squares[0][k], *add_rows(around[k], back)) for k in range(len(CONTEXT))]
     for i, g in ((3, error.sum(0)), (2, h.T @ error), (1, back.sum(0))):
         squares[i] += g * g
         net[i] -= RATE * g / np.sqrt(squares[i])
     for w, square, rows, g in tables_of:
-        total = square[rows] + g * g
-        square[rows] = total
-        w[rows] -= RATE * g / np.sqrt(total)
+        total = g * g
+        total += square.take(rows, 0)
+        put_rows(square, rows, total)
+        g *= RATE
+        g /= np.sqrt(total, out=total)
+        put_rows(w, rows, w.take(rows, 0) - g)
+
+
+def joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def parted(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Numbers as the rows of a binary column that begin and end at ``cuts``."""
+    values = np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
 def read_texts(batch: pa.RecordBatch, upper: np.ndarray) -> Iterator[tuple[Texts, Choices]]:
     for row in range(batch.num_rows):
-        ids, first, words, kinds, lower, n_lower = (
-            np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in
-            (("ids", np.int32), ("first", np.int64), ("words", np.uint64), ("kinds", np.uint8), ("lower", np.float32), ("n_lower", np.uint8)))
+        ids, first, words, kinds = (np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in
+                                    (("ids", np.int32), ("first", np.int64), ("words", np.uint64), ("kinds", np.uint8)))
+        odds = batch.column("odds")[row].values
+        lower, n_lower = (joined(odds.field(c), kind) if odds else np.zeros(0, kind) for c, kind in (("lower", np.float32), ("n_lower", np.uint8)))
         yield Texts(ids, first, words, kinds), choices(words, kinds, upper, lower, n_lower)
 
 
@@ -257,54 +306,62 @@ def train(texts: DataFrame, upper, rounds: int = ROUNDS) -> list[np.ndarray]:
     return net
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every distinct word of the corpus (its hash), the part of its class, and its exact number of uses."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def deal_words(texts: DataFrame) -> DataFrame:
+    """The distinct words of each row of ``texts`` by ranges of their hashes, with their classes and uses.
+
+    All words of one part are in one range.
+    """
+    bounds = np.arange(1, MEMBERS, dtype=np.uint64) << np.uint64(64 - LEVELS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, words, kinds = (np.frombuffer(batch.column(c)[row].as_buffer(), kind)
                                      for c, kind in (("ids", np.int32), ("words", np.uint64), ("kinds", np.uint8)))
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(parts_of(words, kinds), pa.int32()),
-                                                  pa.array(np.bincount(ids, minlength=len(words)))], names=["word", "part", "n"])
+                uses = np.bincount(ids, minlength=len(words)).astype(np.int32)
+                cuts = np.concatenate([[0], np.searchsorted(words, bounds), [len(words)]])
+                block = pa.array(np.full(MEMBERS, batch.column("block")[row].as_py()))
+                yield pa.RecordBatch.from_arrays([block, pa.array(np.arange(MEMBERS), pa.int32()), *(parted(x, cuts) for x in (words, kinds, uses))],
+                                                 names=["block", "range", "words", "kinds", "uses"]).filter(pa.array(np.diff(cuts) > 0))
 
-    return (texts.select("ids", "words", "kinds").mapInArrow(count, "word long, part int, n long")
-            .groupBy("word", "part").agg(F.sum("n").alias("n")))
+    return texts.select("block", "ids", "words", "kinds").mapInArrow(deal, "block long, range int, words binary, kinds binary, uses binary")
 
 
-def with_odds(texts: DataFrame, counts: DataFrame, scratch: tables.Scratch) -> DataFrame:
-    """Join to each row of ``texts`` the log-odds of the choices between words of the same part."""
-    def odds(group: pa.Table) -> pa.RecordBatch:
-        word = group["word"].to_numpy()
-        lower, n = lower_odds(group["part"].to_numpy(), word.view(np.uint64), group["n"].to_numpy())
-        at = np.concatenate([[0], np.cumsum(4 * n)])
-        body = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(at), pa.py_buffer(lower)])
-        return pa.RecordBatch.from_arrays([pa.array(word), body.cast(pa.binary())], names=["word", "lower"])
+def range_odds(group: pa.Table) -> pa.RecordBatch:
+    """Log-odds of the choices between words of the same part, for each row of one range of words.
 
-    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = np.frombuffer(batch.column("words")[row].as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), batch.column("block")[row].as_py())), pa.array(np.arange(len(words)), pa.int32()), pa.array(words)],
-                                                 names=["block", "at", "word"])
-
-    def gather(group: pa.Table) -> pa.RecordBatch:
-        order = pa.array(np.argsort(group["at"].to_numpy()))
-        lower = group["lower"].combine_chunks().take(order)
-        n = lower.to_numpy(zero_copy_only=False)
-        return pa.RecordBatch.from_arrays([group["block"][:1].combine_chunks(), pa.array([b"".join(n)], pa.binary()),
-                                           pa.array([np.array([len(x) // 4 for x in n], np.uint8).tobytes()], pa.binary())], names=["block", "lower", "n_lower"])
-
-    # Each step is written, which frees the disk that its shuffles took.
-    within = scratch.keep(counts.repartition("part").sortWithinPartitions("part", "word").mapInArrow(by_chunk(odds, "part"), "word long, lower binary"))
-    dealt = texts.select("block", "words").mapInArrow(used, "block long, at int, word long").join(within, "word").select("block", "at", "lower")
-    gathered = scratch.keep(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(
-        by_group(gather, "block"), "block long, lower binary, n_lower binary"))
-    scratch.drop(within)
-    none = F.lit(b"")
-    joined = scratch.keep(texts.join(gathered, "block", "left")
-                          .withColumns({"lower": F.coalesce("lower", none), "n_lower": F.coalesce("n_lower", none)}))
-    scratch.drop(gathered)
-    return joined
+    Words are counted exactly over all rows. A last row, without a block, has the uses of each class.
+    """
+    words, kinds, uses = (joined(group[c], kind) for c, kind in (("words", np.uint64), ("kinds", np.uint8), ("uses", np.int32)))
+    # The words share their first bits: the class takes the place of these.
+    _, at, back = np.unique(kinds.astype(np.uint64) << np.uint64(57) | words << np.uint64(LEVELS) >> np.uint64(7), return_index=True, return_inverse=True)
+    total = np.bincount(back, uses).astype(np.int64)
+    lower, n = lower_odds(parts_of(words[at], kinds[at]), words[at], total)
+    cuts = np.concatenate([[0], np.cumsum([len(x) for x in group["kinds"].to_pylist()])])
+    own = n[back]
+    lower = lower[ranges((np.cumsum(n) - n)[back], own)]
+    by_class = np.bincount(kinds[at], total, CLASSES).astype(np.int64)
+    rows = pa.concat_arrays([parted(lower, np.concatenate([[0], np.cumsum(own)])[cuts]), parted(by_class, np.array([0, CLASSES]))])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group["block"].to_pylist() + [None], pa.int64()), pa.array(group["range"].to_pylist() + [group["range"][0].as_py()], pa.int32()),
+         rows, pa.concat_arrays([parted(own.astype(np.uint8), cuts), pa.array([b""], pa.binary())])], names=["block", "range", "lower", "n_lower"])
+
+
+def with_odds(texts: DataFrame, scratch: tables.Scratch) -> tuple[DataFrame, np.ndarray]:
+    """Join to each row of ``texts`` the log-odds of its words' choices within their parts; also the uses of all parts."""
+    # Written, which frees the disk that the shuffle took.
+    odds = scratch.keep(deal_words(texts).repartition("range").sortWithinPartitions("range").mapInArrow(
+        by_group(range_odds, "range"), "block long, range int, lower binary, n_lower binary"))
+    uses = np.zeros((CLASSES, MEMBERS), np.int64)
+    for row in odds.where("block IS NULL").select("range", "lower").collect():
+        uses[:, row["range"]] = np.frombuffer(row["lower"], np.int64)
+    of_block = (odds.where("block IS NOT NULL").groupBy("block")
+                .agg(F.sort_array(F.collect_list(F.struct("range", "lower", "n_lower"))).alias("odds")))
+    # In turns, so that only a part of the texts is in a shuffle at once.
+    turn = F.pmod(F.xxhash64("block"), F.lit(TURNS))
+    whole = [scratch.keep(texts.where(turn == k).join(of_block.where(turn == k), "block", "left").drop("block")) for k in range(TURNS)]
+    scratch.drop(odds)
+    return reduce(DataFrame.union, whole), uses.ravel()
 
 
 def text_log_probability(net: list[np.ndarray], texts: Texts, ways: Choices) -> np.ndarray:
@@ -337,7 +394,7 @@ def score_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", BLOCK_BYTES):
                 names = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id"))
                 yield pa.RecordBatch.from_arrays([names, *(pa.array([x.tobytes()], pa.binary()) for x in word_texts(batch.column("text")))],
                                                  names=["names", "ids", "first", "words", "kinds"])
@@ -347,13 +404,9 @@ def score_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     scratch = tables.Scratch(spark, "likelihood")
     read = scratch.keep(chosen_columns.mapInArrow(tokenize, f"names array<{kind}>, ids binary, first binary, words binary, kinds binary")
                         .withColumn("block", F.monotonically_increasing_id()))
-    counts = scratch.keep(count_words(read))
-    uses = np.zeros(TOKENS, np.int64)
-    rows = counts.groupBy("part").agg(F.sum("n").alias("n")).toArrow()
-    uses[rows["part"].to_numpy()] = rows["n"].to_numpy()
+    texts, uses = with_odds(read, scratch)
     upper = spark.sparkContext.broadcast(upper_odds(uses))
-    texts = with_odds(read, counts, scratch)
-    scratch.drop(read, counts)
+    scratch.drop(read)
     shared = spark.sparkContext.broadcast(train(texts.drop("names"), upper))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,3 +146,21 @@ def test_words_of_one_ending_and_frequency_are_told_apart_by_context(spark):
 def test_every_word_is_predicted_once_in_training():
     rounds = [likelihood.targets(100, turn, likelihood.ROUNDS) for turn in range(likelihood.ROUNDS)]
     assert sorted(np.concatenate(rounds)) == list(range(100))
+
+
+def test_words_are_counted_over_all_texts_and_dealt_in_few_rows(spark):
+    texts = [" ".join(f"{i}00" for i in range(k, 3000, k)) for k in (1, 2, 3)] + [""]
+    whole, uses, ways = vocabulary(texts)
+    rows = [(i, *(x.tobytes() for x in likelihood.word_texts(pa.array([text])))) for i, text in enumerate(texts)]
+    read = spark.createDataFrame([tuple(map(bytearray, r[1:])) + (r[0],) for r in rows], "ids binary, first binary, words binary, kinds binary, block long")
+    assert likelihood.deal_words(read).count() <= 3 * likelihood.MEMBERS
+    joined, parts = likelihood.with_odds(read, likelihood.tables.Scratch(spark, "test"))
+    assert (parts == np.bincount(likelihood.parts_of(whole.words, whole.kinds), uses, likelihood.TOKENS)).all()
+    seen = 0
+    for batch in joined.toArrow().to_batches():
+        for some, own in likelihood.read_texts(batch, likelihood.upper_odds(parts)):
+            for word, first, end in zip(some.words, own.first, own.first[1:]):
+                at = np.searchsorted(whole.words, word)
+                assert np.allclose(own.odds[first:end], ways.odds[ways.first[at]:ways.first[at + 1]])
+                seen += 1
+    assert seen == sum(len(text.split()) for text in texts)
